@@ -6,6 +6,8 @@ explicitly into the operators, which never read the clock.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 # Time zone of the institution; every "day" in a report is a local day there.
 TIME_ZONE = "America/Bogota"
 
@@ -110,3 +112,39 @@ TEST_EMAIL = "pruebas@example.edu"
 
 # Ledger retention of the change-feed job.
 LEDGER_RETENTION_DAYS = 7
+
+# The term the platform's data covers; default reporting period of the jobs.
+
+TERM_START = _dt.date(2025, 1, 20)
+TERM_END = _dt.date(2025, 6, 8)
+# Monday on which academic week 1 starts.
+TERM_WEEK1 = _dt.date(2025, 2, 3)
+# Default run date of the weekly jobs.
+RUN_DATE = _dt.date(2025, 5, 15)
+
+# Roles of each report.
+ACCESS_ROLES = (3, 5, 9)
+AUDIT_ROLES = (3, 4, 5, 9, 16, 17)
+ENGAGEMENT_ROLES = (3, 5, 9, 16)
+GRADE_ROLES = (3, 5, 9, 16, 17)
+WEEK_REPORT_ROLES = (5, 9, 16, 17)
+VISIT_ROLES = (5, 9)
+MATRIX_ROLES = (5, 9, 16)
+MAILBOX_ROLES = (3, 5, 9, 16, 17)
+CONVERSATION_ROLES = (3, 5, 9, 11, 16, 17)
+WITHDRAWABLE_ROLES = (5, 16, 17)
+
+# Induction course of the completion report.
+INDUCTION_COURSE = 101
+
+# Registrar term and level of the enrolment jobs.
+TERM_PREFIX = "2025-1"
+TERM_LEVEL = "PREGRADO"
+
+# Audiences of the weekly access report: name -> role ids (None = everyone).
+ACCESS_AUDIENCES = {
+    "docentes": (ROLE_TEACHER,),
+    "estudiantes": (ROLE_STUDENT,),
+    "retirados": (ROLE_WITHDRAWN,),
+    "general": None,
+}

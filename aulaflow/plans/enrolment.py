@@ -1,0 +1,575 @@
+"""Registrar jobs: roster enrolment, the change feed, same-day withdrawals.
+
+Each job has a pure *plan* step that returns its outcomes and the new
+state as DataFrames, and a *commit* step that publishes them as one
+version of a ``StateStore``.  A dry run is the plan without the commit.
+Per-row lookups of the original scripts are set joins here: the feed is
+joined once to users, courses and the ledger, and an ordered ``when``
+chain picks each row's outcome.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from aulaflow import config
+from aulaflow.functions.text import full_name, strip, title_case
+from aulaflow.functions.time import local_wallclock_epoch
+from aulaflow.runtime import fresh_dir
+from aulaflow.sinks.files import write_csv
+from aulaflow.sinks.state import StateStore
+from aulaflow.sources.catalog import Catalog
+from aulaflow.sources.registrar import read_since, scan_registrar
+from aulaflow.sources.schemas import LEDGER_SCHEMA
+
+KEY = ["idgrupo", "username", "tipo", "event_time"]
+SUCCESS = (config.STATUS_REPORTED, config.STATUS_OK, config.STATUS_SIMULATED)
+
+# Whole-feed window of the jobs' default runs: the term, both ends included.
+TERM_CURSOR = dt.datetime.combine(config.TERM_START, dt.time())
+TERM_NOW = dt.datetime.combine(config.TERM_END, dt.time(23, 59, 59))
+
+
+def unique_course_by_summary(lms: Catalog) -> DataFrame:
+    """(group id, course) for group ids that name exactly one course through
+    the course's trimmed summary."""
+    c = lms.lms_course.select(strip("summary").alias("idgrupo"), F.col("id").alias("courseid"),
+                              "fullname")
+    return (c.groupBy("idgrupo")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("courseid").alias("courseid"),
+                 F.min("fullname").alias("fullname"))
+            .filter(F.col("n") == 1).drop("n"))
+
+
+def user_by_username(lms: Catalog, live_only: bool) -> DataFrame:
+    u = lms.lms_user
+    if live_only:
+        u = u.filter(F.col("deleted") == 0)
+    return (u.groupBy("username")
+            .agg(F.min_by(F.struct(F.col("id").alias("userid"), "email"), "id").alias("u"))
+            .select("username", "u.userid", "u.email"))
+
+
+def course_members(lms: Catalog) -> DataFrame:
+    return (lms.role_assignment.filter(F.col("contextlevel") == config.CONTEXT_COURSE)
+            .select("userid", F.col("instanceid").alias("courseid")).distinct())
+
+
+# --- Roster enrolment ----------------------------------------------------------------
+
+def reconcile_roster(lms: Catalog, prefix: str = config.TERM_PREFIX,
+                     level: str = config.TERM_LEVEL, dry_run: bool = False) -> DataFrame:
+    """Outcome per distinct (document, group) of the eligible roster.
+
+    First match wins: unknown or deleted user; group naming no single
+    course; already holding a role in the course; else enrolled (or
+    validated in a dry run).  Course columns are filled only for the last
+    two outcomes.
+    """
+    r = scan_registrar(lms, prefix, level).select(
+        strip("numerodocumento").alias("username"), strip("idgrupo").alias("idgrupo"),
+        "nombres", "apellidos", "email")
+    pairs = (r.groupBy("username", "idgrupo")
+             .agg(F.min_by(F.struct("nombres", "apellidos", "email"),
+                           F.struct("nombres", "apellidos", "email")).alias("p"))
+             .select("username", "idgrupo", "p.*"))
+    users = user_by_username(lms, live_only=True).select("username", "userid")
+    courses = unique_course_by_summary(lms)
+    enrolled = course_members(lms).withColumn("already", F.lit(True))
+    out = (pairs.join(users, "username", "left").join(courses, "idgrupo", "left")
+           .join(enrolled, ["userid", "courseid"], "left"))
+    ok = config.ROSTER_VALIDATED if dry_run else config.ROSTER_ENROLLED
+    result = (F.when(F.col("userid").isNull(), F.lit(config.ROSTER_NO_USER))
+              .when(F.col("courseid").isNull(), F.lit(config.ROSTER_NO_COURSE))
+              .when(F.col("already"), F.lit(config.ROSTER_ALREADY))
+              .otherwise(F.lit(ok)))
+    done = result.isin(config.ROSTER_ENROLLED, config.ROSTER_VALIDATED)
+    return out.select(
+        "username", title_case("nombres").alias("nombres"),
+        title_case("apellidos").alias("apellidos"), "email",
+        F.when(done, F.col("courseid")).alias("courseid"),
+        F.when(done, F.col("fullname")).alias("coursename"),
+        "idgrupo", result.alias("resultado"), F.when(done, F.col("userid")).alias("userid"))
+
+
+def write_enrolments(lms: Catalog, outcomes: DataFrame) -> DataFrame:
+    """New student enrolments for outcomes reconciled as enrolled, skipping
+    (user, course) pairs that already hold a course-level role."""
+    new = (outcomes.filter(F.col("resultado") == config.ROSTER_ENROLLED)
+           .select("userid", "courseid").distinct()
+           .join(course_members(lms), ["userid", "courseid"], "left_anti"))
+    return new.select("userid", "courseid", F.lit(config.ROLE_STUDENT).cast("bigint")
+                      .alias("roleid"), F.lit("enrol_manual").alias("component"),
+                      F.lit(0).alias("status"))
+
+
+def course_contexts(lms: Catalog) -> DataFrame:
+    """(course, its level-50 context id) as recorded on role assignments."""
+    return (lms.role_assignment.filter(F.col("contextlevel") == config.CONTEXT_COURSE)
+            .groupBy(F.col("instanceid").alias("courseid"))
+            .agg(F.min("contextid").alias("contextid")))
+
+
+def with_fresh_ids(df: DataFrame, taken: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``df`` with an ``id`` column of dense ids above every id in ``taken``.
+
+    Rows are numbered within ``group`` and offset by the running total of
+    the groups before; only the per-group counts (one row per group) pass
+    through a global window.
+    """
+    top = taken.agg(F.max("id")).first()[0] or 0  # one scalar
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_off", F.sum("_n").over(Window.orderBy(group)
+                                 .rowsBetween(Window.unboundedPreceding, -1)))
+    offsets = offsets.select(group, F.coalesce("_off", F.lit(0)).alias("_off"))
+    rn = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    numbered = df.withColumn("_rn", rn).join(offsets, group)
+    return (numbered.withColumn("id", F.lit(top) + F.col("_off") + F.col("_rn"))
+            .drop("_off", "_rn"))
+
+
+def enrol(lms: Catalog, new: DataFrame, now_epoch: int) -> dict[str, DataFrame]:
+    """New role-assignment and enrolment snapshots with ``new`` appended."""
+    ra = lms.role_assignment
+    rows = (new.join(course_contexts(lms), "courseid", "left")
+            .select("userid", "courseid", "roleid", "contextid", "component"))
+    rows = with_fresh_ids(rows, ra, "courseid", ["userid"])
+    added = rows.select("id", "roleid", "contextid",
+                        F.lit(config.CONTEXT_COURSE).cast("bigint").alias("contextlevel"),
+                        F.col("courseid").alias("instanceid"), "userid",
+                        F.lit(now_epoch).cast("bigint").alias("timemodified"),
+                        F.lit(0).cast("bigint").alias("modifierid"), "component",
+                        F.lit(0).cast("bigint").alias("itemid"))
+    enrolments = new.select("userid", "courseid", F.lit("manual").alias("enrol"),
+                            F.lit(0).alias("status"),
+                            F.lit(now_epoch).cast("bigint").alias("timecreated"))
+    return {"role_assignment": ra.unionByName(added), "enrolment_added": enrolments}
+
+
+def reconcile_roster_job(spark: SparkSession, root: str, state_dir: str,
+                         prefix: str = config.TERM_PREFIX, level: str = config.TERM_LEVEL,
+                         dry_run: bool = False,
+                         run_at: dt.datetime = TERM_NOW) -> DataFrame:
+    """Plan and (unless a dry run) commit the roster enrolment.
+
+    A live run publishes the role assignments with the new students, the
+    added enrolments and the outcome list; it also writes the outcome list
+    as semicolon CSV and returns the outcomes read back from the state.
+    A dry run writes nothing and returns the planned outcomes.
+    """
+    lms = Catalog(spark, root)
+    outcomes = reconcile_roster(lms, prefix, level, dry_run)
+    if dry_run:
+        return outcomes.drop("userid")
+    store = StateStore(spark, state_dir)
+    new = write_enrolments(lms, outcomes)
+    tables = enrol(lms, new, local_wallclock_epoch(run_at))
+    tables["roster_outcome"] = outcomes
+    tables["roster_summary"] = outcomes.groupBy("resultado").agg(F.count(F.lit(1)).alias("n"))
+    store.commit((store.version() or 0) + 1, tables)
+    published = store.read("roster_outcome")
+    write_csv(published.drop("userid"), f"{state_dir}/reports/roster_outcome", sep=";",
+              bom=False)
+    return published.drop("userid")
+
+
+# --- Change feed ---------------------------------------------------------------------
+
+def feed_rows(feed: DataFrame) -> DataFrame:
+    """Feed rows with trimmed keys and the ledger key columns."""
+    return feed.select("seq", strip("idgrupo").alias("idgrupo"),
+                       strip("numerodocumento").alias("username"),
+                       F.col("valortipo").alias("tipo"),
+                       F.col("fechacreacion").alias("event_time"), "nombres", "apellidos")
+
+
+def skip_processed(feed: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """Flag rows whose key is in the ledger or on an earlier row of the
+    batch (by event time, then arrival order); keys compare exactly."""
+    rows = feed_rows(feed)
+    first = F.row_number().over(Window.partitionBy(*KEY).orderBy("event_time", "seq")) > 1
+    out = rows.withColumn("repeat", first)
+    if ledger is not None:
+        seen = ledger.select(*KEY).distinct().withColumn("in_ledger", F.lit(True))
+        out = out.join(seen, KEY, "left")
+    else:
+        out = out.withColumn("in_ledger", F.lit(None).cast("boolean"))
+    return out.withColumn("processed", F.col("repeat") | F.coalesce("in_ledger", F.lit(False)))
+
+
+def classify_changes(lms: Catalog, feed: DataFrame, ledger: DataFrame | None,
+                     dry_run: bool) -> DataFrame:
+    """One outcome per feed row, first match wins: unknown type; already
+    processed (ledger, or an earlier successful row of the run); group
+    change reported; no single course for the group; unknown user; else
+    processed.  In a dry run successes read as simulated."""
+    rows = skip_processed(feed, ledger)
+    courses = unique_course_by_summary(lms)
+    users = user_by_username(lms, live_only=False)
+    x = rows.join(courses, "idgrupo", "left").join(users, "username", "left")
+    known = F.col("tipo").isin(list(config.CHANGE_TYPES))
+    ok = config.STATUS_SIMULATED if dry_run else config.STATUS_OK
+    reported = config.STATUS_SIMULATED if dry_run else config.STATUS_REPORTED
+    lookup = (F.when(F.col("tipo") == config.CHANGE_GROUP, F.lit(reported))
+              .when(F.col("courseid").isNull(), F.lit(config.STATUS_NO_COURSE))
+              .when(F.col("userid").isNull(), F.lit(config.STATUS_NO_USER))
+              .otherwise(F.lit(ok)))
+    # A repeat of a key is "already processed" only if the key succeeds;
+    # every row of a key shares its lookups, so the first row's outcome is
+    # this row's lookup outcome.
+    estado = (F.when(~known, F.lit(config.STATUS_UNKNOWN_TYPE))
+              .when(F.coalesce("in_ledger", F.lit(False)), F.lit(config.STATUS_DONE_BEFORE))
+              .when(F.col("repeat") & lookup.isin(*SUCCESS), F.lit(config.STATUS_DONE_BEFORE))
+              .otherwise(lookup))
+    return x.select("seq", "tipo", "username", full_name("nombres", "apellidos").alias("nombre"),
+                    "email", "idgrupo", F.col("fullname").alias("curso"),
+                    F.col("event_time").alias("fecha_oracle"), estado.alias("estado"),
+                    "userid", "courseid")
+
+
+def apply_changes(outcomes: DataFrame, lms: Catalog) -> DataFrame:
+    """Final role per (user, course) after the accepted additions and
+    cancellations, the last by (event time, seq) winning."""
+    acc = outcomes.filter((F.col("estado") == config.STATUS_OK)
+                          & F.col("tipo").isin(config.CHANGE_ADD, config.CHANGE_CANCEL))
+    last = (acc.groupBy("userid", "courseid")
+            .agg(F.max_by(F.struct("tipo", "seq", "fecha_oracle"),
+                          F.struct("fecha_oracle", "seq")).alias("c"))
+            .select("userid", "courseid",
+                    F.when(F.col("c.tipo") == config.CHANGE_ADD, F.lit(config.ROLE_STUDENT))
+                    .otherwise(F.lit(config.ROLE_WITHDRAWN)).cast("bigint").alias("final_roleid"),
+                    F.col("c.seq").alias("last_seq"), F.col("c.fecha_oracle").alias("last_time")))
+    had = course_members(lms).withColumn("had_role", F.lit(True))
+    return (last.join(had, ["userid", "courseid"], "left")
+            .withColumn("had_role", F.coalesce("had_role", F.lit(False))))
+
+
+def replace_role(lms: Catalog, final: DataFrame) -> DataFrame:
+    """Role assignments after the withdrawals in ``final``: student roles of
+    each withdrawn (user, course) removed, and one withdrawn role added
+    unless the pair holds one already.  New ids collide with no old id."""
+    ra = lms.role_assignment
+    gone = final.filter(F.col("final_roleid") == config.ROLE_WITHDRAWN).select(
+        "userid", "courseid")
+    course_rows = F.col("contextlevel") == config.CONTEXT_COURSE
+    keep = ra.join(gone.withColumnRenamed("courseid", "instanceid").withColumn("_g", F.lit(True)),
+                   ["userid", "instanceid"], "left")
+    keep = keep.filter(~(F.coalesce("_g", F.lit(False)) & course_rows
+                         & (F.col("roleid") == config.ROLE_STUDENT))).drop("_g")
+    holds9 = (ra.filter(course_rows & (F.col("roleid") == config.ROLE_WITHDRAWN))
+              .select("userid", F.col("instanceid").alias("courseid")).distinct())
+    add = (gone.join(holds9, ["userid", "courseid"], "left_anti")
+           .join(course_contexts(lms), "courseid", "left"))
+    add = with_fresh_ids(add, ra, "courseid", ["userid"]).select(
+        "id", F.lit(config.ROLE_WITHDRAWN).cast("bigint").alias("roleid"), "contextid",
+        F.lit(config.CONTEXT_COURSE).cast("bigint").alias("contextlevel"),
+        F.col("courseid").alias("instanceid"), "userid",
+        F.lit("enrol_manual").alias("component"))
+    cols = ["id", "roleid", "contextid", "contextlevel", "instanceid", "userid", "component"]
+    return keep.select(*cols).unionByName(add)
+
+
+def apply_final_roles(lms: Catalog, final: DataFrame, now_epoch: int) -> DataFrame:
+    """Role assignments with each pair's final role: withdrawals as in
+    ``replace_role``; additions remove a withdrawn role and add a student
+    role unless the pair holds one."""
+    ra = lms.role_assignment
+    course_rows = F.col("contextlevel") == config.CONTEXT_COURSE
+    pairs = final.select("userid", F.col("courseid").alias("instanceid"), "final_roleid")
+    x = ra.join(pairs, ["userid", "instanceid"], "left")
+    # Drop the role the final state replaces.
+    drop = course_rows & (((F.col("final_roleid") == config.ROLE_WITHDRAWN)
+                           & (F.col("roleid") == config.ROLE_STUDENT))
+                          | ((F.col("final_roleid") == config.ROLE_STUDENT)
+                             & (F.col("roleid") == config.ROLE_WITHDRAWN)))
+    kept = x.filter(~F.coalesce(drop, F.lit(False))).select(*ra.columns)
+    held = (ra.filter(course_rows).select("userid", F.col("instanceid").alias("courseid"),
+                                          F.col("roleid").alias("final_roleid")).distinct())
+    add = (final.select("userid", "courseid", "final_roleid")
+           .join(held, ["userid", "courseid", "final_roleid"], "left_anti")
+           .join(course_contexts(lms), "courseid", "left"))
+    add = with_fresh_ids(add, ra, "courseid", ["userid"]).select(
+        "id", F.col("final_roleid").alias("roleid"), "contextid",
+        F.lit(config.CONTEXT_COURSE).cast("bigint").alias("contextlevel"),
+        F.col("courseid").alias("instanceid"), "userid",
+        F.lit(now_epoch).cast("bigint").alias("timemodified"),
+        F.lit(0).cast("bigint").alias("modifierid"), F.lit("enrol_manual").alias("component"),
+        F.lit(0).cast("bigint").alias("itemid"))
+    return kept.unionByName(add)
+
+
+def notification_outbox(lms: Catalog, outcomes: DataFrame, test_mode: bool = False) -> DataFrame:
+    """Who is told about each outcome: a processed cancellation goes to the
+    student and each course teacher, a processed addition to the student,
+    an addition for an unknown user and every reported group change to
+    support.  Test mode sends everything to the test address."""
+    ok = F.col("estado") == config.STATUS_OK
+    student = (outcomes.filter(ok & F.col("tipo").isin(config.CHANGE_ADD, config.CHANGE_CANCEL))
+               .select("seq", "tipo", "estado", "curso", F.lit("student").alias("recipient_kind"),
+                       F.col("userid").alias("recipient_userid"), "email"))
+    teachers = (lms.role_assignment
+                .filter((F.col("roleid") == config.ROLE_TEACHER)
+                        & (F.col("contextlevel") == config.CONTEXT_COURSE))
+                .select(F.col("instanceid").alias("courseid"),
+                        F.col("userid").alias("recipient_userid")).distinct()
+                .join(lms.lms_user.select(F.col("id").alias("recipient_userid"),
+                                          F.col("email").alias("t_email")), "recipient_userid",
+                      "left"))
+    teacher = (outcomes.filter(ok & (F.col("tipo") == config.CHANGE_CANCEL))
+               .join(teachers, "courseid")
+               .select("seq", "tipo", "estado", "curso", F.lit("teacher").alias("recipient_kind"),
+                       "recipient_userid", F.col("t_email").alias("email")))
+    support = (outcomes.filter(((F.col("estado") == config.STATUS_NO_USER)
+                                & (F.col("tipo") == config.CHANGE_ADD))
+                               | (F.col("estado") == config.STATUS_REPORTED))
+               .select("seq", "tipo", "estado", "curso", F.lit("support").alias("recipient_kind"),
+                       F.lit(None).cast("bigint").alias("recipient_userid"),
+                       F.lit(config.SUPPORT_EMAIL).alias("email")))
+    out = student.unionByName(teacher).unionByName(support)
+    subject = F.concat_ws(" ", F.col("tipo"), F.lit("-"), F.col("estado"),
+                          F.coalesce(F.col("curso"), F.lit("")))
+    email = F.lit(config.TEST_EMAIL) if test_mode else F.col("email")
+    subject = F.concat(F.lit("[PRUEBA] "), subject) if test_mode else subject
+    return out.select("seq", "tipo", "recipient_kind", "recipient_userid", email.alias("email"),
+                      subject.alias("subject"))
+
+
+def run_summary(outcomes: DataFrame) -> DataFrame:
+    """Row counts by (type, outcome), by outcome, and overall."""
+    return (outcomes.groupingSets([["tipo", "estado"], ["estado"], []], "tipo", "estado")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def expire_ledger(ledger: DataFrame, now: dt.datetime,
+                  days: int = config.LEDGER_RETENTION_DAYS) -> DataFrame:
+    """Keep entries processed at most ``days`` days before ``now``."""
+    bound = F.lit(now - dt.timedelta(days=days)).cast("timestamp_ntz")
+    return ledger.filter(F.col("processed_at") >= bound)
+
+
+OUTCOME_COLUMNS = ["seq", "tipo", "username", "nombre", "email", "idgrupo", "curso",
+                   "fecha_oracle", "estado"]
+
+
+def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
+                    cursor: dt.datetime | None = None, dry_run: bool = False,
+                    test_mode: bool = False) -> DataFrame:
+    """Plan one change-feed run over [cursor, now] and, unless a dry run,
+    commit it: role assignments and enrolments, ledger (with successes
+    appended and old entries expired), outbox and the new cursor, as one
+    state version.  Returns the run's outcomes."""
+    ledger = state.read("ledger") if state is not None else None
+    saved = state.read("cursor") if state is not None else None
+    if cursor is None and saved is not None:
+        cursor = saved.first()["cursor"]
+    feed = read_since(lms, now, cursor)
+    roles = state.read("role_assignment") if state is not None else None
+    cur = lms if roles is None else lms.with_table("role_assignment", roles)
+    outcomes = classify_changes(cur, feed, ledger, dry_run)
+    if dry_run or state is None:
+        return outcomes.select(*OUTCOME_COLUMNS)
+    outcomes = outcomes.persist()
+    now_epoch = local_wallclock_epoch(now)
+    final = apply_changes(outcomes, cur)
+    successes = (outcomes.filter(F.col("estado").isin(*SUCCESS))
+                 .select("idgrupo", "username", "tipo", F.col("fecha_oracle").alias("event_time"),
+                         F.lit(now).cast("timestamp_ntz").alias("processed_at")))
+    old = ledger if ledger is not None else lms.spark.createDataFrame([], LEDGER_SCHEMA)
+    new_ledger = expire_ledger(old.unionByName(successes), now)
+    version = (state.version() or 0) + 1
+    state.commit(version, {
+        "role_assignment": apply_final_roles(cur, final, now_epoch),
+        "final_roles": final,
+        "ledger": new_ledger,
+        "outbox": notification_outbox(cur, outcomes, test_mode),
+        "outcomes": outcomes.select(*OUTCOME_COLUMNS),
+        "cursor": lms.spark.createDataFrame([(now,)], "cursor timestamp_ntz"),
+    })
+    outcomes.unpersist()
+    return state.read("outcomes")
+
+
+# --- Same-day withdrawals ------------------------------------------------------------
+
+def process_withdrawals(lms: Catalog, first_day: dt.date, last_day: dt.date | None = None,
+                        handled: DataFrame | None = None, dry_run: bool = False) -> DataFrame:
+    """Cancellations of each day turned into withdrawn roles.
+
+    For every day in [first_day, last_day], that day's cancellations (pairs
+    of trimmed document and group, once each, minus pairs already handled
+    that day) match the course by ``idnumber`` and the user by
+    ``username``; each matched student-like course role is reported once,
+    on the first day that withdraws it (after that it is role 9).
+    """
+    last_day = last_day or first_day
+    f = F.col("fechacreacion")
+    lo = dt.datetime.combine(first_day, dt.time())
+    hi = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
+    c = (lms.registrar_change
+         .filter((F.col("valortipo") == config.CHANGE_CANCEL)
+                 & (f >= F.lit(lo).cast("timestamp_ntz")) & (f < F.lit(hi).cast("timestamp_ntz")))
+         .select(F.to_date(f).alias("day"), strip("numerodocumento").alias("documento"),
+                 strip("idgrupo").alias("idgrupo")).distinct())
+    if handled is not None:
+        c = c.join(handled.select("day", "documento", "idgrupo"),
+                   ["day", "documento", "idgrupo"], "left_anti")
+    users = lms.lms_user.select(F.col("id").alias("usuario_id"),
+                                F.col("username").alias("documento"),
+                                full_name("firstname", "lastname").alias("nombre_completo"))
+    courses = lms.lms_course.select(F.col("id").alias("curso_id"),
+                                    F.col("idnumber").alias("idgrupo"),
+                                    F.col("fullname").alias("curso_nombre"))
+    ra = (lms.role_assignment
+          .filter((F.col("contextlevel") == config.CONTEXT_COURSE)
+                  & F.col("roleid").isin(list(config.WITHDRAWABLE_ROLES)))
+          .select(F.col("id").alias("id_asignacion_rol"), F.col("userid").alias("usuario_id"),
+                  F.col("instanceid").alias("curso_id"), "roleid"))
+    matched = c.join(users, "documento").join(courses, "idgrupo").join(ra,
+                                                                       ["usuario_id", "curso_id"])
+    first = (matched.groupBy("id_asignacion_rol")
+             .agg(F.min_by(F.struct(*[x for x in matched.columns if x != "id_asignacion_rol"]),
+                           F.struct("day", "documento", "idgrupo")).alias("m"))
+             .select("id_asignacion_rol", "m.*"))
+    return first.select(
+        "documento", "idgrupo", "usuario_id", "nombre_completo", "curso_id", "curso_nombre",
+        F.col("roleid").cast("string").alias("rol_actual"), "id_asignacion_rol",
+        (F.lit(None) if dry_run else F.lit(config.WITHDRAWN_OK)).cast("string")
+        .alias("resultado"), "day")
+
+
+def update_role(lms: Catalog, ids: DataFrame, run_epoch: int,
+                role: int = config.ROLE_WITHDRAWN) -> DataFrame:
+    """Role assignments with the given ids changed to ``role`` in place."""
+    hit = ids.select(F.col("id_asignacion_rol").alias("id")).distinct().withColumn("_hit",
+                                                                                   F.lit(True))
+    x = lms.role_assignment.join(hit, "id", "left")
+    is_hit = F.coalesce("_hit", F.lit(False))
+    return x.select("id", F.when(is_hit, F.lit(role)).otherwise(F.col("roleid")).cast("bigint")
+                    .alias("roleid"), "contextid", "contextlevel", "instanceid", "userid",
+                    F.when(is_hit, F.lit(run_epoch)).otherwise(F.col("timemodified"))
+                    .cast("bigint").alias("timemodified"), "modifierid", "component", "itemid")
+
+
+def process_withdrawals_job(spark: SparkSession, root: str, state_dir: str,
+                            first_day: dt.date, last_day: dt.date | None = None,
+                            dry_run: bool = False) -> DataFrame:
+    """Plan and (unless a dry run) commit withdrawals: role assignments
+    updated in place and every handled pair, misses included, appended to
+    the daily ledger."""
+    lms = Catalog(spark, root)
+    store = StateStore(spark, state_dir)
+    handled = store.read("daily_ledger")
+    roles = store.read("role_assignment")
+    cur = lms if roles is None else lms.with_table("role_assignment", roles)
+    out = process_withdrawals(cur, first_day, last_day, handled, dry_run)
+    if dry_run:
+        return out.drop("day")
+    last_day = last_day or first_day
+    run_at = dt.datetime.combine(last_day, dt.time(23, 59, 59))
+    f = F.col("fechacreacion")
+    pairs = (lms.registrar_change
+             .filter((F.col("valortipo") == config.CHANGE_CANCEL)
+                     & (F.to_date(f) >= F.lit(first_day)) & (F.to_date(f) <= F.lit(last_day)))
+             .select(F.to_date(f).alias("day"), strip("numerodocumento").alias("documento"),
+                     strip("idgrupo").alias("idgrupo")).distinct()
+             .withColumn("processed_at", F.lit(run_at).cast("timestamp_ntz")))
+    old = handled if handled is not None else pairs.limit(0)
+    store.commit((store.version() or 0) + 1, {
+        "role_assignment": update_role(cur, out, local_wallclock_epoch(run_at)),
+        "withdrawals": out,
+        "daily_ledger": old.unionByName(pairs.join(old.select("day", "documento", "idgrupo"),
+                                                   ["day", "documento", "idgrupo"], "left_anti")),
+    })
+    return store.read("withdrawals").drop("day")
+
+
+# --- Default runs over a snapshot folder ---------------------------------------------
+
+def reconcile_roster_run(spark: SparkSession, root: str) -> DataFrame:
+    """Live roster enrolment of the default term and level into fresh state."""
+    return reconcile_roster_job(spark, root, fresh_dir(spark, "reconcile_roster"))
+
+
+def write_enrolments_run(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolments a live roster run with defaults inserts."""
+    lms = Catalog(spark, root)
+    return write_enrolments(lms, reconcile_roster(lms))
+
+
+def process_changes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Live change-feed run over the whole term from an empty ledger."""
+    store = StateStore(spark, fresh_dir(spark, "process_changes"))
+    return process_changes(Catalog(spark, root), store, TERM_NOW, TERM_CURSOR)
+
+
+def _whole_feed_outcomes(lms: Catalog) -> DataFrame:
+    return classify_changes(lms, read_since(lms, TERM_NOW, TERM_CURSOR), None, dry_run=False)
+
+
+def apply_changes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Final roles after the whole feed, live, from an empty ledger."""
+    lms = Catalog(spark, root)
+    return apply_changes(_whole_feed_outcomes(lms), lms)
+
+
+def replace_role_run(spark: SparkSession, root: str) -> DataFrame:
+    """Role-assignment snapshot after the whole feed's withdrawals."""
+    lms = Catalog(spark, root)
+    return replace_role(lms, apply_changes(_whole_feed_outcomes(lms), lms))
+
+
+def notification_outbox_run(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox of a live whole-feed run."""
+    lms = Catalog(spark, root)
+    return notification_outbox(lms, _whole_feed_outcomes(lms))
+
+
+def run_summary_run(spark: SparkSession, root: str) -> DataFrame:
+    """Summary of a live whole-feed run."""
+    return run_summary(_whole_feed_outcomes(Catalog(spark, root)))
+
+
+def read_since_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole term's window of the change feed."""
+    return read_since(Catalog(spark, root), TERM_NOW, TERM_CURSOR).select(
+        "seq", "idgrupo", "numerodocumento", "valortipo", "fechacreacion")
+
+
+def skip_processed_run(spark: SparkSession, root: str) -> DataFrame:
+    """Idempotency flags of the whole feed against an empty ledger."""
+    lms = Catalog(spark, root)
+    return skip_processed(lms.registrar_change, None).select(
+        "seq", "idgrupo", F.col("username").alias("numerodocumento"),
+        F.col("tipo").alias("valortipo"), F.col("event_time").alias("fechacreacion"),
+        "processed")
+
+
+def ledger_from_feed(lms: Catalog) -> DataFrame:
+    """A ledger of every distinct feed key, processed an hour after it
+    happened (a stand-in built from the feed itself)."""
+    return (feed_rows(lms.registrar_change).select(*KEY).distinct()
+            .withColumn("processed_at", F.col("event_time") + F.expr("INTERVAL 1 HOUR")))
+
+
+def expire_ledger_run(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger entries kept at the end of the term's first week of changes."""
+    lms = Catalog(spark, root)
+    return expire_ledger(ledger_from_feed(lms), dt.datetime(2025, 2, 10))
+
+
+def process_withdrawals_run(spark: SparkSession, root: str) -> DataFrame:
+    """Live withdrawals for every day of the term, day by day in effect."""
+    return process_withdrawals_job(spark, root, fresh_dir(spark, "process_withdrawals"),
+                                   config.TERM_START, config.TERM_END)
+
+
+def update_role_run(spark: SparkSession, root: str) -> DataFrame:
+    """Role assignments after the term's withdrawals, updated in place."""
+    lms = Catalog(spark, root)
+    ids = process_withdrawals(lms, config.TERM_START, config.TERM_END)
+    run_at = dt.datetime.combine(config.TERM_END, dt.time(23, 59, 59))
+    return update_role(lms, ids, local_wallclock_epoch(run_at)).select(
+        "id", "roleid", "contextid", "userid", "timemodified")

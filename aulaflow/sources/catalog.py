@@ -19,16 +19,27 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        schema = SCHEMAS.get(name)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        if name not in self._tables:
+            reader = self.spark.read
+            schema = SCHEMAS.get(name)
+            if schema is not None:
+                reader = reader.schema(schema)
+            self._tables[name] = reader.parquet(self.path(name))
+        return self._tables[name]
+
+    def with_table(self, name: str, df: DataFrame) -> "Catalog":
+        """A catalog that reads ``name`` from ``df`` instead of the folder
+        (a newer state version, or a stream's micro-batch)."""
+        other = Catalog(self.spark, self.root)
+        other._tables = dict(self._tables)
+        other._tables[name] = df
+        return other
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
