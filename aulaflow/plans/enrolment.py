@@ -21,6 +21,7 @@ from aulaflow.runtime import fresh_dir
 from aulaflow.sinks.files import write_csv
 from aulaflow.sinks.state import StateStore
 from aulaflow.sources.catalog import Catalog
+from aulaflow.sources.audit import audit_lines, parse_audit_lines
 from aulaflow.sources.registrar import read_since, scan_registrar
 from aulaflow.sources.schemas import LEDGER_SCHEMA
 
@@ -573,3 +574,10 @@ def update_role_run(spark: SparkSession, root: str) -> DataFrame:
     run_at = dt.datetime.combine(config.TERM_END, dt.time(23, 59, 59))
     return update_role(lms, ids, local_wallclock_epoch(run_at)).select(
         "id", "roleid", "contextid", "userid", "timemodified")
+
+
+def parse_audit_lines_run(spark: SparkSession, root: str) -> DataFrame:
+    """The log lines of a live whole-feed run, parsed back into columns."""
+    lms = Catalog(spark, root)
+    lines = audit_lines(_whole_feed_outcomes(lms), TERM_NOW)
+    return parse_audit_lines(lines, TERM_NOW)
