@@ -1,0 +1,5 @@
+-- Exact distinct viewers per course and Bogota day (the estimate's target).
+SELECT courseid, (DATE '1970-01-01' + CAST(floor((timecreated - 18000) / 86400) AS INTEGER)) AS day, COUNT(DISTINCT userid) AS active_users
+FROM event_log
+WHERE action = 'viewed' AND target IN ('course', 'course_module') AND courseid <> 0
+GROUP BY courseid, day
