@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from aulaflow import config
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -82,7 +84,7 @@ def epoch_to_local(epoch: Column | str, tz: str = config.TIME_ZONE) -> Column:
     Built from NTZ arithmetic plus ``convert_timezone`` so the session time
     zone never leaks in.
     """
-    utc = F.timestamp_add("SECOND", _col(epoch), _EPOCH_NTZ)
+    utc = F.timestamp_add("SECOND", _col(epoch), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
@@ -94,7 +96,7 @@ def epoch_to_local_date(epoch: Column | str, tz: str = config.TIME_ZONE) -> Colu
 def local_to_epoch(ts: Column | str, tz: str = config.TIME_ZONE) -> Column:
     """Zone-less wall-clock TIMESTAMP_NTZ read in ``tz`` to epoch seconds."""
     utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, utc)
+    return F.timestamp_diff("SECOND", _epoch_ntz(), utc)
 
 
 def format_local(epoch: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss",

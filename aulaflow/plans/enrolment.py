@@ -74,7 +74,8 @@ def reconcile_roster(lms: Catalog, prefix: str = config.TERM_PREFIX,
         "nombres", "apellidos", "email")
     pairs = (r.groupBy("username", "idgrupo")
              .agg(F.min_by(F.struct("nombres", "apellidos", "email"),
-                           F.struct("nombres", "apellidos", "email")).alias("p"))
+                           F.struct("nombres", "apellidos", F.col("email").isNull(),
+                                    F.coalesce("email", F.lit("")))).alias("p"))
              .select("username", "idgrupo", "p.*"))
     users = user_by_username(lms, live_only=True).select("username", "userid")
     courses = unique_course_by_summary(lms)
