@@ -48,8 +48,8 @@ subs AS (
   GROUP BY s.userid, cm.id
 ),
 man AS (
-  SELECT userid, itemid, arg_min(finalgrade, id) AS grade, arg_min(timemodified, id) AS grade_time,
-         arg_min(COALESCE(feedback <> '', false), id) AS has_feedback
+  SELECT userid, itemid, arg_min_null(finalgrade, id) AS grade, arg_min_null(timemodified, id) AS grade_time,
+         arg_min_null(COALESCE(feedback <> '', false), id) AS has_feedback
   FROM grade_grade WHERE itemtype = 'manual' GROUP BY userid, itemid
 ),
 x AS (

@@ -11,7 +11,7 @@ courses AS (
   SELECT regexp_replace(summary, '^\s+|\s+$', '', 'g') AS idgrupo, MIN(id) AS courseid, MIN(fullname) AS fullname
   FROM lms_course GROUP BY regexp_replace(summary, '^\s+|\s+$', '', 'g') HAVING COUNT(*) = 1
 ),
-users AS (SELECT username, MIN(id) AS userid, arg_min(email, id) AS email
+users AS (SELECT username, MIN(id) AS userid, arg_min_null(email, id) AS email
           FROM lms_user GROUP BY username),
 x AS (
   SELECT r.*, c.courseid, c.fullname, u.userid, u.email,
@@ -34,9 +34,9 @@ o AS (
   FROM x
 ),
 last AS (
-  SELECT userid, courseid, arg_max(tipo, (fecha_oracle, seq)) AS tipo,
-         arg_max(seq, (fecha_oracle, seq)) AS last_seq,
-         arg_max(fecha_oracle, (fecha_oracle, seq)) AS last_time
+  SELECT userid, courseid, arg_max_null(tipo, (fecha_oracle, seq)) AS tipo,
+         arg_max_null(seq, (fecha_oracle, seq)) AS last_seq,
+         arg_max_null(fecha_oracle, (fecha_oracle, seq)) AS last_time
   FROM o
   WHERE estado = 'Procesado OK' AND tipo IN ('ADICIÓN', 'CANCELACIÓN')
   GROUP BY userid, courseid

@@ -7,8 +7,8 @@ WITH st AS (
 q AS (SELECT DISTINCT instance FROM course_module WHERE course = 101 AND module = 'quiz'),
 nq AS (SELECT COUNT(*) AS n FROM q),
 g AS (
-  SELECT userid, iteminstance, arg_min(finalgrade, itemid) AS grade,
-         arg_min(timemodified, itemid) AS t
+  SELECT userid, iteminstance, arg_min_null(finalgrade, itemid) AS grade,
+         arg_min_null(timemodified, itemid) AS t
   FROM grade_grade
   WHERE itemtype = 'mod' AND itemmodule = 'quiz' AND iteminstance IN (SELECT instance FROM q)
   GROUP BY userid, iteminstance

@@ -1,9 +1,9 @@
 -- Live roster enrolment of term 2025-1, level PREGRADO.
 WITH pairs AS (
   SELECT username, idgrupo,
-         arg_min(nombres, (nombres, apellidos, email IS NULL, COALESCE(email, ''))) AS nombres,
-         arg_min(apellidos, (nombres, apellidos, email IS NULL, COALESCE(email, ''))) AS apellidos,
-         arg_min(email, (nombres, apellidos, email IS NULL, COALESCE(email, ''))) AS email
+         arg_min_null(nombres, (nombres, apellidos, email IS NULL, COALESCE(email, ''))) AS nombres,
+         arg_min_null(apellidos, (nombres, apellidos, email IS NULL, COALESCE(email, ''))) AS apellidos,
+         arg_min_null(email, (nombres, apellidos, email IS NULL, COALESCE(email, ''))) AS email
   FROM (SELECT regexp_replace(numerodocumento, '^\s+|\s+$', '', 'g') AS username, regexp_replace(idgrupo, '^\s+|\s+$', '', 'g') AS idgrupo,
                nombres, apellidos, email
         FROM registrar_roster WHERE periodoacademico LIKE '2025-1%' AND lower(periodoacademico) LIKE '%pregrado%')
