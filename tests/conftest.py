@@ -8,11 +8,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import sys
+
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
+sys.path.insert(0, os.path.dirname(__file__))
 
 TABLES = ("lms_user", "lms_course", "role_assignment", "user_info_data", "course_module",
           "activity_submission", "grade_grade", "event_log", "mail_message", "mail_recipient",
@@ -31,6 +34,7 @@ def spark():
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.driver.memory", "8g")
          .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
@@ -52,18 +56,3 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
-
-
-def rows(df, cols=None):
-    """Spark rows as sorted tuples (None-safe)."""
-    cols = cols or df.columns
-    out = [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
-
-
-def duck_rows(con, sql, cols):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in cols]
-    out = [tuple(r[i] for i in idx) for r in rel.fetchall()]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
