@@ -7,4 +7,4 @@ commit them as versioned tables.  Nothing here collects report rows to the
 driver.
 """
 
-__all__ = ["config"]
+__all__ = ["config", "jobs"]
