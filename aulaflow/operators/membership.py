@@ -44,26 +44,49 @@ def members(lms: Catalog, roles: Iterable[int] | None = None,
     return r
 
 
-def distinct_members(roster: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
-    """One row per (user, course, role), identity columns kept."""
-    cols = ["userid", "courseid", "roleid", "username", "firstname", "lastname", "email",
-            "fullname", *extra]
-    return roster.select(*cols).dropDuplicates(["userid", "courseid", "roleid"])
+def distinct_members(lms: Catalog, roles: Iterable[int] | None = None,
+                     courses: Iterable[int] | None = None,
+                     exclude_users: Iterable[int] = (config.SUPPORT_USER_ID,),
+                     extra: Iterable[str] = ()) -> DataFrame:
+    """One row per (user, course, role) with the user's identity and the
+    course name.
+
+    Keys are deduplicated on the three id columns first (a hash
+    aggregation), and only then joined to the user and course tables.
+    """
+    ra = lms.role_assignment.filter(F.col("contextlevel") == config.CONTEXT_COURSE)
+    if roles is not None:
+        ra = ra.filter(F.col("roleid").isin(list(roles)))
+    if courses is not None:
+        ra = ra.filter(F.col("instanceid").isin(list(courses)))
+    excluded = list(exclude_users)
+    if excluded:
+        ra = ra.filter(~F.col("userid").isin(excluded))
+    keys = ra.select("userid", F.col("instanceid").alias("courseid"), "roleid").distinct()
+    users = lms.lms_user.select(F.col("id").alias("userid"), "username", "firstname",
+                                "lastname", "email", *extra)
+    crs = lms.lms_course.select(F.col("id").alias("courseid"), "fullname")
+    return keys.join(users, "userid").join(crs, "courseid")
 
 
 def course_teacher(lms: Catalog) -> DataFrame:
     """One teacher document per course: the username on the course's
-    lowest-id teacher assignment whose user exists, else '0'."""
+    lowest-id teacher assignment whose user exists, else '0'.
+
+    The lowest id is found on id columns alone (a hash aggregation) and the
+    username joined afterwards.
+    """
+    users = lms.lms_user.select(F.col("id").alias("userid"), "username")
     teachers = (lms.role_assignment
                 .filter((F.col("roleid") == config.ROLE_TEACHER)
                         & (F.col("contextlevel") == config.CONTEXT_COURSE))
-                .select(F.col("id").alias("aid"), F.col("userid"),
-                        F.col("instanceid").alias("courseid"))
-                .join(lms.lms_user.select(F.col("id").alias("userid"), "username"), "userid")
-                .groupBy("courseid")
-                .agg(F.min_by("username", "aid").alias("teacher")))
+                .select(F.col("id").alias("aid"), "userid", F.col("instanceid").alias("courseid"))
+                .join(users.select("userid"), "userid", "left_semi"))
+    first = teachers.groupBy("courseid").agg(F.min("aid").alias("aid"))
+    named = (first.join(teachers.select("aid", "userid"), "aid").join(users, "userid")
+             .select("courseid", F.col("username").alias("teacher")))
     return (lms.lms_course.select(F.col("id").alias("courseid"))
-            .join(teachers, "courseid", "left")
+            .join(named, "courseid", "left")
             .select("courseid", F.coalesce("teacher", F.lit("0")).alias("teacher")))
 
 

@@ -67,9 +67,14 @@ def visit_metrics(lms: Catalog, p: Period) -> DataFrame:
                          F.when(F.col("is_quiz"), F.col("latest_all"))
                          .otherwise(F.col("latest_in")).alias("ultima_fecha_envio"))
     grades = gradebook_lookup(lms).select("userid", "cmid", F.col("grade").alias("nota_final"),
-                                          "has_feedback", F.lit(True).alias("graded"))
-    return (views.join(stats, ["userid", "cmid"], "full")
-            .join(grades, ["userid", "cmid"], "full"))
+                                          "has_feedback")
+    # Each source has at most one row per (user, activity): union them and
+    # reduce once, instead of two full outer joins.
+    facts = (views.unionByName(stats, allowMissingColumns=True)
+             .unionByName(grades, allowMissingColumns=True))
+    return facts.groupBy("userid", "cmid").agg(
+        *[F.max(c).alias(c) for c in ("visitas", "num_envios", "ultima_fecha_envio",
+                                      "nota_final", "has_feedback")])
 
 
 def activity_visits(lms: Catalog, p: Period | None = None,

@@ -5,6 +5,9 @@ version of each table it changes and then one commit record naming where
 every table of that version lives.  Readers only follow commit records,
 so a version is visible all at once or not at all; a retried batch writes
 the same version again and commits it once.
+
+One job owns a store at a time; it reads the commit log once and keeps it
+current as it commits.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
@@ -24,28 +26,35 @@ class StateStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._version: int | None = None
+        self._locations: dict[str, str] | None = None
 
-    def _log(self) -> DataFrame | None:
+    def _load(self) -> None:
+        if self._locations is not None:
+            return
+        commits = os.path.join(self.path, COMMITS)
         try:
-            return (self.spark.read.option("basePath", os.path.join(self.path, COMMITS))
-                    .parquet(os.path.join(self.path, COMMITS)))
+            log = self.spark.read.option("basePath", commits).parquet(commits)
         except AnalysisException:
-            return None
+            self._version, self._locations = None, {}
+            return
+        rows = log.collect()  # one row per table per version: a handful
+        if not rows:
+            self._version, self._locations = None, {}
+            return
+        self._version = max(r["version"] for r in rows)
+        self._locations = {r["table"]: r["location"] for r in rows
+                           if r["version"] == self._version}
 
     def version(self) -> int | None:
         """The latest committed version, or None before the first commit."""
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        self._load()
+        return self._version
 
     def locations(self) -> dict[str, str]:
         """Table name -> folder, as of the latest commit."""
-        log = self._log()
-        if log is None:
-            return {}
-        v = log.agg(F.max("version")).first()[0]
-        return {r["table"]: r["location"] for r in log.filter(F.col("version") == v).collect()}
+        self._load()
+        return dict(self._locations)
 
     def read(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
         loc = self.locations().get(name)
@@ -71,3 +80,4 @@ class StateStore:
         record = self.spark.createDataFrame(sorted(locs.items()), "table string, location string")
         record.coalesce(1).write.mode("overwrite").parquet(
             os.path.join(self.path, COMMITS, f"version={int(version)}"))
+        self._version, self._locations = int(version), locs

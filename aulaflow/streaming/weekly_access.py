@@ -30,14 +30,27 @@ from aulaflow.sinks.state import StateStore
 from aulaflow.sources.schemas import SCHEMAS
 
 LATENESS = 7 * 86400
-ID_RANGE = 1 << 20
+# Smallest id range a task takes when the running maximum is computed.
+MIN_ID_RANGE = 1 << 12
 VIEW_KEY = ["userid", "courseid", "week_start"]
 
 
-def running_max_before(rows: DataFrame, carried: int | None) -> DataFrame:
+def id_range_size(rows: DataFrame) -> int:
+    """Ids per range: the batch's id span cut into a few ranges per core,
+    never fewer ids than ``MIN_ID_RANGE``."""
+    lo, hi = rows.agg(F.min("id"), F.max("id")).first()
+    if lo is None:
+        return MIN_ID_RANGE
+    parts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    return max(MIN_ID_RANGE, -(-(hi - lo + 1) // parts))
+
+
+def running_max_before(rows: DataFrame, carried: int | None,
+                       id_range: int | None = None) -> DataFrame:
     """Each row with ``prior_max``: the greatest timecreated among rows of
     smaller id (and the ``carried`` maximum of earlier batches)."""
-    r = rows.withColumn("_range", F.floor(F.col("id") / ID_RANGE))
+    size = id_range or id_range_size(rows)
+    r = rows.withColumn("_range", F.floor(F.col("id") / size))
     per_range = r.groupBy("_range").agg(F.max("timecreated").alias("_rmax"))
     before = per_range.select(
         "_range", F.max("_rmax").over(Window.orderBy("_range")
@@ -87,6 +100,8 @@ class WeeklyAccessSink:
         if (store.version() or 0) >= batch_id + 1:
             return  # replay of a committed batch
         spark = batch.sparkSession
+        batch = batch.select("id", "userid", "courseid", "action", "target",
+                             "timecreated").persist()
         mark = store.read("mark")
         carried = mark.first()["max_time"] if mark is not None else None
         open_rows = store.read("open_views")
@@ -97,11 +112,12 @@ class WeeklyAccessSink:
         else:
             rows = fresh
         top = batch.agg(F.max("timecreated")).first()[0]
+        cached = rows.persist()
         known = [x for x in (carried, top) if x is not None]
         max_time = max(known) if known else None
         week_end = local_to_epoch(F.date_add("week_start", 7).cast("timestamp_ntz"), self.tz)
         done = (week_end + LATENESS <= F.lit(max_time)) if max_time is not None else F.lit(False)
-        rows = rows.withColumn("_done", done)
+        rows = cached.withColumn("_done", done)
         finished = weekly_totals(rows.filter("_done"))
         still_open = rows.filter(~F.col("_done")).drop("_done")
         weeks_dir = os.path.join(store.path, "weeks", f"batch={batch_id}")
@@ -110,6 +126,8 @@ class WeeklyAccessSink:
             "open_views": still_open,
             "mark": spark.createDataFrame([(max_time,)], "max_time bigint"),
         })
+        cached.unpersist()
+        batch.unpersist()
 
     def result(self) -> DataFrame:
         """Finalized weeks of committed batches plus the weeks still open."""
