@@ -10,6 +10,7 @@ column and reaches the parquet scan as a pushed predicate.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo
 
@@ -78,19 +79,85 @@ def local_wallclock_epoch(ts: dt.datetime, tz: str = config.TIME_ZONE) -> int:
     return int(ts.replace(tzinfo=ZoneInfo(tz)).timestamp())
 
 
+# Zone offsets are resolved on the driver, once per zone, into a short
+# piecewise-constant expression; zones that change offset more often than
+# this fall back to Spark's per-row zone rules.
+_MAX_TRANSITIONS = 16
+_SCAN_FROM, _SCAN_TO = dt.datetime(1900, 1, 1), dt.datetime(2100, 1, 1)
+
+
+@functools.lru_cache(maxsize=None)
+def zone_transitions(tz: str) -> tuple[int, tuple[tuple[int, int], ...]] | None:
+    """(offset before the first change, ((epoch of change, new offset), ...))
+    in seconds between 1900 and 2100, or None when the zone changes offset
+    more than ``_MAX_TRANSITIONS`` times (daylight saving time)."""
+    z = ZoneInfo(tz)
+    utc = dt.timezone.utc
+
+    def off(epoch: int) -> int:
+        return int(dt.datetime.fromtimestamp(epoch, z).utcoffset().total_seconds())
+
+    start = int(_SCAN_FROM.replace(tzinfo=utc).timestamp())
+    end = int(_SCAN_TO.replace(tzinfo=utc).timestamp())
+    first = off(start)
+    changes = []
+    prev, e = first, start
+    while e < end:
+        nxt = e + 86400
+        cur = off(nxt)
+        if cur != prev:
+            lo, hi = e, nxt  # offset changes in (lo, hi]
+            while hi - lo > 1:
+                mid = (lo + hi) // 2
+                if off(mid) == prev:
+                    lo = mid
+                else:
+                    hi = mid
+            changes.append((hi, cur))
+            if len(changes) > _MAX_TRANSITIONS:
+                return None
+            prev = cur
+        e = nxt
+    return first, tuple(changes)
+
+
+def utc_offset(epoch: Column | str, tz: str = config.TIME_ZONE) -> Column | None:
+    """Seconds to add to ``epoch`` for local wall-clock time, as a column;
+    None for zones with daylight saving time."""
+    t = zone_transitions(tz)
+    if t is None:
+        return None
+    first, changes = t
+    c = _col(epoch)
+    if not changes:
+        return F.lit(first)
+    expr = F.when(c < F.lit(changes[0][0]), F.lit(first))
+    for (at, _), (_, after) in zip(changes[1:], changes[:-1]):
+        expr = expr.when(c < F.lit(at), F.lit(after))
+    return expr.otherwise(F.lit(changes[-1][1]))
+
+
 def epoch_to_local(epoch: Column | str, tz: str = config.TIME_ZONE) -> Column:
     """Epoch seconds to the local wall-clock time, as TIMESTAMP_NTZ.
 
-    Built from NTZ arithmetic plus ``convert_timezone`` so the session time
-    zone never leaks in.
+    Pure arithmetic on the epoch (plus the zone's offset), so the session
+    time zone never leaks in and the expression stays in generated code.
     """
-    utc = F.timestamp_add("SECOND", _col(epoch), _epoch_ntz())
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+    c = _col(epoch)
+    off = utc_offset(c, tz)
+    if off is None:
+        utc = F.timestamp_add("SECOND", c, _epoch_ntz())
+        return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
+    return F.timestamp_add("SECOND", c + off, _epoch_ntz())
 
 
 def epoch_to_local_date(epoch: Column | str, tz: str = config.TIME_ZONE) -> Column:
     """Epoch seconds to the local calendar date."""
-    return F.to_date(epoch_to_local(epoch, tz))
+    c = _col(epoch)
+    off = utc_offset(c, tz)
+    if off is None:
+        return F.to_date(epoch_to_local(c, tz))
+    return F.date_from_unix_date(F.floor((c + off) / 86400).cast("int"))
 
 
 def local_to_epoch(ts: Column | str, tz: str = config.TIME_ZONE) -> Column:

@@ -132,3 +132,17 @@ def test_grade_rounding_threshold(spark):
         F.col("g").cast("decimal(10,5)").alias("g"))
     r = df.select(F.round("g", 2).cast("decimal(10,2)").alias("r")).collect()
     assert [str(x[0]) for x in r] == ["4.00", "3.99"]
+
+
+def test_local_time_matches_zone_rules(spark):
+    """Arithmetic offsets (Bogota, with its 1992-93 daylight saving) and the
+    per-row fallback (a zone with daylight saving time) agree with zoneinfo."""
+    from zoneinfo import ZoneInfo
+    epochs = [0, 704869199, 704869200, 720000000, 729057599, 729057600, 1747000000,
+              1711846799, 1711846800, 1729990800]
+    for tz in ("America/Bogota", "Europe/Madrid"):
+        got = _one(spark, time.epoch_to_local(F.col("e"), tz), "e bigint", epochs)
+        want = [dt.datetime.fromtimestamp(e, ZoneInfo(tz)).replace(tzinfo=None) for e in epochs]
+        assert got == want, tz
+        days = _one(spark, time.epoch_to_local_date(F.col("e"), tz), "e bigint", epochs)
+        assert days == [w.date() for w in want], tz
