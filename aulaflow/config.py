@@ -107,6 +107,7 @@ WITHDRAWN_OK = "Éxito"
 
 # Mail texts.
 NO_MAIL_SENT = "No ha enviado Mensaje"
+NO_MAIL_SENT_CUMULATIVE = "No ha enviado mensajes"
 SUPPORT_EMAIL = "soporte@example.edu"
 TEST_EMAIL = "pruebas@example.edu"
 

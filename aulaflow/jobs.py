@@ -26,6 +26,8 @@ JOBS: dict[str, Job] = {
     "access_detail": access.access_detail_report,
     "access_audit": access.access_audit_report,
     "engagement_summary": access.engagement_summary_report,
+    "access_summary_cumulative": access.access_summary_cumulative_report,
+    "engagement_summary_cumulative": access.engagement_summary_cumulative_report,
     "weekly_access_run": weekly.weekly_access_run_default,
     "stream_weekly_access": weekly_access.stream_weekly_access_run,
     "access_day_upsert": day_upsert.access_day_upsert_run,

@@ -13,6 +13,7 @@ current as it commits.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -73,10 +74,15 @@ class StateStore:
         if current is not None and version <= current:
             return
         locs = self.locations()
-        for name, df in tables.items():
-            loc = os.path.join(self.path, f"v{version:012d}", name)
-            df.write.mode("overwrite").parquet(loc)
-            locs[name] = loc
+        targets = {name: os.path.join(self.path, f"v{version:012d}", name) for name in tables}
+        # The tables of a version are independent: write them as concurrent
+        # Spark jobs so small tables do not leave the cluster idle.
+        with ThreadPoolExecutor(max_workers=min(8, max(1, len(tables)))) as pool:
+            done = [pool.submit(df.write.mode("overwrite").parquet, targets[name])
+                    for name, df in tables.items()]
+            for f in done:
+                f.result()
+        locs.update(targets)
         record = self.spark.createDataFrame(sorted(locs.items()), "table string, location string")
         record.coalesce(1).write.mode("overwrite").parquet(
             os.path.join(self.path, COMMITS, f"version={int(version)}"))
