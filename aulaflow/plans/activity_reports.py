@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulaflow import config
+from aulaflow.functions.report import grade_verdict
 from aulaflow.functions.text import yes_no
 from aulaflow.functions.time import (Period, academic_week, epoch_to_local_date, period,
                                      term_period, unset_date)
@@ -259,8 +260,7 @@ def completion_report(lms: Catalog, course: int = config.INDUCTION_COURSE,
         day("first").alias("fecha_primer_acceso"), day("last").alias("fecha_ultimo_acceso"),
         day("done_at").alias("fecha_culminacion"),
         mean.alias("promedio"),
-        F.when(mean >= F.lit(config.PASS_GRADE).cast("decimal(10,2)"), F.lit(config.PASSED))
-        .otherwise(F.lit(config.FAILED)).alias("veredicto"),
+        grade_verdict(mean).alias("veredicto"),
     )
 
 

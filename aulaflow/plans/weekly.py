@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulaflow import config
+from aulaflow.functions.report import sort_report
 from aulaflow.functions.time import weekly_period
 from aulaflow.operators.views import daily_views
 from aulaflow.plans.access import access_detail, access_summary
@@ -22,6 +23,9 @@ from aulaflow.sinks.files import audience_column, bundle_path, write_csv
 from aulaflow.sources.catalog import Catalog
 
 REPORTS = (("detalle", access_detail), ("resumen", access_summary))
+# Presentation order of each report's rows inside its audience.
+ORDER = {"detalle": ("curso", "fecha", "apellidos", "nombre"),
+         "resumen": ("curso", "apellidos", "nombre")}
 
 
 def weekly_access_run(spark: SparkSession, root: str, out_dir: str,
@@ -36,7 +40,8 @@ def weekly_access_run(spark: SparkSession, root: str, out_dir: str,
     for name, build in REPORTS:
         report = build(lms, p, daily=daily)
         routed = report.withColumn("audience", F.explode(audience_column("rol_id", audiences)))
-        write_csv(routed, bundle_path(out_dir, f"acceso_{name}", p.start, p.end),
+        ordered = sort_report(routed, ("audience", *ORDER[name]))
+        write_csv(ordered, bundle_path(out_dir, f"acceso_{name}", p.start, p.end),
                   partition_by=["audience"])
         written.append(routed.groupBy("audience").agg(F.count(F.lit(1)).alias("n"))
                        .withColumn("report", F.lit(name)))

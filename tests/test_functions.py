@@ -146,3 +146,34 @@ def test_local_time_matches_zone_rules(spark):
         assert got == want, tz
         days = _one(spark, time.epoch_to_local_date(F.col("e"), tz), "e bigint", epochs)
         assert days == [w.date() for w in want], tz
+
+
+def test_grade_verdict_and_effective_visits(spark):
+    from aulaflow.functions.report import effective_visits, grade_verdict
+    df = spark.createDataFrame([("3.995", 3, None), ("3.994", None, 2), (None, 5, 7)],
+                               "g string, v int, s int")
+    got = df.select(grade_verdict(F.col("g")).alias("x"),
+                    effective_visits("v", "s").alias("y")).collect()
+    assert [(r.x, r.y) for r in got] == [("APROBÓ", 3), ("NO APROBADO", 2), ("NO APROBADO", 7)]
+
+
+def test_sorting_helpers(spark):
+    from aulaflow.functions.report import sort_by_type, sort_report
+    # Made-up surnames for the test.
+    df = spark.createDataFrame([("Zea", 1), ("Álvarez", 2), (None, 3), ("alba", 4)],
+                               "name string, k int")
+    assert [r.k for r in sort_report(df, ["name"]).collect()] == [4, 2, 1, 3]
+    t = spark.createDataFrame([("scorm", 1), ("forum", 9), ("quiz", 3), ("forum", 2)],
+                              "module string, cmid int")
+    assert [r.cmid for r in sort_by_type(t).collect()] == [2, 9, 3, 1]
+
+
+def test_guard_empty(spark):
+    import pytest
+    from aulaflow.functions.report import guard_empty
+    empty = spark.createDataFrame([], "a string, n bigint")
+    with pytest.raises(ValueError):
+        guard_empty(empty)
+    row = guard_empty(empty, "placeholder", {"a": "sin datos", "n": 0}).collect()
+    assert [tuple(r) for r in row] == [("sin datos", 0)]
+    assert guard_empty(empty, "keep").count() == 0
