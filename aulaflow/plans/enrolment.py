@@ -496,9 +496,15 @@ def reconcile_roster_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_enrolments_run(spark: SparkSession, root: str) -> DataFrame:
-    """Enrolments a live roster run with defaults inserts."""
+    """Enrolments a live roster run with defaults inserts, appended to the
+    role assignments and enrolments as one new version of fresh state."""
     lms = Catalog(spark, root)
-    return write_enrolments(lms, reconcile_roster(lms))
+    new = write_enrolments(lms, reconcile_roster(lms))
+    store = StateStore(spark, fresh_dir(spark, "write_enrolments"))
+    tables = enrol(lms, new, local_wallclock_epoch(TERM_NOW))
+    tables["enrolment_rows"] = new
+    store.commit(1, tables)
+    return store.read("enrolment_rows")
 
 
 def process_changes_run(spark: SparkSession, root: str) -> DataFrame:
@@ -557,9 +563,13 @@ def ledger_from_feed(lms: Catalog) -> DataFrame:
 
 
 def expire_ledger_run(spark: SparkSession, root: str) -> DataFrame:
-    """Ledger entries kept at the end of the term's first week of changes."""
+    """Ledger entries kept at the end of the term's first weeks of changes,
+    published as a new ledger version over the full one."""
     lms = Catalog(spark, root)
-    return expire_ledger(ledger_from_feed(lms), dt.datetime(2025, 2, 10))
+    store = StateStore(spark, fresh_dir(spark, "expire_ledger"))
+    store.commit(1, {"ledger": ledger_from_feed(lms)})
+    store.commit(2, {"ledger": expire_ledger(store.read("ledger"), dt.datetime(2025, 2, 10))})
+    return store.read("ledger")
 
 
 def process_withdrawals_run(spark: SparkSession, root: str) -> DataFrame:

@@ -198,6 +198,33 @@ def write_matrix(long: DataFrame, keys: list[str], slot_cols: list[str], metrics
     return names
 
 
+def export_activity_matrices(spark: SparkSession, root: str, out_dir: str,
+                             p: Period | None = None) -> dict[str, list[str]]:
+    """Write both matrices of every course family: the long form
+    partitioned by template course, one wide table per family, and the
+    slot manifests.  Returns the wide column names of each matrix."""
+    lms = Catalog(spark, root)
+    fam = families_of(lms, None)
+    manifest = activity_slots(lms).join(
+        fam.filter(F.col("courseid") == F.col("template")).select("courseid"), "courseid")
+    manifest.write.mode("errorifexists").parquet(f"{out_dir}/slots")
+    names = {}
+    keys = ["assignment_id", "codigo", "id_curso"]
+    by_pos = activity_matrix(lms, None, p).join(fam.withColumnRenamed("courseid", "id_curso"),
+                                                "id_curso")
+    by_pos.write.mode("errorifexists").partitionBy("template").parquet(f"{out_dir}/position")
+    names["position"] = write_matrix(by_pos, keys, ["slot_type", "slot_number"], list(METRICS),
+                                     f"{out_dir}/position_wide")
+    by_name = activity_matrix_by_name(lms, None, p).join(
+        fam.withColumnRenamed("courseid", "id_curso"), "id_curso")
+    by_name.write.mode("errorifexists").partitionBy("template").parquet(f"{out_dir}/name")
+    name_metrics = ["fecha_apertura", "fecha_cierre", "ultima_fecha_envio", "visitas",
+                    "numero_envios", "nota_final", "retroalimentada"]
+    names["name"] = write_matrix(by_name, keys, ["slot_type", "slot_name"], name_metrics,
+                                 f"{out_dir}/name_wide")
+    return names
+
+
 def activity_matrix_run(spark: SparkSession, root: str) -> DataFrame:
     """Position matrix of every course family over the whole term."""
     return activity_matrix(Catalog(spark, root))

@@ -104,3 +104,16 @@ def test_matrix_pivot_round_trip(spark, root):
         for m in metrics])).alias("c")).select(*keys, "c.column_name", "c.value").filter(
         F.col("value").isNotNull())
     assert back.exceptAll(cells).count() == 0 and cells.exceptAll(back).count() == 0
+
+
+def test_matrix_export_writes_every_family(spark, root):
+    from aulaflow.plans.matrices import export_activity_matrices
+    out = fresh_dir(spark, "test_export_matrices")
+    names = export_activity_matrices(spark, root, out)
+    wide = spark.read.parquet(f"{out}/position_wide")
+    fams = Catalog(spark, root).lms_course.select(
+        F.regexp_extract("shortname", r"^(.*)-G[^-]*$", 1).alias("f")).distinct().count()
+    assert wide.select("template").distinct().count() == fams
+    assert set(names["position"]) <= set(wide.columns)
+    slots = spark.read.parquet(f"{out}/slots")
+    assert slots.select("column_name").distinct().count() >= len(names["position"])
