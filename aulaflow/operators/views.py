@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulaflow import config
 from aulaflow.functions.time import Period, epoch_to_local_date, term_period
 from aulaflow.sources.catalog import Catalog
 
@@ -21,15 +22,16 @@ ACCESS_TARGETS = ("course", "course_module")
 
 
 def view_events(log: DataFrame, p: Period | None, targets: Iterable[str] = ACCESS_TARGETS,
-                site_events: bool = False) -> DataFrame:
-    """'viewed' rows of the given targets in the period, with the local day."""
+                site_events: bool = False, tz: str = config.TIME_ZONE) -> DataFrame:
+    """'viewed' rows of the given targets in the period (all time when
+    ``p`` is None), with the local day."""
     v = log.filter((F.col("action") == "viewed") & F.col("target").isin(list(targets)))
     if not site_events:
         v = v.filter(F.col("courseid") != 0)
     if p is not None:
         v = v.filter(p.contains("timecreated"))
-    tz = p.tz if p is not None else None
-    day = epoch_to_local_date("timecreated", tz) if tz else epoch_to_local_date("timecreated")
+        tz = p.tz
+    day = epoch_to_local_date("timecreated", tz)
     return v.select("id", "userid", "courseid", "target", "timecreated", day.alias("day"))
 
 

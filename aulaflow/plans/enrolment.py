@@ -61,7 +61,8 @@ def course_members(lms: Catalog) -> DataFrame:
 # --- Roster enrolment ----------------------------------------------------------------
 
 def reconcile_roster(lms: Catalog, prefix: str = config.TERM_PREFIX,
-                     level: str = config.TERM_LEVEL, dry_run: bool = False) -> DataFrame:
+                     level: str = config.TERM_LEVEL, dry_run: bool = False,
+                     programme: str | None = None, semester: str | None = None) -> DataFrame:
     """Outcome per distinct (document, group) of the eligible roster.
 
     First match wins: unknown or deleted user; group naming no single
@@ -69,7 +70,7 @@ def reconcile_roster(lms: Catalog, prefix: str = config.TERM_PREFIX,
     validated in a dry run).  Course columns are filled only for the last
     two outcomes.
     """
-    r = scan_registrar(lms, prefix, level).select(
+    r = scan_registrar(lms, prefix, level, programme, semester).select(
         strip("numerodocumento").alias("username"), strip("idgrupo").alias("idgrupo"),
         "nombres", "apellidos", "email")
     pairs = (r.groupBy("username", "idgrupo")
@@ -358,16 +359,18 @@ OUTCOME_COLUMNS = ["seq", "tipo", "username", "nombre", "email", "idgrupo", "cur
 
 def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
                     cursor: dt.datetime | None = None, dry_run: bool = False,
-                    test_mode: bool = False) -> DataFrame:
+                    test_mode: bool = False, programme: str | None = None,
+                    types: tuple[str, ...] | None = None) -> DataFrame:
     """Plan one change-feed run over [cursor, now] and, unless a dry run,
     commit it: role assignments and enrolments, ledger (with successes
     appended and old entries expired), outbox and the new cursor, as one
-    state version.  Returns the run's outcomes."""
+    state version.  ``programme`` and ``types`` narrow the feed (one
+    programme's cancellations only, say).  Returns the run's outcomes."""
     ledger = state.read("ledger") if state is not None else None
     saved = state.read("cursor") if state is not None else None
     if cursor is None and saved is not None:
         cursor = saved.first()["cursor"]
-    feed = read_since(lms, now, cursor)
+    feed = read_since(lms, now, cursor, programme, types)
     roles = state.read("role_assignment") if state is not None else None
     cur = lms if roles is None else lms.with_table("role_assignment", roles)
     outcomes = classify_changes(cur, feed, ledger, dry_run)

@@ -20,7 +20,7 @@ from aulaflow.functions.text import yes_no
 from aulaflow.functions.time import Period, term_period, unset_date
 from aulaflow.operators.activities import (activity_catalog, activity_slots, families_of,
                                            glossary_dates, number_within_module,
-                                           staff_response_flag, submissions_with_activity)
+                                           staff_response_flag)
 from aulaflow.operators.membership import members, pivot_attributes
 from aulaflow.plans.activity_reports import visit_metrics
 from aulaflow.sources.catalog import Catalog

@@ -20,10 +20,17 @@ def term_filter(prefix: str, level: str):
 
 
 def scan_registrar(lms: Catalog, prefix: str = config.TERM_PREFIX,
-                   level: str = config.TERM_LEVEL) -> DataFrame:
-    """Roster rows of one term and level; NULLs and repeated rows kept.
-    The prefix test is pushed into the scan as a string predicate."""
-    return lms.registrar_roster.filter(term_filter(prefix, level))
+                   level: str = config.TERM_LEVEL, programme: str | None = None,
+                   semester: str | None = None) -> DataFrame:
+    """Roster rows of one term and level, optionally of one programme code
+    and placement semester; NULLs and repeated rows kept.  The prefix test
+    is pushed into the scan as a string predicate."""
+    r = lms.registrar_roster.filter(term_filter(prefix, level))
+    if programme is not None:
+        r = r.filter(F.col("codigoprograma") == programme)
+    if semester is not None:
+        r = r.filter(F.trim("semestredeubicacion") == semester)
+    return r
 
 
 def roster_count(lms: Catalog, prefix: str = config.TERM_PREFIX,
@@ -44,8 +51,11 @@ def title_case_names(lms: Catalog) -> DataFrame:
                       title_case("apellidos_raw").alias("apellidos"))
 
 
-def read_since(lms: Catalog, now: dt.datetime, cursor: dt.datetime | None = None) -> DataFrame:
-    """Change-feed rows with cursor <= fechacreacion <= now, repeats kept.
+def read_since(lms: Catalog, now: dt.datetime, cursor: dt.datetime | None = None,
+               programme: str | None = None, types: tuple[str, ...] | None = None
+               ) -> DataFrame:
+    """Change-feed rows with cursor <= fechacreacion <= now, repeats kept,
+    optionally of one programme code and of some change types only.
 
     The first run (no cursor) starts at 00:00 of the day before ``now``.
     Both bounds are constants, so the range reaches the scan.
@@ -53,8 +63,13 @@ def read_since(lms: Catalog, now: dt.datetime, cursor: dt.datetime | None = None
     if cursor is None:
         cursor = dt.datetime.combine(now.date() - dt.timedelta(days=1), dt.time())
     f = F.col("fechacreacion")
-    return lms.registrar_change.filter((f >= F.lit(cursor).cast("timestamp_ntz"))
+    rows = lms.registrar_change.filter((f >= F.lit(cursor).cast("timestamp_ntz"))
                                        & (f <= F.lit(now).cast("timestamp_ntz")))
+    if programme is not None:
+        rows = rows.filter(F.col("codigoprograma") == programme)
+    if types is not None:
+        rows = rows.filter(F.col("valortipo").isin(list(types)))
+    return rows
 
 
 def scan_registrar_run(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulaflow import config
 from aulaflow.functions.time import local_wallclock_epoch
 from aulaflow.plans.enrolment import (OUTCOME_COLUMNS, SUCCESS, apply_changes,
                                       apply_final_roles, classify_changes, notification_outbox)

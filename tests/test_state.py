@@ -92,3 +92,15 @@ def test_day_upsert_equals_one_pass(spark, root):
     once = (view_events(log, None).groupBy("userid", "courseid", "day")
             .agg(F.count_distinct("id").alias("views")))
     assert table.exceptAll(once).count() == 0 and once.exceptAll(table).count() == 0
+
+
+def test_programme_and_type_filters(spark, root):
+    from aulaflow.plans.enrolment import reconcile_roster
+    from aulaflow.sources.registrar import read_since
+    lms = Catalog(spark, root)
+    code = lms.registrar_roster.select("codigoprograma").first()[0]
+    r = reconcile_roster(lms, programme=code, semester="1", dry_run=True)
+    assert r.count() <= reconcile_roster(lms, dry_run=True).count()
+    only = read_since(lms, TERM_NOW, TERM_CURSOR, types=(config.CHANGE_CANCEL,))
+    assert only.filter(F.col("valortipo") != config.CHANGE_CANCEL).count() == 0
+    assert only.count() > 0
