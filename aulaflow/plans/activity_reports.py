@@ -36,13 +36,16 @@ def _grid(lms: Catalog, roles: Iterable[int], courses: Iterable[int] | None,
     return m.join(cat, "courseid")
 
 
-def visit_metrics(lms: Catalog, p: Period) -> DataFrame:
+def visit_metrics(lms: Catalog, p: Period, kind: str = "visits") -> DataFrame:
     """Per (user, activity): views in the period, submissions in the
     period and the latest one (all time for quizzes), final grade and
     feedback flag.
 
     Views match the log's component and object id to the activity's module
-    and instance, whatever the target.  Quizzes count finished attempts only.
+    and instance, whatever the target.  With ``kind`` 'visits' quizzes
+    count finished attempts only and assignments are dated by their last
+    change; with 'interactions' every row is dated as in
+    ``activity_interactions`` (an unfinished attempt has no time).
     """
     cat = activity_catalog(lms, config.REPORT_MODULES).select(
         "cmid", F.concat(F.lit("mod_"), F.col("module")).alias("component"),
@@ -54,10 +57,11 @@ def visit_metrics(lms: Catalog, p: Period) -> DataFrame:
              .agg(F.count_distinct("id").alias("visitas"))
              .join(cat, ["component", "objectid"])
              .select("userid", "cmid", "visitas"))
-    subs = (submissions_with_activity(lms)
-            .filter(F.col("module").isin(list(config.REPORT_MODULES))
-                    & ((F.col("module") != "quiz") | (F.col("status") == "finished")))
-            .withColumn("t", participation_time("visits")))
+    subs = submissions_with_activity(lms).filter(
+        F.col("module").isin(list(config.REPORT_MODULES)))
+    if kind == "visits":
+        subs = subs.filter((F.col("module") != "quiz") | (F.col("status") == "finished"))
+    subs = subs.withColumn("t", participation_time(kind))
     in_p = p.contains("t")
     stats = (subs.groupBy("userid", "cmid")
              .agg(F.count_if(in_p).alias("num_envios"),

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulaflow import config
+from aulaflow.functions.report import effective_visits
 from aulaflow.functions.text import yes_no
-from aulaflow.functions.time import Period, term_period, unset_date
+from aulaflow.functions.time import Period, epoch_to_local_date, term_period, unset_date
 from aulaflow.operators.activities import (activity_catalog, activity_slots, families_of,
                                            glossary_dates, number_within_module,
                                            staff_response_flag)
@@ -115,62 +116,72 @@ def feedback_matrix(lms: Catalog, groups: list[list[int]] | None = None,
 
     Every course-level role assignment of a family (no role or account
     filter) with the user's demographics, and per template slot (by
-    position): dates (glossaries read them from their description), views,
-    submissions, grade, and whether feedback was given.  Feedback follows
-    the activity type: forums, glossaries and SCORM packages count a staff
-    response; assignments a grade comment; lessons and quizzes any
-    non-NULL grade feedback, '' included.
+    position): opening and closing dates (local dates; glossaries read
+    them from their description), visits (views or submissions, whichever
+    is larger), submissions, grade (0 when missing) and whether feedback
+    was given.  Metrics are filled only when the member took part in the
+    activity during the period.  Feedback follows the activity type:
+    forums and glossaries count a staff response, SCORM packages a staff
+    comment or a grade comment, assignments, lessons and quizzes a grade
+    comment that is not NULL ('' counts).
     """
     p = p or term_period()
     fam = families_of(lms, groups)
     numbered = number_within_module(activity_catalog(lms, config.REPORT_MODULES))
     gloss = glossary_dates(lms)
+
+    def local_date_text(c):
+        return F.when(F.col(c) > 0, F.date_format(epoch_to_local_date(c), "yyyy-MM-dd"))
+
     slots = (numbered.join(fam.filter(F.col("courseid") == F.col("template")).select("courseid"),
                            "courseid")
              .join(gloss, "cmid", "left")
              .select(F.col("courseid").alias("template"), F.col("module").alias("slot_type"),
                      "slot_number", F.col("name").alias("slot_name"),
                      F.when(F.col("module") == "glossary", F.col("apertura"))
-                     .otherwise(F.when(F.col("opentime") != 0,
-                                       F.col("opentime").cast("string"))).alias("fecha_apertura"),
+                     .otherwise(local_date_text("opentime")).alias("fecha_apertura"),
                      F.when(F.col("module") == "glossary", F.col("cierre"))
-                     .otherwise(F.when(F.col("closetime") != 0,
-                                       F.col("closetime").cast("string"))).alias("fecha_cierre")))
+                     .otherwise(local_date_text("closetime")).alias("fecha_cierre")))
     own = numbered.select("courseid", F.col("module").alias("slot_type"), "slot_number", "cmid")
     m = _family_members(lms, fam, None)
     staff = staff_response_flag(lms).select("userid", "cmid", "responded")
-    any_fb = (lms.grade_grade.filter((F.col("itemtype") == "mod") & F.col("feedback").isNotNull())
-              .select(F.col("itemmodule").alias("module"), F.col("iteminstance").alias("instance"),
-                      "userid").distinct()
-              .join(lms.course_module.select(F.col("id").alias("cmid"), "module", "instance"),
-                    ["module", "instance"])
-              .select("userid", "cmid", F.lit(True).alias("feedback_present")))
+    comment = (lms.grade_grade
+               .filter((F.col("itemtype") == "mod") & F.col("feedback").isNotNull())
+               .select(F.col("itemmodule").alias("module"), F.col("iteminstance").alias("instance"),
+                       "userid").distinct()
+               .join(lms.course_module.select(F.col("id").alias("cmid"), "module", "instance"),
+                     ["module", "instance"])
+               .select("userid", "cmid", F.lit(True).alias("commented")))
     prof = pivot_attributes(lms)
     out = (m.join(slots, "template")
            .join(own, ["courseid", "slot_type", "slot_number"], "left")
-           .join(visit_metrics(lms, p), ["userid", "cmid"], "left")
+           .join(visit_metrics(lms, p, kind="interactions"), ["userid", "cmid"], "left")
            .join(staff, ["userid", "cmid"], "left")
-           .join(any_fb, ["userid", "cmid"], "left")
+           .join(comment, ["userid", "cmid"], "left")
            .join(prof, "userid", "left"))
-    matched = F.col("cmid").isNotNull()
+    took_part = F.coalesce(F.col("num_envios") > 0, F.lit(False))
     t = F.col("slot_type")
-    flag = (F.when(t.isin("forum", "glossary", "scorm"), F.coalesce("responded", F.lit(False)))
-            .when(t == "assign", F.coalesce("has_feedback", F.lit(False)))
-            .otherwise(F.coalesce("feedback_present", F.lit(False))))
+    staff_said = F.coalesce("responded", F.lit(False))
+    commented = F.coalesce("commented", F.lit(False))
+    flag = (F.when(t.isin("forum", "glossary"), staff_said)
+            .when(t == "scorm", staff_said | commented)
+            .otherwise(commented))
     return out.select(
         "assignment_id", "userid", F.col("username").alias("codigo"),
         F.col("firstname").alias("nombre"), F.col("lastname").alias("apellidos"),
-        F.col("email").alias("correo"), F.col("roleid").alias("rol"),
+        F.col("roleid").alias("rol"), F.col("email").alias("correo"),
         F.col("courseid").alias("id_curso"), F.col("fullname").alias("curso"), "template",
-        "institution", "department", "programa", "facultad", "edad", "genero", "celular",
-        "jornada", "estrato",
+        F.col("programa").alias("idprograma"), "institution",
+        F.col("facultad").alias("idfacultad"), "department", "jornada", "edad", "genero",
+        "celular", "estrato",
         "slot_type", F.col("slot_number").cast("int").alias("slot_number"), "slot_name",
         "fecha_apertura", "fecha_cierre",
-        F.when(matched, F.coalesce("visitas", F.lit(0))).cast("bigint").alias("visitas"),
-        F.when(matched, F.coalesce("num_envios", F.lit(0))).cast("bigint")
-        .alias("numero_envios"),
-        "nota_final",
-        yes_no(matched & flag).alias("retroalimentada"),
+        F.when(took_part, effective_visits("visitas", "num_envios")).cast("bigint")
+        .alias("visitas"),
+        F.when(took_part, F.col("num_envios")).cast("bigint").alias("numero_envios"),
+        F.when(took_part, F.coalesce("nota_final", F.lit(0).cast("decimal(10,5)")))
+        .alias("nota_final"),
+        yes_no(took_part & flag).alias("retroalimentada"),
     )
 
 
