@@ -11,6 +11,7 @@ chain picks each row's outcome.
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
