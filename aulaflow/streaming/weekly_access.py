@@ -17,13 +17,14 @@ then the week is appended to the output and dropped from state.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulaflow import config
-from aulaflow.functions.time import epoch_to_local_date, local_to_epoch
+from aulaflow.functions.time import epoch_to_local_date, local_midnight_epoch
 from aulaflow.operators.views import ACCESS_TARGETS
 from aulaflow.runtime import fresh_dir
 from aulaflow.sinks.state import StateStore
@@ -35,40 +36,46 @@ MIN_ID_RANGE = 1 << 12
 VIEW_KEY = ["userid", "courseid", "week_start"]
 
 
-def id_range_size(rows: DataFrame) -> int:
-    """Ids per range: the batch's id span cut into a few ranges per core,
+def id_range_size(spark: SparkSession, lo: int | None, hi: int | None) -> int:
+    """Ids per range: the id span [lo, hi] cut into a few ranges per core,
     never fewer ids than ``MIN_ID_RANGE``."""
-    lo, hi = rows.agg(F.min("id"), F.max("id")).first()
     if lo is None:
         return MIN_ID_RANGE
-    parts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    parts = 4 * spark.sparkContext.defaultParallelism
     return max(MIN_ID_RANGE, -(-(hi - lo + 1) // parts))
 
 
-def running_max_before(rows: DataFrame, carried: int | None,
-                       id_range: int | None = None) -> DataFrame:
-    """Each row with ``prior_max``: the greatest timecreated among rows of
-    smaller id (and the ``carried`` maximum of earlier batches)."""
-    size = id_range or id_range_size(rows)
-    r = rows.withColumn("_range", F.floor(F.col("id") / size))
+def running_max(rows: DataFrame, carried: int | None, id_range: int | None = None) -> DataFrame:
+    """Each row with ``run_max``: the greatest timecreated among rows of
+    the same or a smaller id, and the ``carried`` maximum of earlier batches.
+
+    A row is never behind itself (and its copies share its time), so
+    testing it against this maximum is the same as testing it against the
+    rows of smaller id, and the frame is a plain running maximum.
+    """
+    if id_range is None:
+        lo, hi = rows.agg(F.min("id"), F.max("id")).first()
+        id_range = id_range_size(rows.sparkSession, lo, hi)
+    r = rows.withColumn("_range", F.floor(F.col("id") / id_range))
     per_range = r.groupBy("_range").agg(F.max("timecreated").alias("_rmax"))
     before = per_range.select(
         "_range", F.max("_rmax").over(Window.orderBy("_range")
                                       .rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"))
     inside = F.max("timecreated").over(Window.partitionBy("_range").orderBy("id")
-                                       .rangeBetween(Window.unboundedPreceding, -1))
+                                       .rowsBetween(Window.unboundedPreceding, 0))
     r = r.withColumn("_inside", inside).join(before, "_range")
-    prior = F.greatest(F.col("_inside"), F.col("_before"),
-                       F.lit(carried).cast("bigint") if carried is not None else F.lit(None)
-                       .cast("bigint"))
-    return r.withColumn("prior_max", prior).drop("_range", "_inside", "_before")
+    top = F.greatest(F.col("_inside"), F.col("_before"),
+                     F.lit(carried).cast("bigint") if carried is not None else F.lit(None)
+                     .cast("bigint"))
+    return r.withColumn("run_max", top).drop("_range", "_inside", "_before")
 
 
-def counted_views(rows: DataFrame, carried: int | None, tz: str = config.TIME_ZONE) -> DataFrame:
+def counted_views(rows: DataFrame, carried: int | None, tz: str = config.TIME_ZONE,
+                  id_range: int | None = None) -> DataFrame:
     """View rows that count, with their local day and week start."""
-    r = running_max_before(rows, carried)
-    on_time = F.col("prior_max").isNull() | (F.col("timecreated") >= F.col("prior_max") - LATENESS)
+    r = running_max(rows, carried, id_range)
+    on_time = F.col("timecreated") >= F.col("run_max") - LATENESS
     v = r.filter(on_time & (F.col("action") == "viewed") & F.col("target").isin(*ACCESS_TARGETS)
                  & (F.col("courseid") != 0))
     day = epoch_to_local_date("timecreated", tz)
@@ -77,9 +84,16 @@ def counted_views(rows: DataFrame, carried: int | None, tz: str = config.TIME_ZO
 
 
 def weekly_totals(views: DataFrame) -> DataFrame:
-    return (views.groupBy(*VIEW_KEY)
-            .agg(F.count_distinct("day").alias("active_days"),
-                 F.count_distinct("id").alias("views")))
+    """Distinct days and distinct ids per (user, course, week).
+
+    A log id has one day, so distinct ids per week are the sum of distinct
+    ids per day: one distinct count per day, then plain sums, instead of
+    two distinct counts that would duplicate every row.
+    """
+    per_day = (views.groupBy(*VIEW_KEY, "day")
+               .agg(F.count_distinct("id").alias("n")))
+    return (per_day.groupBy(*VIEW_KEY)
+            .agg(F.count(F.lit(1)).alias("active_days"), F.sum("n").alias("views")))
 
 
 def weekly_access_batch(log: DataFrame, tz: str = config.TIME_ZONE) -> DataFrame:
@@ -100,24 +114,27 @@ class WeeklyAccessSink:
         if (store.version() or 0) >= batch_id + 1:
             return  # replay of a committed batch
         spark = batch.sparkSession
-        batch = batch.select("id", "userid", "courseid", "action", "target",
-                             "timecreated").persist()
         mark = store.read("mark")
         carried = mark.first()["max_time"] if mark is not None else None
         open_rows = store.read("open_views")
-        fresh = counted_views(batch, carried, self.tz).dropDuplicates(["id"])
+        lo, hi, top = batch.agg(F.min("id"), F.max("id"), F.max("timecreated")).first()
+        size = id_range_size(spark, lo, hi)
+        fresh = counted_views(batch, carried, self.tz, size).dropDuplicates(["id"])
         if open_rows is not None:
             fresh = fresh.join(open_rows.select("id"), "id", "left_anti")
             rows = open_rows.unionByName(fresh)
         else:
             rows = fresh
-        top = batch.agg(F.max("timecreated")).first()[0]
         cached = rows.persist()
         known = [x for x in (carried, top) if x is not None]
         max_time = max(known) if known else None
-        week_end = local_to_epoch(F.date_add("week_start", 7).cast("timestamp_ntz"), self.tz)
-        done = (week_end + LATENESS <= F.lit(max_time)) if max_time is not None else F.lit(False)
-        rows = cached.withColumn("_done", done)
+        # A week is final once no later row can count in it.  The open
+        # weeks are few (they span the lateness bound), so they are judged
+        # on the driver and the rows filtered by the resulting list.
+        weeks = [r[0] for r in cached.select("week_start").distinct().collect()]
+        final = [w for w in weeks if max_time is not None and
+                 local_midnight_epoch(w + dt.timedelta(days=7), self.tz) + LATENESS <= max_time]
+        rows = cached.withColumn("_done", F.col("week_start").isin(final))
         finished = weekly_totals(rows.filter("_done"))
         still_open = rows.filter(~F.col("_done")).drop("_done")
         weeks_dir = os.path.join(store.path, "weeks", f"batch={batch_id}")
@@ -127,7 +144,6 @@ class WeeklyAccessSink:
             "mark": spark.createDataFrame([(max_time,)], "max_time bigint"),
         })
         cached.unpersist()
-        batch.unpersist()
 
     def result(self) -> DataFrame:
         """Finalized weeks of committed batches plus the weeks still open."""
