@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
     "engagement_summary": access.engagement_summary_report,
     "access_summary_cumulative": access.access_summary_cumulative_report,
     "engagement_summary_cumulative": access.engagement_summary_cumulative_report,
+    "access_detail_cumulative": access.access_detail_cumulative_report,
     "weekly_access_run": weekly.weekly_access_run_default,
     "stream_weekly_access": weekly_access.stream_weekly_access_run,
     "access_day_upsert": day_upsert.access_day_upsert_run,
@@ -63,6 +64,7 @@ JOBS: dict[str, Job] = {
     "message_counts": mail.message_counts_table,
     "reply_counterpart": mail.reply_counterpart_table,
     "mailbox_report": mailbox.mailbox_report_run,
+    "mailbox_report_weekly": mailbox.mailbox_report_weekly_run,
     "conversation_report": mailbox.conversation_report_run,
     "scan_registrar": registrar.scan_registrar_run,
     "roster_count": registrar.roster_count_run,
