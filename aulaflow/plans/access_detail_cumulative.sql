@@ -25,8 +25,6 @@ prof AS (
          MAX(CASE WHEN fieldid = 7 THEN data END) AS estrato
   FROM user_info_data GROUP BY userid
 ),
-days AS (SELECT CAST(d AS DATE) AS fecha
-         FROM generate_series(DATE '2025-02-03', DATE '2025-05-12', INTERVAL 1 DAY) t(d)),
 teacher AS (
   SELECT ra.instanceid AS courseid, arg_min_null(u.username, ra.id) AS nrodoc
   FROM role_assignment ra JOIN lms_user u ON u.id = ra.userid
@@ -38,13 +36,14 @@ SELECT m.userid, COALESCE(NULLIF(u.username, ''), '0') AS codigo, COALESCE(NULLI
        COALESCE(NULLIF(c.fullname, ''), '0') AS curso, m.roleid AS rol_id,
        COALESCE(NULLIF(p.programa, ''), '0') AS programa, COALESCE(NULLIF(p.facultad, ''), '0') AS facultad,
        COALESCE(NULLIF(p.edad, ''), '0') AS edad, COALESCE(NULLIF(p.genero, ''), '0') AS genero, COALESCE(NULLIF(p.celular, ''), '0') AS celular, COALESCE(NULLIF(p.estrato, ''), '0') AS estrato,
-       d.fecha, CAST(CASE WHEN vd.userid IS NULL THEN 0 ELSE 1 END AS INTEGER) AS ingreso_dia,
+       m.fecha, CAST(CASE WHEN vd.userid IS NULL THEN 0 ELSE 1 END AS INTEGER) AS ingreso_dia,
        COALESCE(t.days, 0) AS total_ingresos, COALESCE(NULLIF(te.nrodoc, ''), '0') AS nrodoc
-FROM m
-CROSS JOIN days d
+FROM (SELECT *, CAST(unnest(generate_series(DATE '2025-02-03', DATE '2025-05-12', INTERVAL 1 DAY)) AS DATE)
+               AS fecha
+      FROM m) m
 JOIN lms_user u ON u.id = m.userid
 JOIN lms_course c ON c.id = m.courseid
-LEFT JOIN vd ON vd.userid = m.userid AND vd.courseid = m.courseid AND vd.fecha = d.fecha
+LEFT JOIN vd ON vd.userid = m.userid AND vd.courseid = m.courseid AND vd.fecha = m.fecha
 LEFT JOIN tot t ON t.userid = m.userid AND t.courseid = m.courseid
 LEFT JOIN prof p ON p.userid = m.userid
 LEFT JOIN teacher te ON te.courseid = m.courseid

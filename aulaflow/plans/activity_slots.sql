@@ -7,10 +7,11 @@ WITH num AS (
   WHERE module IN ('forum', 'lesson', 'assign', 'quiz', 'glossary', 'scorm')
     AND NOT (module = 'forum' AND name = 'Avisos')
 ),
-metrics AS (
-  SELECT * FROM (VALUES ('fecha_apertura'), ('fecha_cierre'), ('visitas'), ('numero_envios'),
-                        ('nota_final'), ('retroalimentada')) t(metric)
+per_metric AS (
+  SELECT *, unnest(['fecha_apertura', 'fecha_cierre', 'visitas', 'numero_envios', 'nota_final',
+                    'retroalimentada']) AS metric
+  FROM num
 )
-SELECT num.cmid, num.module, num.slot_number, num.name AS activity_name, metrics.metric,
-       num.module || '_' || num.slot_number || '_' || metrics.metric AS column_name
-FROM num CROSS JOIN metrics
+SELECT cmid, module, slot_number, name AS activity_name, metric,
+       module || '_' || slot_number || '_' || metric AS column_name
+FROM per_metric

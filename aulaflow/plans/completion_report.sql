@@ -5,7 +5,6 @@ WITH st AS (
   WHERE ra.roleid = 5 AND ra.contextlevel = 50 AND ra.instanceid = 101
 ),
 q AS (SELECT DISTINCT instance FROM course_module WHERE course = 101 AND module = 'quiz'),
-nq AS (SELECT COUNT(*) AS n FROM q),
 g AS (
   SELECT userid, iteminstance, arg_min_null(finalgrade, itemid) AS grade,
          arg_min_null(timemodified, itemid) AS t
@@ -25,10 +24,9 @@ v AS (
 x AS (
   SELECT st.assignment_id, u.username, u.firstname, u.lastname, u.email, st.timemodified,
          v.first, v.last, gs.done_at,
-         CAST(round(CAST(COALESCE(gs.total, 0) AS DECIMAL(18, 5)) / nq.n, 2) AS DECIMAL(10, 2))
+         CAST(round(CAST(COALESCE(gs.total, 0) AS DECIMAL(18, 5)) / (SELECT COUNT(*) FROM q), 2) AS DECIMAL(10, 2))
            AS promedio
   FROM st JOIN lms_user u ON u.id = st.userid
-  CROSS JOIN nq
   LEFT JOIN v ON v.userid = st.userid
   LEFT JOIN gs ON gs.userid = st.userid
 )

@@ -15,6 +15,8 @@ counts AS (
   UNION ALL
   SELECT 'general', COUNT(*) FROM m
 )
-SELECT r.report, c.audience, DATE '2025-05-06' AS period_start, DATE '2025-05-12' AS period_end,
-       CAST(c.n * r.k AS BIGINT) AS rows_written
-FROM counts c CROSS JOIN (VALUES ('detalle', 7), ('resumen', 1)) r(report, k)
+SELECT 'detalle' AS report, audience, DATE '2025-05-06' AS period_start,
+       DATE '2025-05-12' AS period_end, CAST(n * 7 AS BIGINT) AS rows_written
+FROM counts
+UNION ALL
+SELECT 'resumen', audience, DATE '2025-05-06', DATE '2025-05-12', CAST(n AS BIGINT) FROM counts
