@@ -30,15 +30,15 @@ ORDER = {"detalle": ("curso", "fecha", "apellidos", "nombre"),
 
 def weekly_access_run(spark: SparkSession, root: str, out_dir: str,
                       as_of: dt.date = config.RUN_DATE,
-                      audiences: dict[str, tuple[int, ...] | None] = config.ACCESS_AUDIENCES
-                      ) -> DataFrame:
+                      audiences: dict[str, tuple[int, ...] | None] = config.ACCESS_AUDIENCES,
+                      courses: list[int] | None = None) -> DataFrame:
     """Run the weekly access job; returns rows written per (report, audience)."""
     p = weekly_period(as_of)
     lms = Catalog(spark, root)
     daily = materialize(daily_views(lms.event_log, p), f"{out_dir}/_daily_views")
     written = []
     for name, build in REPORTS:
-        report = build(lms, p, daily=daily)
+        report = build(lms, p, courses=courses, daily=daily)
         routed = report.withColumn("audience", F.explode(audience_column("rol_id", audiences)))
         ordered = sort_report(routed, ("audience", *ORDER[name]))
         write_csv(ordered, bundle_path(out_dir, f"acceso_{name}", p.start, p.end),
