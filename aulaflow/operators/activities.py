@@ -143,14 +143,16 @@ def number_within_module(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("slot_number", F.row_number().over(w))
 
 
-def staff_response_flag(lms: Catalog) -> DataFrame:
+def staff_response_flag(lms: Catalog, any_course_staff: bool = False) -> DataFrame:
     """Whether course staff responded to a user's forum, glossary or SCORM
     participation.
 
     Staff authors are reduced per thread (a forum discussion, a glossary, a
     SCORM package's comment track) to their count and lowest id; a thread
     was answered for a user when it has two staff authors, or one who is
-    not that user.  No pairs of rows are ever formed.
+    not that user.  No pairs of rows are ever formed.  ``any_course_staff``
+    reproduces the original report, where teaching staff of any course
+    counted.
     """
     s = (submissions_with_activity(lms)
          .filter(F.col("module").isin("forum", "glossary", "scorm"))
@@ -160,8 +162,9 @@ def staff_response_flag(lms: Catalog) -> DataFrame:
              .filter(F.col("roleid").isin(list(config.STAFF_ROLES))
                      & (F.col("contextlevel") == config.CONTEXT_COURSE))
              .select("userid", F.col("instanceid").alias("courseid")).distinct())
+    staff_key = ["userid"] if any_course_staff else ["userid", "courseid"]
     staff_rows = (s.filter((F.col("module") != "scorm") | (F.col("element") == "cmi.comments"))
-                  .join(staff, ["userid", "courseid"], "left_semi"))
+                  .join(staff.select(*staff_key).distinct(), staff_key, "left_semi"))
     marks = (staff_rows.groupBy("module", "thread")
              .agg(F.count_distinct("userid").alias("n_staff"), F.min("userid").alias("a_staff")))
     own = s.select("userid", "cmid", "module", "thread").distinct()

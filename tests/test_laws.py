@@ -117,3 +117,24 @@ def test_matrix_export_writes_every_family(spark, root):
     assert set(names["position"]) <= set(wide.columns)
     slots = spark.read.parquet(f"{out}/slots")
     assert slots.select("column_name").distinct().count() >= len(names["position"])
+
+
+def test_legacy_totals_leave_teachers_at_zero(spark, root):
+    lms = Catalog(spark, root)
+    fixed = access_summary(lms, WEEK)
+    legacy = access_summary(lms, WEEK, legacy=True)
+    j = fixed.join(legacy.withColumnRenamed("total_ingresos", "legacy"), KEY)
+    assert j.filter((F.col("rol_id") == 3) & (F.col("legacy") != 0)).count() == 0
+    assert j.filter((F.col("rol_id") != 3) & (F.col("legacy") != F.col("total_ingresos"))
+                    ).count() == 0
+    assert j.filter((F.col("rol_id") == 3) & (F.col("total_ingresos") > 0)).count() > 0
+
+
+def test_staff_of_any_course_only_adds_responses(spark, root):
+    from aulaflow.operators.activities import staff_response_flag
+    lms = Catalog(spark, root)
+    own = staff_response_flag(lms)
+    anyc = staff_response_flag(lms, any_course_staff=True).withColumnRenamed("responded", "r2")
+    j = own.join(anyc, ["userid", "cmid", "module"])
+    assert j.count() == own.count()
+    assert j.filter(F.col("responded") & ~F.col("r2")).count() == 0
