@@ -1,6 +1,6 @@
 """Run one job over a snapshot folder from the command line.
 
-    python -m aulaflow <job> <snapshot folder> <output folder> [--csv]
+    python -m aulaflow <job> <snapshot folder> <output folder> [--csv] [--state-dir D]
 
 The session is whatever ``spark-submit`` (or the local default) provides;
 job state goes under ``spark.checkpoint.dir``, which must name a shared
@@ -23,8 +23,12 @@ def main() -> None:
     ap.add_argument("snapshot")
     ap.add_argument("output")
     ap.add_argument("--csv", action="store_true", help="write CSV with a byte-order mark")
+    ap.add_argument("--state-dir", help="folder for job state when the session names none")
     a = ap.parse_args()
     spark = SparkSession.builder.appName(f"aulaflow-{a.job}").getOrCreate()
+    if a.state_dir and not spark.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(a.state_dir)
+        spark.conf.set("spark.checkpoint.dir", a.state_dir)
     df = JOBS[a.job](spark, a.snapshot)
     if a.csv:
         write_csv(df, a.output)
