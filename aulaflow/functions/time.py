@@ -55,6 +55,14 @@ class Period:
         c = _col(epoch)
         return (c >= F.lit(self.lo)) & (c < F.lit(self.hi))
 
+    def log_rows(self, log, epoch: str = "timecreated"):
+        """``log`` narrowed to the period.  A loaded log (partitioned by
+        ``local_day``) is also pruned to the period's day folders."""
+        out = log.filter(self.contains(epoch))
+        if "local_day" in log.columns:
+            out = out.filter(F.col("local_day").between(F.lit(self.start), F.lit(self.end)))
+        return out
+
 
 def period(start: str | dt.date, end: str | dt.date, tz: str = config.TIME_ZONE) -> Period:
     s = dt.date.fromisoformat(start) if isinstance(start, str) else start

@@ -29,7 +29,7 @@ def view_events(log: DataFrame, p: Period | None, targets: Iterable[str] = ACCES
     if not site_events:
         v = v.filter(F.col("courseid") != 0)
     if p is not None:
-        v = v.filter(p.contains("timecreated"))
+        v = p.log_rows(v)
         tz = p.tz
     day = epoch_to_local_date("timecreated", tz)
     return v.select("id", "userid", "courseid", "target", "timecreated", day.alias("day"))
@@ -88,7 +88,7 @@ def activity_views(log: DataFrame, p: Period | None) -> DataFrame:
     v = log.filter((F.col("action") == "viewed") & F.col("component").startswith("mod_")
                    & F.col("objectid").isNotNull())
     if p is not None:
-        v = v.filter(p.contains("timecreated"))
+        v = p.log_rows(v)
     return (v.groupBy("userid", "courseid", "component", "target", "objectid")
             .agg(F.count_distinct("id").alias("views")))
 

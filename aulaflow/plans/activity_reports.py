@@ -51,8 +51,9 @@ def visit_metrics(lms: Catalog, p: Period, kind: str = "visits") -> DataFrame:
         "cmid", F.concat(F.lit("mod_"), F.col("module")).alias("component"),
         F.col("instance").alias("objectid"))
     log = lms.event_log
-    views = (log.filter((F.col("action") == "viewed") & F.col("component").startswith("mod_")
-                        & F.col("objectid").isNotNull() & p.contains("timecreated"))
+    views = (p.log_rows(log)
+             .filter((F.col("action") == "viewed") & F.col("component").startswith("mod_")
+                     & F.col("objectid").isNotNull())
              .groupBy("userid", "component", "objectid")
              .agg(F.count_distinct("id").alias("visitas"))
              .join(cat, ["component", "objectid"])

@@ -68,3 +68,19 @@ def test_hot_keys_count_exactly(spark):
     assert got == {k: (len(days[k]), len(ids[k])) for k in days}
     assert got[(7, 101)] == (1, 1000)
     assert daily_views(log, p).filter("userid = 7").first()["views"] == 1000
+
+
+def test_reports_read_the_loaded_log_with_day_pruning(spark, root):
+    from aulaflow.plans.access import access_audit, engagement_summary
+    from aulaflow.sources.catalog import Catalog
+    out = fresh_dir(spark, "test_loaded_log")
+    load_event_log(spark, root, out)
+    raw = Catalog(spark, root)
+    loaded = Catalog(spark, root, {"event_log": f"{out}/events"})
+    p = period("2025-05-06", "2025-05-12")
+    for build in (access_audit, engagement_summary):
+        a, b = build(raw, p), build(loaded, p)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    plan = spark._jvm.PythonSQLUtils.explainString(
+        active_days(loaded.event_log, p)._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(local_day" in plan
