@@ -2,9 +2,9 @@
 
 Seven module types live in one ``course_module`` catalog keyed by
 (module, instance); instance numbers repeat across types, so every join to
-participation or grades uses both.  The per-report differences (which time
-column dates a submission, which rows are valid) are data in
-``PARTICIPATION_RULES`` rather than separate code paths.
+participation or grades uses both.  Which time column dates a
+participation row differs by report; that is data in ``TIME_BY_MODIFIED``
+rather than separate code paths.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from aulaflow.functions.text import decode_module, labelled_value
 from aulaflow.functions.time import Period, academic_week, term_period
 from aulaflow.sources.catalog import Catalog
 
-# Which time dates a participation row, per report: module -> column.
-# Anything not listed uses timecreated.
+# Per report kind, the modules whose participation rows are dated by their
+# last modification (a quiz's finish time, a SCORM track's update, ...);
+# every other module uses the creation time.
 TIME_BY_MODIFIED = {
     "interactions": ("quiz", "scorm", "workshop"),
     "grades": ("quiz", "scorm"),
