@@ -3,9 +3,10 @@
 Each micro-batch is classified exactly as a batch run of the change job
 would classify it, against the ledger of every success of earlier batches
 (no window, no expiry: a replayed row must still read as already
-processed).  Per batch, the new role assignments, the ledger, each
-(user, course)'s last applied change and the outbox are committed as one
-state version keyed by the batch id, so a retried batch is harmless and a
+processed).  Per batch, the new role assignments and each (user, course)'s
+last applied change are committed as one state version keyed by the batch
+id; the ledger, outcomes and outbox grow by one append-only part per batch
+that becomes visible with that version.  A retried batch is harmless and a
 restart resumes from the checkpoint without loss or repeats.  A change
 older than the last one applied to its (user, course) cannot undo it.
 """
@@ -49,7 +50,7 @@ class ChangeFeedSink:
         store = self.store
         if (store.version() or 0) >= batch_id + 1:
             return  # replay of a committed batch
-        ledger = store.read("ledger")
+        ledger = self._committed("ledger")
         outcomes = classify_changes(self.lms, batch, ledger, dry_run=False).persist()
         final = merge_final_roles(store.read("final_roles"), apply_changes(outcomes, self.lms))
         run_at = outcomes.agg(F.max("fecha_oracle")).first()[0] or dt.datetime(1970, 1, 1)
@@ -57,32 +58,37 @@ class ChangeFeedSink:
                      .select("idgrupo", "username", "tipo",
                              F.col("fecha_oracle").alias("event_time"),
                              F.lit(run_at).cast("timestamp_ntz").alias("processed_at")))
-        ledger = successes if ledger is None else ledger.unionByName(successes)
-        out_dir = os.path.join(store.path, "outcomes", f"batch={batch_id}")
-        outcomes.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(out_dir)
-        box_dir = os.path.join(store.path, "outbox", f"batch={batch_id}")
-        notification_outbox(self.lms, outcomes, self.test_mode).write.mode("overwrite") \
-            .parquet(box_dir)
+        # Append-only parts, one folder per batch (overwritten by a retry),
+        # visible once the batch's version is committed.
+        parts = {"ledger": successes, "outcomes": outcomes.select(*OUTCOME_COLUMNS),
+                 "outbox": notification_outbox(self.lms, outcomes, self.test_mode)}
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(
+                os.path.join(store.path, name, f"batch={batch_id}"))
         store.commit(batch_id + 1, {
-            "ledger": ledger,
             "final_roles": final,
             "role_assignment": apply_final_roles(self.lms, final,
                                                  local_wallclock_epoch(run_at)),
         })
         outcomes.unpersist()
 
-    def result(self) -> DataFrame:
-        """Outcomes of every committed batch."""
-        spark = self.store.spark
+    def _committed(self, name: str) -> DataFrame | None:
+        """Rows of the append-only table ``name`` from committed batches."""
         v = self.store.version() or 0
-        path = os.path.join(self.store.path, "outcomes")
         if not v:
-            return spark.createDataFrame([], "seq bigint, tipo string, username string, "
-                                             "nombre string, email string, idgrupo string, "
-                                             "curso string, fecha_oracle timestamp_ntz, "
-                                             "estado string")
-        return (spark.read.option("basePath", path).parquet(path)
-                .filter(F.col("batch") < v).select(*OUTCOME_COLUMNS))
+            return None
+        path = os.path.join(self.store.path, name)
+        return (self.store.spark.read.option("basePath", path).parquet(path)
+                .filter(F.col("batch") < v).drop("batch"))
+
+    def result(self) -> DataFrame:
+        """Outcomes of every committed batch."""
+        done = self._committed("outcomes")
+        if done is None:
+            return self.store.spark.createDataFrame(
+                [], "seq bigint, tipo string, username string, nombre string, email string, "
+                    "idgrupo string, curso string, fecha_oracle timestamp_ntz, estado string")
+        return done.select(*OUTCOME_COLUMNS)
 
 
 def stream_changes(spark: SparkSession, root: str, source: str, state_dir: str,
