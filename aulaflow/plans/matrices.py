@@ -153,12 +153,19 @@ def feedback_matrix(lms: Catalog, groups: list[list[int]] | None = None,
                      ["module", "instance"])
                .select("userid", "cmid", F.lit(True).alias("commented")))
     prof = pivot_attributes(lms)
-    out = (m.join(slots, "template")
+    # One row per (user, activity) from the three fact sources, reduced by a
+    # single aggregation; profile fields joined per member, before the
+    # member x slot expansion.
+    facts = (visit_metrics(lms, p, kind="interactions")
+             .unionByName(staff, allowMissingColumns=True)
+             .unionByName(comment, allowMissingColumns=True)
+             .groupBy("userid", "cmid")
+             .agg(*[F.max(c).alias(c) for c in ("visitas", "num_envios", "nota_final",
+                                                 "responded", "commented")]))
+    out = (m.join(prof, "userid", "left")
+           .join(slots, "template")
            .join(own, ["courseid", "slot_type", "slot_number"], "left")
-           .join(visit_metrics(lms, p, kind="interactions"), ["userid", "cmid"], "left")
-           .join(staff, ["userid", "cmid"], "left")
-           .join(comment, ["userid", "cmid"], "left")
-           .join(prof, "userid", "left"))
+           .join(facts, ["userid", "cmid"], "left"))
     took_part = F.coalesce(F.col("num_envios") > 0, F.lit(False))
     t = F.col("slot_type")
     staff_said = F.coalesce("responded", F.lit(False))
