@@ -118,6 +118,10 @@ LEDGER_RETENTION_DAYS = 7
 
 TERM_START = _dt.date(2025, 1, 20)
 TERM_END = _dt.date(2025, 6, 8)
+# First and last wall-clock moments of the term: the default window of the
+# registrar jobs' whole-term runs.
+TERM_CURSOR = _dt.datetime.combine(TERM_START, _dt.time())
+TERM_NOW = _dt.datetime.combine(TERM_END, _dt.time(23, 59, 59))
 # Monday on which academic week 1 starts.
 TERM_WEEK1 = _dt.date(2025, 2, 3)
 # Default run date of the weekly jobs.

@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from aulaflow.operators import activities, approx, mail, membership, views
-from aulaflow.plans import (access, activity_reports, enrolment, exports, mailbox, matrices,
-                            weekly)
+from aulaflow.plans import (access, activity_reports, change_feed, exports, mailbox, matrices,
+                            roster, weekly, withdrawals)
 from aulaflow.sources import event_log, registrar
 from aulaflow.streaming import changes, day_upsert, weekly_access
 
@@ -70,20 +70,20 @@ JOBS: dict[str, Job] = {
     "scan_registrar": registrar.scan_registrar_run,
     "roster_count": registrar.roster_count_run,
     "title_case_names": registrar.title_case_names_run,
-    "reconcile_roster": enrolment.reconcile_roster_run,
-    "write_enrolments": enrolment.write_enrolments_run,
-    "process_changes": enrolment.process_changes_run,
+    "reconcile_roster": roster.reconcile_roster_run,
+    "write_enrolments": roster.write_enrolments_run,
+    "process_changes": change_feed.process_changes_run,
     "stream_changes": changes.stream_changes_run,
-    "apply_changes": enrolment.apply_changes_run,
-    "read_since": enrolment.read_since_run,
-    "skip_processed": enrolment.skip_processed_run,
-    "expire_ledger": enrolment.expire_ledger_run,
-    "notification_outbox": enrolment.notification_outbox_run,
-    "run_summary": enrolment.run_summary_run,
-    "replace_role": enrolment.replace_role_run,
-    "process_withdrawals": enrolment.process_withdrawals_run,
-    "update_role": enrolment.update_role_run,
-    "parse_audit_lines": enrolment.parse_audit_lines_run,
+    "apply_changes": change_feed.apply_changes_run,
+    "read_since": change_feed.read_since_run,
+    "skip_processed": change_feed.skip_processed_run,
+    "expire_ledger": change_feed.expire_ledger_run,
+    "notification_outbox": change_feed.notification_outbox_run,
+    "run_summary": change_feed.run_summary_run,
+    "replace_role": change_feed.replace_role_run,
+    "process_withdrawals": withdrawals.process_withdrawals_run,
+    "update_role": withdrawals.update_role_run,
+    "parse_audit_lines": change_feed.parse_audit_lines_run,
     "export_csv": exports.export_csv_run,
 }
 

@@ -1,11 +1,10 @@
-"""Registrar jobs: roster enrolment, the change feed, same-day withdrawals.
-
-Each job has a pure *plan* step that returns its outcomes and the new
-state as DataFrames, and a *commit* step that publishes them as one
-version of a ``StateStore``.  A dry run is the plan without the commit.
-Per-row lookups of the original scripts are set joins here: the feed is
-joined once to users, courses and the ledger, and an ordered ``when``
-chain picks each row's outcome.
+"""The registrar's change feed: additions, cancellations and group changes.
+
+Each run reads the feed since the saved cursor, classifies every row with
+one set of joins (users, courses, the idempotency ledger) and an ordered
+``when`` chain, folds accepted changes into each (user, course)'s final
+role, and, unless a dry run, commits roles, ledger, outbox and cursor as
+one version of a ``StateStore``.
 """
 
 from __future__ import annotations
@@ -16,171 +15,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulaflow import config
-from aulaflow.functions.text import full_name, strip, title_case
+from aulaflow.functions.text import full_name, strip
 from aulaflow.functions.time import local_wallclock_epoch
+from aulaflow.operators.lookups import course_members, unique_course_by_summary, user_by_username
+from aulaflow.plans.roster import course_contexts, with_fresh_ids
 from aulaflow.runtime import fresh_dir
-from aulaflow.sinks.files import write_csv
 from aulaflow.sinks.state import StateStore
-from aulaflow.sources.catalog import Catalog
 from aulaflow.sources.audit import audit_lines, parse_audit_lines
-from aulaflow.sources.registrar import read_since, scan_registrar
+from aulaflow.sources.catalog import Catalog
+from aulaflow.sources.registrar import read_since
 from aulaflow.sources.schemas import LEDGER_SCHEMA
 
 KEY = ["idgrupo", "username", "tipo", "event_time"]
 SUCCESS = (config.STATUS_REPORTED, config.STATUS_OK, config.STATUS_SIMULATED)
 
 # Whole-feed window of the jobs' default runs: the term, both ends included.
-TERM_CURSOR = dt.datetime.combine(config.TERM_START, dt.time())
-TERM_NOW = dt.datetime.combine(config.TERM_END, dt.time(23, 59, 59))
-
-
-def unique_course_by_summary(lms: Catalog) -> DataFrame:
-    """(group id, course) for group ids that name exactly one course through
-    the course's trimmed summary."""
-    c = lms.lms_course.select(strip("summary").alias("idgrupo"), F.col("id").alias("courseid"),
-                              "fullname")
-    return (c.groupBy("idgrupo")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("courseid").alias("courseid"),
-                 F.min("fullname").alias("fullname"))
-            .filter(F.col("n") == 1).drop("n"))
-
-
-def user_by_username(lms: Catalog, live_only: bool) -> DataFrame:
-    u = lms.lms_user
-    if live_only:
-        u = u.filter(F.col("deleted") == 0)
-    return (u.groupBy("username")
-            .agg(F.min_by(F.struct(F.col("id").alias("userid"), "email"), "id").alias("u"))
-            .select("username", "u.userid", "u.email"))
-
-
-def course_members(lms: Catalog) -> DataFrame:
-    return (lms.role_assignment.filter(F.col("contextlevel") == config.CONTEXT_COURSE)
-            .select("userid", F.col("instanceid").alias("courseid")).distinct())
-
-
-# --- Roster enrolment ----------------------------------------------------------------
-
-def reconcile_roster(lms: Catalog, prefix: str = config.TERM_PREFIX,
-                     level: str = config.TERM_LEVEL, dry_run: bool = False,
-                     programme: str | None = None, semester: str | None = None) -> DataFrame:
-    """Outcome per distinct (document, group) of the eligible roster.
-
-    First match wins: unknown or deleted user; group naming no single
-    course; already holding a role in the course; else enrolled (or
-    validated in a dry run).  Course columns are filled only for the last
-    two outcomes.
-    """
-    r = scan_registrar(lms, prefix, level, programme, semester).select(
-        strip("numerodocumento").alias("username"), strip("idgrupo").alias("idgrupo"),
-        "nombres", "apellidos", "email")
-    pairs = (r.groupBy("username", "idgrupo")
-             .agg(F.min_by(F.struct("nombres", "apellidos", "email"),
-                           F.struct("nombres", "apellidos", F.col("email").isNull(),
-                                    F.coalesce("email", F.lit("")))).alias("p"))
-             .select("username", "idgrupo", "p.*"))
-    users = user_by_username(lms, live_only=True).select("username", "userid")
-    courses = unique_course_by_summary(lms)
-    enrolled = course_members(lms).withColumn("already", F.lit(True))
-    out = (pairs.join(users, "username", "left").join(courses, "idgrupo", "left")
-           .join(enrolled, ["userid", "courseid"], "left"))
-    ok = config.ROSTER_VALIDATED if dry_run else config.ROSTER_ENROLLED
-    result = (F.when(F.col("userid").isNull(), F.lit(config.ROSTER_NO_USER))
-              .when(F.col("courseid").isNull(), F.lit(config.ROSTER_NO_COURSE))
-              .when(F.col("already"), F.lit(config.ROSTER_ALREADY))
-              .otherwise(F.lit(ok)))
-    done = result.isin(config.ROSTER_ENROLLED, config.ROSTER_VALIDATED)
-    return out.select(
-        "username", title_case("nombres").alias("nombres"),
-        title_case("apellidos").alias("apellidos"), "email",
-        F.when(done, F.col("courseid")).alias("courseid"),
-        F.when(done, F.col("fullname")).alias("coursename"),
-        "idgrupo", result.alias("resultado"), F.when(done, F.col("userid")).alias("userid"))
-
-
-def write_enrolments(lms: Catalog, outcomes: DataFrame) -> DataFrame:
-    """New student enrolments for outcomes reconciled as enrolled, skipping
-    (user, course) pairs that already hold a course-level role."""
-    new = (outcomes.filter(F.col("resultado") == config.ROSTER_ENROLLED)
-           .select("userid", "courseid").distinct()
-           .join(course_members(lms), ["userid", "courseid"], "left_anti"))
-    return new.select("userid", "courseid", F.lit(config.ROLE_STUDENT).cast("bigint")
-                      .alias("roleid"), F.lit("enrol_manual").alias("component"),
-                      F.lit(0).alias("status"))
-
-
-def course_contexts(lms: Catalog) -> DataFrame:
-    """(course, its level-50 context id) as recorded on role assignments."""
-    return (lms.role_assignment.filter(F.col("contextlevel") == config.CONTEXT_COURSE)
-            .groupBy(F.col("instanceid").alias("courseid"))
-            .agg(F.min("contextid").alias("contextid")))
-
-
-def with_fresh_ids(df: DataFrame, taken: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """``df`` with an ``id`` column of dense ids above every id in ``taken``.
-
-    Rows are numbered within ``group`` and offset by the running total of
-    the groups before; only the per-group counts (one row per group) pass
-    through a global window.
-    """
-    top = taken.agg(F.max("id")).first()[0] or 0  # one scalar
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy(group)
-                                 .rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select(group, F.coalesce("_off", F.lit(0)).alias("_off"))
-    rn = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    numbered = df.withColumn("_rn", rn).join(offsets, group)
-    return (numbered.withColumn("id", F.lit(top) + F.col("_off") + F.col("_rn"))
-            .drop("_off", "_rn"))
-
-
-def enrol(lms: Catalog, new: DataFrame, now_epoch: int) -> dict[str, DataFrame]:
-    """New role-assignment and enrolment snapshots with ``new`` appended."""
-    ra = lms.role_assignment
-    rows = (new.join(course_contexts(lms), "courseid", "left")
-            .select("userid", "courseid", "roleid", "contextid", "component"))
-    rows = with_fresh_ids(rows, ra, "courseid", ["userid"])
-    added = rows.select("id", "roleid", "contextid",
-                        F.lit(config.CONTEXT_COURSE).cast("bigint").alias("contextlevel"),
-                        F.col("courseid").alias("instanceid"), "userid",
-                        F.lit(now_epoch).cast("bigint").alias("timemodified"),
-                        F.lit(0).cast("bigint").alias("modifierid"), "component",
-                        F.lit(0).cast("bigint").alias("itemid"))
-    enrolments = new.select("userid", "courseid", F.lit("manual").alias("enrol"),
-                            F.lit(0).alias("status"),
-                            F.lit(now_epoch).cast("bigint").alias("timecreated"))
-    return {"role_assignment": ra.unionByName(added), "enrolment_added": enrolments}
-
-
-def reconcile_roster_job(spark: SparkSession, root: str, state_dir: str,
-                         prefix: str = config.TERM_PREFIX, level: str = config.TERM_LEVEL,
-                         dry_run: bool = False,
-                         run_at: dt.datetime = TERM_NOW) -> DataFrame:
-    """Plan and (unless a dry run) commit the roster enrolment.
-
-    A live run publishes the role assignments with the new students, the
-    added enrolments and the outcome list; it also writes the outcome list
-    as semicolon CSV and returns the outcomes read back from the state.
-    A dry run writes nothing and returns the planned outcomes.
-    """
-    lms = Catalog(spark, root)
-    outcomes = reconcile_roster(lms, prefix, level, dry_run)
-    if dry_run:
-        return outcomes.drop("userid")
-    store = StateStore(spark, state_dir)
-    new = write_enrolments(lms, outcomes)
-    tables = enrol(lms, new, local_wallclock_epoch(run_at))
-    tables["roster_outcome"] = outcomes
-    tables["roster_summary"] = outcomes.groupBy("resultado").agg(F.count(F.lit(1)).alias("n"))
-    store.commit((store.version() or 0) + 1, tables)
-    published = store.read("roster_outcome")
-    write_csv(published.drop("userid"), f"{state_dir}/reports/roster_outcome", sep=";",
-              bom=False)
-    return published.drop("userid")
-
-
-# --- Change feed ---------------------------------------------------------------------
+TERM_CURSOR = config.TERM_CURSOR
+TERM_NOW = config.TERM_NOW
+
 
 def feed_rows(feed: DataFrame) -> DataFrame:
     """Feed rows with trimmed keys and the ledger key columns."""
@@ -398,118 +250,7 @@ def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
     return state.read("outcomes")
 
 
-# --- Same-day withdrawals ------------------------------------------------------------
-
-def process_withdrawals(lms: Catalog, first_day: dt.date, last_day: dt.date | None = None,
-                        handled: DataFrame | None = None, dry_run: bool = False) -> DataFrame:
-    """Cancellations of each day turned into withdrawn roles.
-
-    For every day in [first_day, last_day], that day's cancellations (pairs
-    of trimmed document and group, once each, minus pairs already handled
-    that day) match the course by ``idnumber`` and the user by
-    ``username``; each matched student-like course role is reported once,
-    on the first day that withdraws it (after that it is role 9).
-    """
-    last_day = last_day or first_day
-    f = F.col("fechacreacion")
-    lo = dt.datetime.combine(first_day, dt.time())
-    hi = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
-    c = (lms.registrar_change
-         .filter((F.col("valortipo") == config.CHANGE_CANCEL)
-                 & (f >= F.lit(lo).cast("timestamp_ntz")) & (f < F.lit(hi).cast("timestamp_ntz")))
-         .select(F.to_date(f).alias("day"), strip("numerodocumento").alias("documento"),
-                 strip("idgrupo").alias("idgrupo")).distinct())
-    if handled is not None:
-        c = c.join(handled.select("day", "documento", "idgrupo"),
-                   ["day", "documento", "idgrupo"], "left_anti")
-    users = lms.lms_user.select(F.col("id").alias("usuario_id"),
-                                F.col("username").alias("documento"),
-                                full_name("firstname", "lastname").alias("nombre_completo"))
-    courses = lms.lms_course.select(F.col("id").alias("curso_id"),
-                                    F.col("idnumber").alias("idgrupo"),
-                                    F.col("fullname").alias("curso_nombre"))
-    ra = (lms.role_assignment
-          .filter((F.col("contextlevel") == config.CONTEXT_COURSE)
-                  & F.col("roleid").isin(list(config.WITHDRAWABLE_ROLES)))
-          .select(F.col("id").alias("id_asignacion_rol"), F.col("userid").alias("usuario_id"),
-                  F.col("instanceid").alias("curso_id"), "roleid"))
-    matched = c.join(users, "documento").join(courses, "idgrupo").join(ra,
-                                                                       ["usuario_id", "curso_id"])
-    first = (matched.groupBy("id_asignacion_rol")
-             .agg(F.min_by(F.struct(*[x for x in matched.columns if x != "id_asignacion_rol"]),
-                           F.struct("day", "documento", "idgrupo")).alias("m"))
-             .select("id_asignacion_rol", "m.*"))
-    return first.select(
-        "documento", "idgrupo", "usuario_id", "nombre_completo", "curso_id", "curso_nombre",
-        F.col("roleid").cast("string").alias("rol_actual"), "id_asignacion_rol",
-        (F.lit(None) if dry_run else F.lit(config.WITHDRAWN_OK)).cast("string")
-        .alias("resultado"), "day")
-
-
-def update_role(lms: Catalog, ids: DataFrame, run_epoch: int,
-                role: int = config.ROLE_WITHDRAWN) -> DataFrame:
-    """Role assignments with the given ids changed to ``role`` in place."""
-    hit = ids.select(F.col("id_asignacion_rol").alias("id")).distinct().withColumn("_hit",
-                                                                                   F.lit(True))
-    x = lms.role_assignment.join(hit, "id", "left")
-    is_hit = F.coalesce("_hit", F.lit(False))
-    return x.select("id", F.when(is_hit, F.lit(role)).otherwise(F.col("roleid")).cast("bigint")
-                    .alias("roleid"), "contextid", "contextlevel", "instanceid", "userid",
-                    F.when(is_hit, F.lit(run_epoch)).otherwise(F.col("timemodified"))
-                    .cast("bigint").alias("timemodified"), "modifierid", "component", "itemid")
-
-
-def process_withdrawals_job(spark: SparkSession, root: str, state_dir: str,
-                            first_day: dt.date, last_day: dt.date | None = None,
-                            dry_run: bool = False) -> DataFrame:
-    """Plan and (unless a dry run) commit withdrawals: role assignments
-    updated in place and every handled pair, misses included, appended to
-    the daily ledger."""
-    lms = Catalog(spark, root)
-    store = StateStore(spark, state_dir)
-    handled = store.read("daily_ledger")
-    roles = store.read("role_assignment")
-    cur = lms if roles is None else lms.with_table("role_assignment", roles)
-    out = process_withdrawals(cur, first_day, last_day, handled, dry_run)
-    if dry_run:
-        return out.drop("day")
-    last_day = last_day or first_day
-    run_at = dt.datetime.combine(last_day, dt.time(23, 59, 59))
-    f = F.col("fechacreacion")
-    pairs = (lms.registrar_change
-             .filter((F.col("valortipo") == config.CHANGE_CANCEL)
-                     & (F.to_date(f) >= F.lit(first_day)) & (F.to_date(f) <= F.lit(last_day)))
-             .select(F.to_date(f).alias("day"), strip("numerodocumento").alias("documento"),
-                     strip("idgrupo").alias("idgrupo")).distinct()
-             .withColumn("processed_at", F.lit(run_at).cast("timestamp_ntz")))
-    old = handled if handled is not None else pairs.limit(0)
-    store.commit((store.version() or 0) + 1, {
-        "role_assignment": update_role(cur, out, local_wallclock_epoch(run_at)),
-        "withdrawals": out,
-        "daily_ledger": old.unionByName(pairs.join(old.select("day", "documento", "idgrupo"),
-                                                   ["day", "documento", "idgrupo"], "left_anti")),
-    })
-    return store.read("withdrawals").drop("day")
-
-
-# --- Default runs over a snapshot folder ---------------------------------------------
-
-def reconcile_roster_run(spark: SparkSession, root: str) -> DataFrame:
-    """Live roster enrolment of the default term and level into fresh state."""
-    return reconcile_roster_job(spark, root, fresh_dir(spark, "reconcile_roster"))
-
-
-def write_enrolments_run(spark: SparkSession, root: str) -> DataFrame:
-    """Enrolments a live roster run with defaults inserts, appended to the
-    role assignments and enrolments as one new version of fresh state."""
-    lms = Catalog(spark, root)
-    new = write_enrolments(lms, reconcile_roster(lms))
-    store = StateStore(spark, fresh_dir(spark, "write_enrolments"))
-    tables = enrol(lms, new, local_wallclock_epoch(TERM_NOW))
-    tables["enrolment_rows"] = new
-    store.commit(1, tables)
-    return store.read("enrolment_rows")
-
+# Default runs over a snapshot folder.
 
 def process_changes_run(spark: SparkSession, root: str) -> DataFrame:
     """Live change-feed run over the whole term from an empty ledger."""
@@ -576,21 +317,6 @@ def expire_ledger_run(spark: SparkSession, root: str) -> DataFrame:
     return store.read("ledger")
 
 
-def process_withdrawals_run(spark: SparkSession, root: str) -> DataFrame:
-    """Live withdrawals for every day of the term, day by day in effect."""
-    return process_withdrawals_job(spark, root, fresh_dir(spark, "process_withdrawals"),
-                                   config.TERM_START, config.TERM_END)
-
-
-def update_role_run(spark: SparkSession, root: str) -> DataFrame:
-    """Role assignments after the term's withdrawals, updated in place."""
-    lms = Catalog(spark, root)
-    ids = process_withdrawals(lms, config.TERM_START, config.TERM_END)
-    run_at = dt.datetime.combine(config.TERM_END, dt.time(23, 59, 59))
-    return update_role(lms, ids, local_wallclock_epoch(run_at)).select(
-        "id", "roleid", "contextid", "userid", "timemodified")
-
-
 def parse_audit_lines_run(spark: SparkSession, root: str) -> DataFrame:
     """The log lines of a live whole-feed run, parsed back into columns."""
     lms = Catalog(spark, root)

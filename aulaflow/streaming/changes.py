@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulaflow.functions.time import local_wallclock_epoch
-from aulaflow.plans.enrolment import (OUTCOME_COLUMNS, SUCCESS, apply_changes,
-                                      apply_final_roles, classify_changes, notification_outbox)
+from aulaflow.plans.change_feed import OUTCOME_COLUMNS, SUCCESS, apply_changes, apply_final_roles, classify_changes, notification_outbox
 from aulaflow.runtime import fresh_dir
 from aulaflow.sinks.state import StateStore
 from aulaflow.sources.catalog import Catalog

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from aulaflow.plans.activity_reports import completion_report
-from aulaflow.plans.enrolment import expire_ledger, skip_processed
+from aulaflow.plans.change_feed import expire_ledger, skip_processed
 from aulaflow.sources.catalog import Catalog
 from aulaflow.sources.schemas import LEDGER_SCHEMA, SCHEMAS
 

@@ -10,7 +10,7 @@ from aulaflow.functions.time import period
 from aulaflow.operators.mail import mailbox, mailbox_counts
 from aulaflow.operators.views import active_days, daily_views
 from aulaflow.plans.access import access_audit, access_detail, access_summary
-from aulaflow.plans.enrolment import run_summary, _whole_feed_outcomes
+from aulaflow.plans.change_feed import run_summary, _whole_feed_outcomes
 from aulaflow.plans.matrices import activity_matrix, activity_slots, write_matrix
 from aulaflow.runtime import fresh_dir
 from aulaflow.sources.catalog import Catalog

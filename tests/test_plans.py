@@ -21,7 +21,7 @@ def test_no_python_or_cartesian(spark, root):
     for name in PLANNED:
         fn = JOBS[name]
         if name == "process_withdrawals":
-            from aulaflow.plans.enrolment import process_withdrawals
+            from aulaflow.plans.withdrawals import process_withdrawals
             from aulaflow.sources.catalog import Catalog
             import datetime as dt
             df = process_withdrawals(Catalog(spark, root), dt.date(2025, 1, 20),

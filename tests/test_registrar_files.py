@@ -8,8 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from aulaflow import config
-from aulaflow.plans.enrolment import (TERM_NOW, _whole_feed_outcomes, ledger_from_feed,
-                                      notification_outbox)
+from aulaflow.plans.change_feed import TERM_NOW, _whole_feed_outcomes, ledger_from_feed, notification_outbox
 from aulaflow.runtime import fresh_dir
 from aulaflow.sources.audit import audit_lines, parse_audit_lines
 from aulaflow.sources.catalog import Catalog

@@ -9,9 +9,9 @@ import os
 from pyspark.sql import functions as F
 
 from aulaflow import config
-from aulaflow.plans.enrolment import (TERM_CURSOR, TERM_NOW, process_changes,
-                                      process_withdrawals_job, reconcile_roster_job,
-                                      write_enrolments)
+from aulaflow.plans.change_feed import TERM_CURSOR, TERM_NOW, process_changes
+from aulaflow.plans.roster import reconcile_roster_job, write_enrolments
+from aulaflow.plans.withdrawals import process_withdrawals_job
 from aulaflow.runtime import fresh_dir
 from aulaflow.sinks.state import StateStore
 from aulaflow.sources.catalog import Catalog
@@ -62,7 +62,7 @@ def test_enrolment_law_second_run_adds_nothing(spark, root):
     reconcile_roster_job(spark, root, d)
     roles = StateStore(spark, d).read("role_assignment")
     lms = Catalog(spark, root).with_table("role_assignment", roles)
-    from aulaflow.plans.enrolment import reconcile_roster
+    from aulaflow.plans.roster import reconcile_roster
     again = reconcile_roster(lms)
     assert write_enrolments(lms, again).count() == 0
 
@@ -95,7 +95,7 @@ def test_day_upsert_equals_one_pass(spark, root):
 
 
 def test_programme_and_type_filters(spark, root):
-    from aulaflow.plans.enrolment import reconcile_roster
+    from aulaflow.plans.roster import reconcile_roster
     from aulaflow.sources.registrar import read_since
     lms = Catalog(spark, root)
     code = lms.registrar_roster.select("codigoprograma").first()[0]

@@ -9,7 +9,7 @@ import time
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aulaflow.plans.enrolment import OUTCOME_COLUMNS, classify_changes
+from aulaflow.plans.change_feed import OUTCOME_COLUMNS, classify_changes
 from aulaflow.runtime import fresh_dir
 from aulaflow.sources.catalog import Catalog
 from aulaflow.streaming.changes import stream_changes
