@@ -157,6 +157,55 @@ def apply_final_roles(lms: Catalog, final: DataFrame, now_epoch: int) -> DataFra
     return kept.unionByName(add)
 
 
+def apply_changes_legacy(lms: Catalog, outcomes: DataFrame, now_epoch: int) -> DataFrame:
+    """Role assignments as the original scripts left them, for comparison.
+
+    There, a cancellation deleted the pair's student roles and inserted one
+    withdrawn role, every time; an addition inserted a student role (and an
+    enrolment) only when the user had no enrolment yet.  Folded per
+    (user, course): only the first addition can take effect, and only for a
+    user without a prior course role; its student role survives only if no
+    cancellation follows it; each cancellation leaves one withdrawn role.
+    The fixed behaviour is ``apply_changes`` with ``apply_final_roles``.
+    """
+    ra = lms.role_assignment
+    acc = outcomes.filter((F.col("estado") == config.STATUS_OK)
+                          & F.col("tipo").isin(config.CHANGE_ADD, config.CHANGE_CANCEL))
+    key = F.struct("fecha_oracle", "seq")
+    is_add = F.col("tipo") == config.CHANGE_ADD
+    folds = (acc.groupBy("userid", "courseid")
+             .agg(F.min(F.when(is_add, key)).alias("first_add"),
+                  F.max(F.when(~is_add, key)).alias("last_cancel"),
+                  F.count_if(~is_add).alias("cancels")))
+    had = course_members(lms).withColumn("had_role", F.lit(True))
+    folds = folds.join(had, ["userid", "courseid"], "left")
+    effective = F.col("first_add").isNotNull() & F.col("had_role").isNull()
+    keeps_student = effective & ((F.col("cancels") == 0)
+                                 | (F.col("first_add") > F.col("last_cancel")))
+    cancelled = (folds.filter(F.col("cancels") > 0)
+                 .select("userid", F.col("courseid").alias("instanceid"))
+                 .withColumn("_c", F.lit(True)))
+    course_rows = F.col("contextlevel") == config.CONTEXT_COURSE
+    kept = (ra.join(cancelled, ["userid", "instanceid"], "left")
+            .filter(~(F.coalesce("_c", F.lit(False)) & course_rows
+                      & (F.col("roleid") == config.ROLE_STUDENT)))
+            .select(*ra.columns))
+    students = folds.filter(keeps_student).select(
+        "userid", "courseid", F.lit(config.ROLE_STUDENT).cast("bigint").alias("roleid"))
+    withdrawn = folds.filter(F.col("cancels") > 0).select(
+        "userid", "courseid", F.lit(config.ROLE_WITHDRAWN).cast("bigint").alias("roleid"),
+        F.explode(F.sequence(F.lit(1), F.col("cancels").cast("int"))).alias("_n")).drop("_n")
+    add = (students.unionByName(withdrawn).join(course_contexts(lms), "courseid", "left"))
+    add = with_fresh_ids(add, ra, "courseid", ["userid", "roleid"]).select(
+        "id", "roleid", "contextid",
+        F.lit(config.CONTEXT_COURSE).cast("bigint").alias("contextlevel"),
+        F.col("courseid").alias("instanceid"), "userid",
+        F.lit(now_epoch).cast("bigint").alias("timemodified"),
+        F.lit(2).cast("bigint").alias("modifierid"), F.lit("").alias("component"),
+        F.lit(0).cast("bigint").alias("itemid"))
+    return kept.unionByName(add)
+
+
 def notification_outbox(lms: Catalog, outcomes: DataFrame, test_mode: bool = False) -> DataFrame:
     """Who is told about each outcome: a processed cancellation goes to the
     student and each course teacher, a processed addition to the student,
@@ -213,12 +262,13 @@ OUTCOME_COLUMNS = ["seq", "tipo", "username", "nombre", "email", "idgrupo", "cur
 def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
                     cursor: dt.datetime | None = None, dry_run: bool = False,
                     test_mode: bool = False, programme: str | None = None,
-                    types: tuple[str, ...] | None = None) -> DataFrame:
+                    types: tuple[str, ...] | None = None, legacy: bool = False) -> DataFrame:
     """Plan one change-feed run over [cursor, now] and, unless a dry run,
     commit it: role assignments and enrolments, ledger (with successes
     appended and old entries expired), outbox and the new cursor, as one
     state version.  ``programme`` and ``types`` narrow the feed (one
-    programme's cancellations only, say).  Returns the run's outcomes."""
+    programme's cancellations only, say).  ``legacy`` folds the changes
+    into roles as the original scripts did.  Returns the run's outcomes."""
     ledger = state.read("ledger") if state is not None else None
     saved = state.read("cursor") if state is not None else None
     if cursor is None and saved is not None:
@@ -239,7 +289,8 @@ def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
     new_ledger = expire_ledger(old.unionByName(successes), now)
     version = (state.version() or 0) + 1
     state.commit(version, {
-        "role_assignment": apply_final_roles(cur, final, now_epoch),
+        "role_assignment": (apply_changes_legacy(cur, outcomes, now_epoch) if legacy
+                            else apply_final_roles(cur, final, now_epoch)),
         "final_roles": final,
         "ledger": new_ledger,
         "outbox": notification_outbox(cur, outcomes, test_mode),

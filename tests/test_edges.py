@@ -82,3 +82,36 @@ def test_completion_rounds_half_up_at_the_pass_mark(spark):
     assert got == {"001": ("4.00", "APROBÓ", "2025-03-03", "NUNCA", "2025-03-03"),
                    "002": ("3.99", "NO APROBADO", "2025-03-03", "NUNCA", "2025-03-03"),
                    "003": ("2.50", "NO APROBADO", "2025-03-03", "NUNCA", "2025-03-03")}
+
+
+def test_legacy_fold_keeps_the_original_outcomes(spark):
+    from aulaflow.plans.change_feed import (apply_changes, apply_changes_legacy,
+                                            apply_final_roles)
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    # Made-up course members and accepted changes for the test.  User 1 adds,
+    # cancels and adds again; user 2, a student, is cancelled twice.
+    lms = Catalog(spark, root).with_table("role_assignment", _frame(spark, "role_assignment", [
+        {"id": 1, "roleid": 5, "contextid": 900, "contextlevel": 50, "instanceid": 9,
+         "userid": 2, "timemodified": 0, "modifierid": 0, "component": "", "itemid": 0},
+        {"id": 2, "roleid": 3, "contextid": 900, "contextlevel": 50, "instanceid": 9,
+         "userid": 3, "timemodified": 0, "modifierid": 0, "component": "", "itemid": 0}]))
+    ok = "Procesado OK"
+    outcomes = spark.createDataFrame([
+        (1, "ADICIÓN", 1, 9, T(2025, 2, 1, 8), ok),
+        (2, "CANCELACIÓN", 1, 9, T(2025, 2, 2, 8), ok),
+        (3, "ADICIÓN", 1, 9, T(2025, 2, 3, 8), ok),
+        (4, "CANCELACIÓN", 2, 9, T(2025, 2, 1, 9), ok),
+        (5, "CANCELACIÓN", 2, 9, T(2025, 2, 4, 9), ok)],
+        "seq bigint, tipo string, userid bigint, courseid bigint, "
+        "fecha_oracle timestamp_ntz, estado string")
+
+    def roles(df):
+        rows = df.filter("instanceid = 9 AND userid IN (1, 2)").collect()
+        return sorted((r.userid, r.roleid) for r in rows)
+
+    legacy = apply_changes_legacy(lms, outcomes, 0)
+    assert roles(legacy) == [(1, 9), (2, 9), (2, 9)]
+    fixed = apply_final_roles(lms, apply_changes(outcomes, lms), 0)
+    assert roles(fixed) == [(1, 5), (2, 9)]
+    ids = [r.id for r in legacy.collect()]
+    assert len(ids) == len(set(ids))

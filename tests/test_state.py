@@ -104,3 +104,13 @@ def test_programme_and_type_filters(spark, root):
     only = read_since(lms, TERM_NOW, TERM_CURSOR, types=(config.CHANGE_CANCEL,))
     assert only.filter(F.col("valortipo") != config.CHANGE_CANCEL).count() == 0
     assert only.count() > 0
+
+
+def test_legacy_change_run_commits_the_original_fold(spark, root):
+    lms = Catalog(spark, root)
+    store = StateStore(spark, fresh_dir(spark, "test_legacy_changes"))
+    out = process_changes(lms, store, TERM_NOW, TERM_CURSOR, legacy=True)
+    assert out.count() > 0
+    roles = store.read("role_assignment")
+    assert roles.count() >= lms.role_assignment.count() - out.count()
+    assert roles.select("id").distinct().count() == roles.count()
