@@ -16,6 +16,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
@@ -39,13 +40,14 @@ class StateStore:
         except AnalysisException:
             self._version, self._locations = None, {}
             return
-        rows = log.collect()  # one row per table per version: a handful
-        if not rows:
+        latest = log.agg(F.max("version")).first()[0]
+        if latest is None:
             self._version, self._locations = None, {}
             return
-        self._version = max(r["version"] for r in rows)
-        self._locations = {r["table"]: r["location"] for r in rows
-                           if r["version"] == self._version}
+        # Only the latest record is collected: one row per table.
+        rows = log.filter(F.col("version") == latest).collect()
+        self._version = int(latest)
+        self._locations = {r["table"]: r["location"] for r in rows}
 
     def version(self) -> int | None:
         """The latest committed version, or None before the first commit."""
