@@ -218,9 +218,10 @@ def write_matrix(long: DataFrame, keys: list[str], slot_cols: list[str], metrics
 
 def export_activity_matrices(spark: SparkSession, root: str, out_dir: str,
                              p: Period | None = None) -> dict[str, list[str]]:
-    """Write both matrices of every course family: the long form
-    partitioned by template course, one wide table per family, and the
-    slot manifests.  Returns the wide column names of each matrix."""
+    """Write the three matrices of every course family (by position, by
+    name, feedback): the long form partitioned by template course, one wide
+    table per family, and the slot manifest.  Returns the wide column names
+    of each matrix."""
     lms = Catalog(spark, root)
     fam = families_of(lms, None)
     manifest = activity_slots(lms).join(
@@ -240,6 +241,10 @@ def export_activity_matrices(spark: SparkSession, root: str, out_dir: str,
                     "numero_envios", "nota_final", "retroalimentada"]
     names["name"] = write_matrix(by_name, keys, ["slot_type", "slot_name"], name_metrics,
                                  f"{out_dir}/name_wide")
+    feedback = feedback_matrix(lms, None, p)
+    feedback.write.mode("errorifexists").partitionBy("template").parquet(f"{out_dir}/feedback")
+    names["feedback"] = write_matrix(feedback, keys, ["slot_type", "slot_number"], list(METRICS),
+                                     f"{out_dir}/feedback_wide")
     return names
 
 
