@@ -207,18 +207,28 @@ def cumulative_period(start: str | dt.date, as_of: str | dt.date,
 
 
 def academic_week(epoch: Column | str, term_start: dt.date, weeks: int = config.TERM_WEEKS,
-                  default: str = config.NOT_SUBMITTED, tz: str = config.TIME_ZONE) -> Column:
+                  default: str = config.NOT_SUBMITTED, tz: str = config.TIME_ZONE,
+                  legacy: bool = False) -> Column:
     """Label of the academic week holding ``epoch``.
 
     Weeks are consecutive local 7-day ranges from ``term_start`` 00:00:
     'SEMANA 1' .. 'SEMANA <weeks>', then 'SEMANA EXTRA'.  Unset times and
-    times outside every week take ``default``.
+    times outside every week take ``default``.  ``legacy`` reproduces the
+    original calendar, whose extra week started one day minus a second
+    late (at 23:59:59 of the day after week <weeks> ended), leaving that
+    day unlabelled.
     """
     c = _col(epoch)
     days = F.datediff(epoch_to_local_date(c, tz), F.lit(term_start))
     n = F.floor(days / 7).cast("int") + 1
-    label = (F.when((n >= 1) & (n <= weeks), F.concat(F.lit("SEMANA "), n.cast("string")))
-             .when(n == weeks + 1, F.lit(config.EXTRA_WEEK_LABEL)))
+    regular = (n >= 1) & (n <= weeks)
+    if legacy:
+        start = local_midnight_epoch(term_start + dt.timedelta(days=7 * weeks), tz) + 86399
+        extra = (c >= F.lit(start)) & (c <= F.lit(start + 7 * 86400 - 1))
+    else:
+        extra = n == weeks + 1
+    label = (F.when(regular, F.concat(F.lit("SEMANA "), n.cast("string")))
+             .when(extra, F.lit(config.EXTRA_WEEK_LABEL)))
     return F.coalesce(F.when(c > 0, label), F.lit(default))
 
 

@@ -145,10 +145,12 @@ def activity_grades(lms: Catalog, p: Period | None = None,
 
 def activity_weeks(lms: Catalog, term_start: dt.date = config.TERM_WEEK1,
                    courses: Iterable[int] | None = None,
-                   roles: Iterable[int] = config.WEEK_REPORT_ROLES) -> DataFrame:
+                   roles: Iterable[int] = config.WEEK_REPORT_ROLES,
+                   legacy_calendar: bool = False) -> DataFrame:
     """Term report per (student, activity) including manual grade items:
     valid submissions in weeks 1-16 and the week of the last one, the
-    grade rounded to 2 places and its week, feedback and rubric flags."""
+    grade rounded to 2 places and its week, feedback and rubric flags.
+    ``legacy_calendar`` labels weeks with the original, gapped calendar."""
     weeks = config.TERM_WEEKS
     p = period(term_start, term_start + dt.timedelta(days=7 * weeks - 1))
     m = members(lms, roles, courses, exclude_users=())
@@ -202,13 +204,14 @@ def activity_weeks(lms: Catalog, term_start: dt.date = config.TERM_WEEK1,
         unset_date("opentime", F.col("startdate")).alias("fecha_entrega"),
         unset_date("closetime", F.col("enddate")).alias("fecha_limite"),
         "fecha_presentacion",
-        academic_week("fecha_presentacion", term_start, weeks, config.NOT_SUBMITTED)
-        .alias("semana_presentacion"),
+        academic_week("fecha_presentacion", term_start, weeks, config.NOT_SUBMITTED,
+                      legacy=legacy_calendar).alias("semana_presentacion"),
         n.alias("visitas"), n.alias("envios"),
         F.when(shown, F.round(F.coalesce(grade, F.lit(0).cast("decimal(10,5)")), 2))
         .otherwise(F.lit(0)).cast("decimal(10,2)").alias("nota"),
         F.when(shown, gtime).cast("bigint").alias("fecha_calificacion"),
-        F.when(shown, academic_week(gtime, term_start, weeks, config.NOT_GRADED))
+        F.when(shown, academic_week(gtime, term_start, weeks, config.NOT_GRADED,
+                                    legacy=legacy_calendar))
         .otherwise(F.lit(config.NOT_GRADED)).alias("semana_calificacion"),
         yes_no(shown & F.coalesce(fb, F.lit(False))).alias("retroalimentada"),
         yes_no(F.col("rubric") & F.col("module").isin("forum", "assign", "workshop"),

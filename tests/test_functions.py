@@ -177,3 +177,20 @@ def test_guard_empty(spark):
     row = guard_empty(empty, "placeholder", {"a": "sin datos", "n": 0}).collect()
     assert [tuple(r) for r in row] == [("sin datos", 0)]
     assert guard_empty(empty, "keep").count() == 0
+
+
+def test_original_calendar_leaves_a_day_unlabelled(spark):
+    z = dt.timezone(dt.timedelta(hours=-5))
+
+    def at(*a):
+        return int(dt.datetime(*a, tzinfo=z).timestamp())
+
+    times = [at(2025, 5, 25, 23, 59, 59), at(2025, 5, 26, 12), at(2025, 5, 26, 23, 59, 59),
+             at(2025, 6, 2, 23, 59, 58), at(2025, 6, 2, 23, 59, 59)]
+    fixed = _one(spark, time.academic_week(F.col("e"), dt.date(2025, 2, 3)), "e bigint", times)
+    legacy = _one(spark, time.academic_week(F.col("e"), dt.date(2025, 2, 3), legacy=True),
+                  "e bigint", times)
+    assert fixed == ["SEMANA 16", "SEMANA EXTRA", "SEMANA EXTRA", "NO PRESENTADO",
+                     "NO PRESENTADO"]
+    assert legacy == ["SEMANA 16", "NO PRESENTADO", "SEMANA EXTRA", "SEMANA EXTRA",
+                      "NO PRESENTADO"]
