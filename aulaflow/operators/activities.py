@@ -144,7 +144,8 @@ def number_within_module(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("slot_number", F.row_number().over(w))
 
 
-def staff_response_flag(lms: Catalog, any_course_staff: bool = False) -> DataFrame:
+def staff_response_flag(lms: Catalog, any_course_staff: bool = False,
+                        grade_feedback: bool = True) -> DataFrame:
     """Whether course staff responded to a user's forum, glossary or SCORM
     participation.
 
@@ -153,7 +154,8 @@ def staff_response_flag(lms: Catalog, any_course_staff: bool = False) -> DataFra
     was answered for a user when it has two staff authors, or one who is
     not that user.  No pairs of rows are ever formed.  ``any_course_staff``
     reproduces the original report, where teaching staff of any course
-    counted.
+    counted.  Without ``grade_feedback`` only staff rows count (for callers
+    that judge grade comments themselves).
     """
     s = (submissions_with_activity(lms)
          .filter(F.col("module").isin("forum", "glossary", "scorm"))
@@ -174,6 +176,8 @@ def staff_response_flag(lms: Catalog, any_course_staff: bool = False) -> DataFra
     flags = (own.join(marks, ["module", "thread"], "left")
              .groupBy("userid", "cmid", "module")
              .agg(F.max(F.coalesce(answered, F.lit(False))).alias("by_staff")))
+    if not grade_feedback:
+        return flags.select("userid", "cmid", "module", F.col("by_staff").alias("responded"))
     fb = gradebook_lookup(lms).select("userid", "cmid", "has_feedback")
     return (flags.join(fb, ["userid", "cmid"], "left")
             .select("userid", "cmid", "module",

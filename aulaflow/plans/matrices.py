@@ -144,7 +144,8 @@ def feedback_matrix(lms: Catalog, groups: list[list[int]] | None = None,
                      .otherwise(local_date_text("closetime")).alias("fecha_cierre")))
     own = numbered.select("courseid", F.col("module").alias("slot_type"), "slot_number", "cmid")
     m = _family_members(lms, fam, None)
-    staff = staff_response_flag(lms).select("userid", "cmid", "responded")
+    # SCORM grade comments are judged below with the other grade comments.
+    staff = staff_response_flag(lms, grade_feedback=False).select("userid", "cmid", "responded")
     comment = (lms.grade_grade
                .filter((F.col("itemtype") == "mod") & F.col("feedback").isNotNull())
                .select(F.col("itemmodule").alias("module"), F.col("iteminstance").alias("instance"),
