@@ -62,9 +62,13 @@ def running_max(rows: DataFrame, carried: int | None, id_range: int | None = Non
         "_range", F.max("_rmax").over(Window.orderBy("_range")
                                       .rowsBetween(Window.unboundedPreceding, -1))
         .alias("_before"))
-    inside = F.max("timecreated").over(Window.partitionBy("_range").orderBy("id")
-                                       .rowsBetween(Window.unboundedPreceding, 0))
-    r = r.withColumn("_inside", inside).join(before, "_range")
+    in_range = Window.partitionBy("_range").orderBy("id")
+    inside = F.max("timecreated").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    # Copies of a row sit next to it in id order: flag all but the first,
+    # in the same window pass.
+    repeat = F.coalesce(F.lag("id").over(in_range) == F.col("id"), F.lit(False))
+    r = (r.withColumn("_inside", inside).withColumn("repeat", repeat)
+         .join(before, "_range"))
     top = F.greatest(F.col("_inside"), F.col("_before"),
                      F.lit(carried).cast("bigint") if carried is not None else F.lit(None)
                      .cast("bigint"))
@@ -75,7 +79,7 @@ def counted_views(rows: DataFrame, carried: int | None, tz: str = config.TIME_ZO
                   id_range: int | None = None) -> DataFrame:
     """View rows that count, with their local day and week start."""
     r = running_max(rows, carried, id_range)
-    on_time = F.col("timecreated") >= F.col("run_max") - LATENESS
+    on_time = (F.col("timecreated") >= F.col("run_max") - LATENESS) & ~F.col("repeat")
     v = r.filter(on_time & (F.col("action") == "viewed") & F.col("target").isin(*ACCESS_TARGETS)
                  & (F.col("courseid") != 0))
     day = epoch_to_local_date("timecreated", tz)
@@ -119,12 +123,12 @@ class WeeklyAccessSink:
         open_rows = store.read("open_views")
         lo, hi, top = batch.agg(F.min("id"), F.max("id"), F.max("timecreated")).first()
         size = id_range_size(spark, lo, hi)
-        fresh = counted_views(batch, carried, self.tz, size).dropDuplicates(["id"])
-        if open_rows is not None:
-            fresh = fresh.join(open_rows.select("id"), "id", "left_anti")
-            rows = open_rows.unionByName(fresh)
-        else:
-            rows = fresh
+        # Copies within a batch are dropped by ``counted_views``.  A copy in
+        # a later batch shares its original's id, day and week, so the
+        # distinct counts of ``weekly_totals`` absorb it; one arriving after
+        # its week was finalized is always past the lateness bound.
+        fresh = counted_views(batch, carried, self.tz, size)
+        rows = fresh if open_rows is None else open_rows.unionByName(fresh)
         cached = rows.persist()
         known = [x for x in (carried, top) if x is not None]
         max_time = max(known) if known else None
