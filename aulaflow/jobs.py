@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "engagement_summary_cumulative": access.engagement_summary_cumulative_report,
     "access_detail_cumulative": access.access_detail_cumulative_report,
     "course_access_overview": access.course_access_overview_report,
+    "inactive_students": access.inactive_students_report,
     "weekly_access_run": weekly.weekly_access_run_default,
     "stream_weekly_access": weekly_access.stream_weekly_access_run,
     "access_day_upsert": day_upsert.access_day_upsert_run,
