@@ -139,7 +139,7 @@ MAILBOX_ROLES = (3, 5, 9, 16, 17)
 CONVERSATION_ROLES = (3, 5, 9, 11, 16, 17)
 WITHDRAWABLE_ROLES = (5, 16, 17)
 
-# Roles the original access report totalled (teachers read 0 there).
+# Roles the legacy access totals count (teachers read 0 there).
 LEGACY_TOTAL_ROLES = (ROLE_STUDENT, ROLE_WITHDRAWN)
 
 # Induction course of the completion report.

@@ -214,7 +214,7 @@ def academic_week(epoch: Column | str, term_start: dt.date, weeks: int = config.
     Weeks are consecutive local 7-day ranges from ``term_start`` 00:00:
     'SEMANA 1' .. 'SEMANA <weeks>', then 'SEMANA EXTRA'.  Unset times and
     times outside every week take ``default``.  ``legacy`` reproduces the
-    original calendar, whose extra week started one day minus a second
+    legacy calendar, whose extra week starts one day minus a second
     late (at 23:59:59 of the day after week <weeks> ended), leaving that
     day unlabelled.
     """

@@ -153,8 +153,7 @@ def staff_response_flag(lms: Catalog, any_course_staff: bool = False,
     SCORM package's comment track) to their count and lowest id; a thread
     was answered for a user when it has two staff authors, or one who is
     not that user.  No pairs of rows are ever formed.  ``any_course_staff``
-    reproduces the original report, where teaching staff of any course
-    counted.  Without ``grade_feedback`` only staff rows count (for callers
+    keeps the legacy rule, where teaching staff of any course count.  Without ``grade_feedback`` only staff rows count (for callers
     that judge grade comments themselves).
     """
     s = (submissions_with_activity(lms)

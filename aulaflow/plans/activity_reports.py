@@ -150,7 +150,7 @@ def activity_weeks(lms: Catalog, term_start: dt.date = config.TERM_WEEK1,
     """Term report per (student, activity) including manual grade items:
     valid submissions in weeks 1-16 and the week of the last one, the
     grade rounded to 2 places and its week, feedback and rubric flags.
-    ``legacy_calendar`` labels weeks with the original, gapped calendar."""
+    ``legacy_calendar`` labels weeks with the legacy, gapped calendar."""
     weeks = config.TERM_WEEKS
     p = period(term_start, term_start + dt.timedelta(days=7 * weeks - 1))
     m = members(lms, roles, courses, exclude_users=())

@@ -158,11 +158,11 @@ def apply_final_roles(lms: Catalog, final: DataFrame, now_epoch: int) -> DataFra
 
 
 def apply_changes_legacy(lms: Catalog, outcomes: DataFrame, now_epoch: int) -> DataFrame:
-    """Role assignments as the original scripts left them, for comparison.
+    """Role assignments under the legacy enrolment fold, for comparison.
 
-    There, a cancellation deleted the pair's student roles and inserted one
-    withdrawn role, every time; an addition inserted a student role (and an
-    enrolment) only when the user had no enrolment yet.  Folded per
+    There a cancellation deletes the pair's student roles and inserts one
+    withdrawn role, every time; an addition inserts a student role (and an
+    enrolment) only when the user has no enrolment yet.  Folded per
     (user, course): only the first addition can take effect, and only for a
     user without a prior course role; its student role survives only if no
     cancellation follows it; each cancellation leaves one withdrawn role.
@@ -268,7 +268,7 @@ def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
     appended and old entries expired), outbox and the new cursor, as one
     state version.  ``programme`` and ``types`` narrow the feed (one
     programme's cancellations only, say).  ``legacy`` folds the changes
-    into roles as the original scripts did.  Returns the run's outcomes."""
+    into roles with the legacy fold.  Returns the run's outcomes."""
     ledger = state.read("ledger") if state is not None else None
     saved = state.read("cursor") if state is not None else None
     if cursor is None and saved is not None:

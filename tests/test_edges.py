@@ -84,7 +84,7 @@ def test_completion_rounds_half_up_at_the_pass_mark(spark):
                    "003": ("2.50", "NO APROBADO", "2025-03-03", "NUNCA", "2025-03-03")}
 
 
-def test_legacy_fold_keeps_the_original_outcomes(spark):
+def test_legacy_fold_keeps_the_legacy_outcomes(spark):
     from aulaflow.plans.change_feed import (apply_changes, apply_changes_legacy,
                                             apply_final_roles)
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -179,7 +179,7 @@ def test_guard_empty(spark):
     assert guard_empty(empty, "keep").count() == 0
 
 
-def test_original_calendar_leaves_a_day_unlabelled(spark):
+def test_legacy_calendar_leaves_a_day_unlabelled(spark):
     z = dt.timezone(dt.timedelta(hours=-5))
 
     def at(*a):

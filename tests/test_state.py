@@ -106,7 +106,7 @@ def test_programme_and_type_filters(spark, root):
     assert only.count() > 0
 
 
-def test_legacy_change_run_commits_the_original_fold(spark, root):
+def test_legacy_change_run_commits_the_legacy_fold(spark, root):
     lms = Catalog(spark, root)
     store = StateStore(spark, fresh_dir(spark, "test_legacy_changes"))
     out = process_changes(lms, store, TERM_NOW, TERM_CURSOR, legacy=True)
