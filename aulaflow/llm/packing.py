@@ -16,6 +16,7 @@ other columns are not read.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
@@ -31,13 +32,18 @@ CAPACITY = 4096
 END_ID = 1
 BLOCK_ROWS = 100_000
 VOCABULARY = "word_bpe_49k.json"
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000  # about 150 MB
+_TEXTS = 256  # that are tokenised at once
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                      ("length", pa.int64()), ("ids_crc32", pa.int64())])
 PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Token ids (little-endian, 32 bits each) of white-space separated words.
 
@@ -47,19 +53,17 @@ class WordIds(dict):
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         super().__init__()
-        self._encode = Tokenizer.from_file(path).encode
+        self._encode = Tokenizer.from_file(path).encode_batch_fast
 
-    def __missing__(self, word: bytes) -> bytes:
+    def texts(self, texts: list[bytes]) -> list[bytes]:
+        # A special token's name is sensitive to case; all else the vocabulary lowers too.
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        ids = self._encode(word.decode(), add_special_tokens=False).ids
-        packed = self[word] = np.array(ids, "<u4").tobytes()
-        return packed
-
-    def text(self, text: bytes) -> bytes:
-        if b"<|" not in text:  # no special token's name, which is sensitive to case
-            text = text.lower()  # as the vocabulary does with every letter
-        return b"".join([self[w] for w in text.split()])
+        new = list(set().union(*words).difference(self))
+        encoded = self._encode([w.decode() for w in new], add_special_tokens=False)
+        self.update(zip(new, [_packed(e.ids) for e in encoded]))
+        return [b"".join([self[w] for w in text]) for text in words]
 
 
 _word_ids: dict[str, WordIds] = {}  # of this Python worker, kept from task to task
@@ -74,17 +78,20 @@ def _tokenizer(path: str) -> WordIds:
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """The documents' ids, closed by ``END_ID`` and cut to ``capacity``: one row
     per piece with its place in the document, its length and the ids' CRC-32."""
-    end = np.array([END_ID], "<u4").tobytes()
+    end = _packed([END_ID])
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _tokenizer(vocabulary)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = words.text(text.as_py()) + end
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
+            for at in range(0, batch.num_rows, _TEXTS):
+                docs_at = batch.slice(at, _TEXTS)
+                encoded = words.texts(docs_at.column("text").to_pylist())
+                for doc_id, ids in zip(docs_at.column("doc_id").to_pylist(), encoded):
+                    ids += end
+                    for k, start in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[start:start + 4 * capacity]
+                        rows.append((doc_id, k, start // 4, len(part) // 4, zlib.crc32(part)))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECES)], schema=_PIECES)
