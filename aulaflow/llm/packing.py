@@ -16,7 +16,6 @@ other columns are not read.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
@@ -40,10 +39,6 @@ _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa
 PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class WordIds(dict):
     """Token ids (little-endian, 32 bits each) of white-space separated words.
 
@@ -51,9 +46,15 @@ class WordIds(dict):
     text's ids are those of its words in a row.  Holds a bounded number of words."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
         from tokenizers import Tokenizer
         super().__init__()
-        self._encode = Tokenizer.from_file(path).encode_batch_fast
+        tokenizer = Tokenizer.from_file(path)
+        self._encode = tokenizer.encode_batch_fast
+        # A special token keeps words apart that are encoded in one go.
+        self._separator, token = next(
+            (i, t) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
+        self._between = token.content
 
     def texts(self, texts: list[bytes]) -> list[bytes]:
         # A special token's name is sensitive to case; all else the vocabulary lowers too.
@@ -61,10 +62,20 @@ class WordIds(dict):
         if len(self) >= _CACHED_WORDS:
             self.clear()
         new = list(set().union(*words).difference(self))
-        encoded = self._encode([w.decode() for w in new], add_special_tokens=False)
-        self.update(zip(new, [_packed(e.ids) for e in encoded]))
+        self._learn([w for w in new if b"<|" not in w], 200)
+        self._learn([w for w in new if b"<|" in w], 1)
         return [b"".join([self[w] for w in text]) for text in words]
 
+    def _learn(self, words: list[bytes], at_once: int) -> None:
+        groups = [words[i:i + at_once] for i in range(0, len(words), at_once)]
+        joined = [self._between.join([w.decode() for w in group]) for group in groups]
+        for group, found in zip(groups, self._encode(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            cuts = np.flatnonzero(ids == self._separator).tolist() if at_once > 1 else []
+            packed = ids.tobytes()
+            self.update((w, packed[4 * a + 4:4 * b])
+                        for w, a, b in zip(group, [-1, *cuts], [*cuts, len(ids)]))
+
 
 _word_ids: dict[str, WordIds] = {}  # of this Python worker, kept from task to task
 
@@ -78,7 +89,7 @@ def _tokenizer(path: str) -> WordIds:
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """The documents' ids, closed by ``END_ID`` and cut to ``capacity``: one row
     per piece with its place in the document, its length and the ids' CRC-32."""
-    end = _packed([END_ID])
+    end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _tokenizer(vocabulary)
