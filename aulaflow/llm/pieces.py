@@ -6,9 +6,9 @@ one symbol and puts its new neighbours on the agenda, until it is empty.  Charac
 without a piece become byte pieces.
 
 Pieces hold a blank at their start only, and no line break, so the parts of a text between
-those are encoded each by itself, and recent parts are remembered.  Every batch is checked
-against the sentencepiece library; ``agrees`` says whether the agenda gave its ids, and a
-text for which it did not keeps the library's.
+those are encoded each by itself, and recent parts are remembered.  The new parts of every
+batch are checked against the sentencepiece library; ``agrees`` says whether the agenda gave
+its ids for all parts of a text, and a part for which it did not keeps the library's.
 
 Defined results: null and empty texts have no ids; repeated rows and ids keep one row each;
 an empty table gives an empty result; other columns are not read.
@@ -31,7 +31,7 @@ from aulaflow.llm.common import read
 
 VOCABULARY = "piece_bpe_32k.model"
 BLANK = "▁"  # how pieces write a blank
-_CACHED_PARTS = 250_000
+_CACHED_PARTS = 600_000  # about 150 MB
 _TEXTS = 256  # that are encoded at once
 _PART = re.compile(r" *[^ \n]+|\n| +")
 
@@ -42,6 +42,7 @@ class Pieces(dict):
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
         super().__init__()
+        self.differing: set[str] = set()  # parts for which the library gives other ids
         self.library = lib = SentencePieceProcessor(model_file=path)
         every = range(lib.get_piece_size())
         special = {i for i in every if lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i)}
@@ -57,11 +58,18 @@ class Pieces(dict):
         for b, i in enumerate(self._bytes):
             self._surface[i] = bytes([b])
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
+    def learn(self, parts: set[str]) -> None:
+        """Encode new parts by the agenda, and check them against the library."""
         if len(self) >= _CACHED_PARTS:
             self.clear()
-        ids = self[part] = tuple(self._merge(list(part.replace(" ", BLANK))))
-        return ids
+        new = list(parts.difference(self))
+        # After a line break the library adds no blank of its own.
+        expected = self.library.encode(["\n" + p for p in new], num_threads=1)
+        for part, ids in zip(new, expected):
+            own = list(self._merge(list(part.replace(" ", BLANK))))
+            if own != ids[2:]:
+                self.differing.add(part)
+            self[part] = tuple(ids[2:])
 
     def _merge(self, symbols: list[str]) -> Iterator[int]:
         scores, n = self._scores, len(symbols)
@@ -87,11 +95,12 @@ class Pieces(dict):
             elif symbol:
                 yield from [self._bytes[b] for b in symbol.encode()]
 
-    def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        parts = _PART.findall(" " + text.replace(BLANK, " "))
-        return list(chain.from_iterable([self[p] for p in parts]))
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """The ids of some texts, and whether the library agrees with each."""
+        parts = [_PART.findall(" " + t.replace(BLANK, " ")) if t else [] for t in texts]
+        self.learn(set().union(*parts))
+        return ([list(chain.from_iterable([self[p] for p in text])) for text in parts],
+                [self.differing.isdisjoint(text) if self.differing else True for text in parts])
 
     def decode(self, ids: list[int]) -> bytes:
         """The text of some ids in UTF-8, without the blank that encoding puts first."""
@@ -112,13 +121,7 @@ def _encoded(vocabulary: str, batches: Iterable[pa.RecordBatch],
     for batch in batches:
         for at in range(0, batch.num_rows, _TEXTS):
             part = batch.slice(at, _TEXTS)
-            texts = part.column("text").to_pylist()
-            ids = [pieces.encode(t) for t in texts]
-            agrees = []
-            for i, expected in enumerate(pieces.library.encode(texts, num_threads=1)):
-                agrees.append(ids[i] == expected)
-                if not agrees[i]:
-                    ids[i] = expected
+            ids, agrees = pieces.encode(part.column("text").to_pylist())
             yield part.column("doc_id"), pieces, ids, [pieces.decode(x) for x in ids], agrees
 
 
