@@ -59,7 +59,7 @@ def labelled_value(html: Column | str, label: str) -> Column:
     unchanged (NULL stays NULL).
     """
     h = _col(html)
-    value = F.regexp_extract(h, f"(?s)\\Q{label}\\E(?:\\s|<[^>]*>)*([^<]*)", 1)
+    value = F.regexp_extract(h, f"(?s)\\Q{label}\\E(?:\\s|<[^>]*>)*+([^<]*)", 1)
     return F.when(F.instr(h, label) > 0, strip(value)).otherwise(h)
 
 

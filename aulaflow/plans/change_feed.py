@@ -310,7 +310,7 @@ def process_changes_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _whole_feed_outcomes(lms: Catalog) -> DataFrame:
-    return classify_changes(lms, read_since(lms, TERM_NOW, TERM_CURSOR), None, dry_run=False)
+    return classify_changes(lms, lms.registrar_change, None, dry_run=False)
 
 
 def apply_changes_run(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,6 @@ from aulaflow.operators.activities import (activity_catalog, activity_slots, fam
                                            staff_response_flag)
 from aulaflow.operators.membership import members, pivot_attributes
 from aulaflow.plans.activity_reports import visit_metrics
-from aulaflow.runtime import broadcast_bounded
 from aulaflow.sources.catalog import Catalog
 
 METRICS = ("fecha_apertura", "fecha_cierre", "visitas", "numero_envios", "nota_final",
@@ -53,8 +52,6 @@ def activity_matrix(lms: Catalog, groups: list[list[int]] | None = None,
     own = numbered.select("courseid", F.col("module").alias("slot_type"), "slot_number", "cmid")
     m = _family_members(lms, fam, roles)
     metrics = visit_metrics(lms, p)
-    slots, own = (broadcast_bounded(slots, lms.course_module),
-                  broadcast_bounded(own, lms.course_module))
     out = (m.join(slots, "template")
            .join(own, ["courseid", "slot_type", "slot_number"], "left")
            .join(metrics, ["userid", "cmid"], "left"))
@@ -97,8 +94,6 @@ def activity_matrix_by_name(lms: Catalog, groups: list[list[int]] | None = None,
     own = cat.select("courseid", F.col("module").alias("slot_type"),
                      F.col("name").alias("slot_name"), "cmid")
     m = _family_members(lms, fam, roles)
-    slots, own = (broadcast_bounded(slots, lms.course_module),
-                  broadcast_bounded(own, lms.course_module))
     out = (m.join(slots, "template")
            .join(own, ["courseid", "slot_type", "slot_name"], "left")
            .join(visit_metrics(lms, p), ["userid", "cmid"], "left"))
@@ -168,8 +163,6 @@ def feedback_matrix(lms: Catalog, groups: list[list[int]] | None = None,
              .groupBy("userid", "cmid")
              .agg(*[F.max(c).alias(c) for c in ("visitas", "num_envios", "nota_final",
                                                  "responded", "commented")]))
-    slots, own = (broadcast_bounded(slots, lms.course_module),
-                  broadcast_bounded(own, lms.course_module))
     out = (m.join(prof, "userid", "left")
            .join(slots, "template")
            .join(own, ["courseid", "slot_type", "slot_number"], "left")

@@ -129,19 +129,21 @@ def reconcile_roster_job(spark: SparkSession, root: str, state_dir: str,
     as semicolon CSV and returns the outcomes read back from the state.
     A dry run writes nothing and returns the planned outcomes.
     """
-    lms = Catalog(spark, root)
+    lms, store = Catalog(spark, root), StateStore(spark, state_dir)
+    roles = store.read("role_assignment")
+    if roles is not None:  # students whom earlier runs enrolled
+        lms = lms.with_table("role_assignment", roles)
     outcomes = reconcile_roster(lms, prefix, level, dry_run)
     if dry_run:
         return outcomes.drop("userid")
-    store = StateStore(spark, state_dir)
     new = write_enrolments(lms, outcomes)
     tables = enrol(lms, new, local_wallclock_epoch(run_at))
     tables["roster_outcome"] = outcomes
     tables["roster_summary"] = outcomes.groupBy("resultado").agg(F.count(F.lit(1)).alias("n"))
     store.commit((store.version() or 0) + 1, tables)
     published = store.read("roster_outcome")
-    write_csv(published.drop("userid"), f"{state_dir}/reports/roster_outcome", sep=";",
-              bom=False)
+    write_csv(published.drop("userid"),
+              f"{state_dir}/reports/roster_outcome/v{store.version():012d}", sep=";", bom=False)
     return published.drop("userid")
 
 

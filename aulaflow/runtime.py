@@ -12,10 +12,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row bound of a course-level table that is broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,18 +41,3 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def broadcast_bounded(df: DataFrame, bound: DataFrame,
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its row count is proven small.
-
-    ``bound`` is a table with at least as many rows as ``df`` can have (the
-    courses for a table keyed by course, the course modules for one keyed
-    by activity); it is counted, which reads only parquet footers for a
-    plain table.  Above ``max_rows`` the join is left to Spark (sort-merge
-    with adaptive skew splitting).  Used where the other side is keyed by
-    course, a key one course may dominate.
-    """
-    n = bound.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -37,7 +37,9 @@ class StateStore:
         commits = os.path.join(self.path, COMMITS)
         try:
             log = self.spark.read.option("basePath", commits).parquet(commits)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":  # unreadable is not the same as new
+                raise
             self._version, self._locations = None, {}
             return
         latest = log.agg(F.max("version")).first()[0]

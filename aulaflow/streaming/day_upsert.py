@@ -1,12 +1,11 @@
 """A persisted table of views per (user, course, local day), kept current
 by one run per day.
 
-Each run takes the log rows it has not seen — days after the last run, or
-ids above the last run's highest id (late arrivals) — and recomputes only
-the (user, course, day) keys those rows touch, from every log row of
-those keys.  The keys are then replaced in a new table version, so a
-repeated run changes nothing and the table always equals one computation
-over the whole log.
+Each run compares every day's rows with what the last run counted there, by
+their number and a digest of their ids, and counts the days that differ again.
+Rows that arrive late are thus found whatever their id.  The days are replaced
+in a new table version, so a repeated run changes nothing and the table always
+equals one computation over the whole log.
 """
 
 from __future__ import annotations
@@ -32,32 +31,24 @@ def upsert_access_day(log: DataFrame, store: StateStore, day: dt.date,
     """Merge the log rows up to ``day`` into the stored table; returns the
     published table."""
     spark = log.sparkSession
-    upto = Period(dt.date(1970, 1, 2), day, tz or config.TIME_ZONE)
+    upto = Period(dt.date(1969, 12, 31), day, tz or config.TIME_ZONE)  # time 0 is on that day
     rows = view_events(log, upto).select("id", "userid", "courseid", "day")
-    mark = store.read("mark")
-    table = store.read("access_day")
-    if mark is not None:
-        m = mark.first()
-        fresh = rows.filter((F.col("day") > F.lit(m["last_day"])) | (F.col("id") > m["max_id"]))
-    else:
-        fresh = rows
-    seen = fresh.agg(F.max("id").alias("max_id"), F.min("day").alias("first_day"),
-                     F.count(F.lit(1)).alias("n")).first()
-    if not seen["n"]:
+    days = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("id", "userid", "courseid")).alias("digest"))
+    table, known = store.read("access_day"), store.read("days")
+    new = days if known is None else days.join(known, ["day", "n", "digest"], "left_anti")
+    changed = [r["day"] for r in new.select("day").collect()]  # at most one value per day
+    if not changed:
         return table if table is not None else spark.createDataFrame(
             [], "userid bigint, courseid bigint, day date, views bigint")
-    touched = fresh.select(*KEY).distinct()
-    # Only days the fresh rows touch are rescanned; the range reaches the scan.
-    span = view_events(log, Period(seen["first_day"], day, upto.tz)).select(
-        "id", "userid", "courseid", "day")
-    recomputed = (span.join(touched, KEY, "left_semi").groupBy(*KEY)
+    # Only the days whose rows changed are counted again; their range reaches the scan.
+    span = view_events(log, Period(min(changed), max(changed), upto.tz))
+    recomputed = (span.filter(F.col("day").isin(changed)).groupBy(*KEY)
                   .agg(F.count_distinct("id").alias("views")))
     merged = recomputed if table is None else (
-        table.join(touched, KEY, "left_anti").unionByName(recomputed))
-    old_max = mark.first()["max_id"] if mark is not None else 0
-    new_mark = spark.createDataFrame([(day, max(int(seen["max_id"]), int(old_max or 0)))],
-                                     "last_day date, max_id bigint")
-    store.commit((store.version() or 0) + 1, {"access_day": merged, "mark": new_mark})
+        table.filter(~F.col("day").isin(changed)).unionByName(recomputed))
+    store.commit((store.version() or 0) + 1, {"access_day": merged, "days": days})
     return store.read("access_day")
 
 
