@@ -5,6 +5,9 @@ makes a piece of the vocabulary, best score first, then leftmost; the pair on to
 one symbol and puts its new neighbours on the agenda, until it is empty.  Characters
 without a piece become byte pieces.
 
+Short texts, and words are such, have their agendas side by side in arrays: every round
+takes the top of each.  A longer run of characters has a heap of its own.
+
 Pieces hold a blank at their start only, and no line break, so the parts of a text between
 those are encoded each by itself, and recent parts are remembered.  The new parts of every
 batch are checked against the sentencepiece library; ``agrees`` says whether the agenda gave
@@ -19,10 +22,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +38,93 @@ VOCABULARY = "piece_bpe_32k.model"
 BLANK = "▁"  # how pieces write a blank
 _CACHED_PARTS = 600_000  # about 150 MB
 _TEXTS = 256  # that are encoded at once
+_AGENDAS = 8192  # that are in arrays at once
+_NEVER = (1 << 63) - 1  # an agenda entry of no pair
+_SHORT = 64  # characters of a part whose agenda is kept in arrays
 _PART = re.compile(r" *[^ \n]+|\n| +")
 
 
+class ShortAgendas:
+    """The agendas of many short parts, in arrays.  Symbols are numbered: first the pieces by
+    their ids, then characters that are no pieces."""
+
+    def __init__(self, ids: dict[str, int], scores: dict[str, float], byte_ids: list[int]):
+        self._pieces, self._bytes = max(ids.values()) + 1, np.array(byte_ids)
+        symbols = dict(ids)
+        for char in sorted(set("".join(ids)) - set(ids)):
+            symbols[char] = self._pieces + len(symbols) - len(ids)
+        self._other = self._pieces + len(symbols) - len(ids)  # every character in no piece
+        self._of_char = np.full(0x110000, self._other, np.int64)
+        for symbol, number in symbols.items():
+            if len(symbol) == 1:
+                self._of_char[ord(symbol)] = number
+        ranks = {score: at for at, score in enumerate(sorted(set(scores.values())))}
+        pairs = sorted((symbols[p[:at]] << 32 | symbols[p[at:]], ranks[score], ids[p])
+                       for p, score in scores.items() for at in range(1, len(p))
+                       if p[:at] in symbols and p[at:] in symbols)
+        self._pairs, self._ranks, self._merged = np.array([*pairs, (1 << 62, 0, 0)]).T.copy()
+
+    def _entries(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Agenda entries of pairs: rank, then place; the greatest number if they make no piece."""
+        pair = left << 32 | right
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._ranks[at] << 32 | place, _NEVER)
+
+    def merge(self, parts: list[str]) -> list[list[int]]:
+        """The ids of each part."""
+        chars = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+        symbols, sizes = self._of_char[chars], np.fromiter(map(len, parts), np.int64, len(parts))
+        ends = np.cumsum(sizes)
+        # Places of the symbols that are left, and of the first in each part that has any pair.
+        after, before = np.arange(1, len(chars) + 1), np.arange(-1, len(chars) - 1)
+        after[ends - 1] = before[ends - sizes] = len(chars)
+        symbols = np.append(symbols, self._other)  # what stands before and after each part
+        after, before = np.append(after, len(chars)), np.append(before, len(chars))
+        width = int(sizes.max())
+        agenda = np.full((len(parts), width), _NEVER)
+        row = np.repeat(np.arange(len(parts)), sizes)
+        starts = ends - sizes
+        column = np.arange(len(chars)) - starts[row]
+        agenda[row, column] = self._entries(symbols[:-1], symbols[after[:-1]], column)
+        busy = np.arange(len(parts))
+        while True:
+            top = agenda.min(axis=1)
+            going = top != _NEVER
+            if not going.all():
+                agenda, busy, top = agenda[going], busy[going], top[going]
+            if not len(busy):
+                break
+            rows, column = np.arange(len(busy)), top & 0xFFFFFFFF
+            left = starts[busy] + column
+            right = after[left]
+            symbols[left] = self._merged[
+                np.searchsorted(self._pairs, symbols[left] << 32 | symbols[right])]
+            following, first = after[right], before[left]
+            symbols[right], after[left], before[following] = -1, following, left
+            agenda[rows, right - starts[busy]] = _NEVER
+            agenda[rows, column] = self._entries(symbols[left], symbols[following], column)
+            inner = first < len(chars)
+            rows, first, left = rows[inner], first[inner], left[inner]
+            column = first - starts[busy[inner]]
+            agenda[rows, column] = self._entries(symbols[first], symbols[left], column)
+        return self._ids(symbols[:-1], chars, row, len(parts))
+
+    def _ids(self, symbols: np.ndarray, chars: np.ndarray, row: np.ndarray,
+             n: int) -> list[list[int]]:
+        """The symbols that are left, those without a piece as bytes."""
+        kept = symbols >= 0
+        symbols, chars, row = symbols[kept], chars[kept], row[kept]
+        spelt = symbols >= self._pieces
+        if spelt.any():
+            size = np.where(spelt, 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF), 1)
+            text = chars[spelt].tobytes().decode("utf-32-le").encode()
+            symbols, row, spelt = (np.repeat(x, size) for x in (symbols, row, spelt))
+            symbols[spelt] = self._bytes[np.frombuffer(text, np.uint8)]
+        ids, ends = symbols.tolist(), accumulate(np.bincount(row, minlength=n).tolist(), initial=0)
+        start = next(ends)
+        return [ids[start:(start := end)] for end in ends]
+
+
 class Pieces(dict):
     """A vocabulary; as a dictionary, the ids of parts of texts."""
 
@@ -51,6 +140,7 @@ class Pieces(dict):
         if any(BLANK in p.lstrip(BLANK) or "\n" in p for p in self._ids):
             raise ValueError("pieces may hold blanks at their start only, and no line breaks")
         self._bytes = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self._short = ShortAgendas(self._ids, self._scores, self._bytes)
         self.decimal = [str(i).encode() for i in every]
         self._surface = [lib.id_to_piece(i).replace(BLANK, " ").encode() for i in every]
         for i in special:
@@ -62,14 +152,19 @@ class Pieces(dict):
         """Encode new parts by the agenda, and check them against the library."""
         if len(self) >= _CACHED_PARTS:
             self.clear()
-        new = list(parts.difference(self))
+        new = sorted(parts.difference(self), key=len)
+        short = bisect_right(new, _SHORT, key=len)
+        symbols, own = [p.replace(" ", BLANK) for p in new], []
+        for at in range(0, short, _AGENDAS):
+            own += self._short.merge(symbols[at:min(at + _AGENDAS, short)])
+        own += [list(self._merge(list(p))) for p in symbols[short:]]
         # After a line break the library adds no blank of its own.
         expected = self.library.encode(["\n" + p for p in new], num_threads=1)
-        for part, ids in zip(new, expected):
-            own = list(self._merge(list(part.replace(" ", BLANK))))
-            if own != ids[2:]:
+        for part, ids, found in zip(new, expected, own):
+            del ids[:2]
+            if found != ids:
                 self.differing.add(part)
-            self[part] = tuple(ids[2:])
+            self[part] = tuple(ids)
 
     def _merge(self, symbols: list[str]) -> Iterator[int]:
         scores, n = self._scores, len(symbols)

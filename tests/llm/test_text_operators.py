@@ -148,6 +148,16 @@ def test_pieces_equal_the_library(docs, none):
     assert pieces.encoded_texts(none, path).count() == 0
 
 
+def test_agendas_in_arrays_equal_the_heap_and_the_library():
+    vocabulary = pieces.Pieces(os.path.join(os.environ["TOKENIZER_DIR"], pieces.VOCABULARY))
+    pick = random.Random(3)  # made-up words of frequent letters, accents, and rare characters
+    texts = ["".join(pick.choices("etaoinshrdl éñüЖ漢字😀\t▁½1-_'\n", k=k % 200)) for k in range(3000)]
+    ids, agrees = vocabulary.encode(texts)
+    assert all(agrees) and ids == vocabulary.library.encode(texts)
+    words = [p.replace(" ", pieces.BLANK) for p in vocabulary if len(p) <= 64 and p.strip(" ")]
+    assert [list(vocabulary._merge(list(w))) for w in words] == vocabulary._short.merge(words)
+
+
 def test_url_rules_longest_wins(spark):
     urls = {1: ("http://a.example.com/en/x", "block"), 2: ("HTTP://WWW.example.com/en/", "allow"),
             3: ("https://b.net/fr/1?q", "block"), 4: ("https://b.net/en", "allow"), 5: (None, "allow"),
