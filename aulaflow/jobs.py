@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aulaflow.operators import activities, approx, mail, membership, views
 from aulaflow.plans import (access, activity_reports, change_feed, exports, mailbox, matrices,
                             roster, weekly, withdrawals)
-from aulaflow.sources import event_log, registrar
+from aulaflow.sources import audit, event_log, ledger, registrar
 from aulaflow.streaming import changes, day_upsert, weekly_access
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -76,6 +76,7 @@ JOBS: dict[str, Job] = {
     "process_changes": change_feed.process_changes_run,
     "stream_changes": changes.stream_changes_run,
     "apply_changes": change_feed.apply_changes_run,
+    "change_enrolments": change_feed.change_enrolments_run,
     "read_since": change_feed.read_since_run,
     "skip_processed": change_feed.skip_processed_run,
     "expire_ledger": change_feed.expire_ledger_run,
@@ -84,7 +85,8 @@ JOBS: dict[str, Job] = {
     "replace_role": change_feed.replace_role_run,
     "process_withdrawals": withdrawals.process_withdrawals_run,
     "update_role": withdrawals.update_role_run,
-    "parse_audit_lines": change_feed.parse_audit_lines_run,
+    "parse_audit_lines": audit.parse_audit_lines_run,
+    "read_ledger": ledger.read_ledger_run,
     "export_csv": exports.export_csv_run,
 }
 

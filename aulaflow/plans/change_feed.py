@@ -21,7 +21,6 @@ from aulaflow.operators.lookups import course_members, unique_course_by_summary,
 from aulaflow.plans.roster import course_contexts, with_fresh_ids
 from aulaflow.runtime import fresh_dir
 from aulaflow.sinks.state import StateStore
-from aulaflow.sources.audit import audit_lines, parse_audit_lines
 from aulaflow.sources.catalog import Catalog
 from aulaflow.sources.registrar import read_since
 from aulaflow.sources.schemas import LEDGER_SCHEMA
@@ -103,6 +102,19 @@ def apply_changes(outcomes: DataFrame, lms: Catalog) -> DataFrame:
             .withColumn("had_role", F.coalesce("had_role", F.lit(False))))
 
 
+def change_enrolments(outcomes: DataFrame, lms: Catalog) -> DataFrame:
+    """Enrolments that accepted additions create: one active row per (user,
+    course) without a course role, with the pair's first accepted addition.
+    Cancellations change roles and leave enrolments alone."""
+    added = outcomes.filter((F.col("estado") == config.STATUS_OK)
+                            & (F.col("tipo") == config.CHANGE_ADD))
+    first = added.groupBy("userid", "courseid").agg(
+        F.min(F.struct("fecha_oracle", "seq")).alias("c"))
+    return (first.join(course_members(lms), ["userid", "courseid"], "left_anti")
+            .select("userid", "courseid", F.lit(0).alias("status"),
+                    F.col("c.seq").alias("first_seq"), F.col("c.fecha_oracle").alias("first_time")))
+
+
 def replace_role(lms: Catalog, final: DataFrame) -> DataFrame:
     """Role assignments after the withdrawals in ``final``: student roles of
     each withdrawn (user, course) removed, and one withdrawn role added
@@ -119,7 +131,7 @@ def replace_role(lms: Catalog, final: DataFrame) -> DataFrame:
               .select("userid", F.col("instanceid").alias("courseid")).distinct())
     add = (gone.join(holds9, ["userid", "courseid"], "left_anti")
            .join(course_contexts(lms), "courseid", "left"))
-    add = with_fresh_ids(add, ra, "courseid", ["userid"]).select(
+    add = with_fresh_ids(add, ra).select(
         "id", F.lit(config.ROLE_WITHDRAWN).cast("bigint").alias("roleid"), "contextid",
         F.lit(config.CONTEXT_COURSE).cast("bigint").alias("contextlevel"),
         F.col("courseid").alias("instanceid"), "userid",
@@ -147,7 +159,7 @@ def apply_final_roles(lms: Catalog, final: DataFrame, now_epoch: int) -> DataFra
     add = (final.select("userid", "courseid", "final_roleid")
            .join(held, ["userid", "courseid", "final_roleid"], "left_anti")
            .join(course_contexts(lms), "courseid", "left"))
-    add = with_fresh_ids(add, ra, "courseid", ["userid"]).select(
+    add = with_fresh_ids(add, ra).select(
         "id", F.col("final_roleid").alias("roleid"), "contextid",
         F.lit(config.CONTEXT_COURSE).cast("bigint").alias("contextlevel"),
         F.col("courseid").alias("instanceid"), "userid",
@@ -196,7 +208,7 @@ def apply_changes_legacy(lms: Catalog, outcomes: DataFrame, now_epoch: int) -> D
         "userid", "courseid", F.lit(config.ROLE_WITHDRAWN).cast("bigint").alias("roleid"),
         F.explode(F.sequence(F.lit(1), F.col("cancels").cast("int"))).alias("_n")).drop("_n")
     add = (students.unionByName(withdrawn).join(course_contexts(lms), "courseid", "left"))
-    add = with_fresh_ids(add, ra, "courseid", ["userid", "roleid"]).select(
+    add = with_fresh_ids(add, ra, "roleid").select(
         "id", "roleid", "contextid",
         F.lit(config.CONTEXT_COURSE).cast("bigint").alias("contextlevel"),
         F.col("courseid").alias("instanceid"), "userid",
@@ -287,8 +299,10 @@ def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
                          F.lit(now).cast("timestamp_ntz").alias("processed_at")))
     old = ledger if ledger is not None else lms.spark.createDataFrame([], LEDGER_SCHEMA)
     new_ledger = expire_ledger(old.unionByName(successes), now)
+    enrolments, earlier = change_enrolments(outcomes, cur), state.read("enrolment")
     version = (state.version() or 0) + 1
     state.commit(version, {
+        "enrolment": enrolments if earlier is None else earlier.unionByName(enrolments),
         "role_assignment": (apply_changes_legacy(cur, outcomes, now_epoch) if legacy
                             else apply_final_roles(cur, final, now_epoch)),
         "final_roles": final,
@@ -319,6 +333,20 @@ def apply_changes_run(spark: SparkSession, root: str) -> DataFrame:
     return apply_changes(_whole_feed_outcomes(lms), lms)
 
 
+def change_enrolments_run(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolments that the whole feed creates, stored in the same version as
+    the role assignments."""
+    lms = Catalog(spark, root)
+    store = StateStore(spark, fresh_dir(spark, "change_enrolments"))
+    outcomes = _whole_feed_outcomes(lms)
+    store.commit(1, {
+        "enrolment": change_enrolments(outcomes, lms),
+        "role_assignment": apply_final_roles(lms, apply_changes(outcomes, lms),
+                                             local_wallclock_epoch(TERM_NOW)),
+    })
+    return store.read("enrolment")
+
+
 def replace_role_run(spark: SparkSession, root: str) -> DataFrame:
     """Role-assignment snapshot after the whole feed's withdrawals."""
     lms = Catalog(spark, root)
@@ -366,10 +394,3 @@ def expire_ledger_run(spark: SparkSession, root: str) -> DataFrame:
     store.commit(1, {"ledger": ledger_from_feed(lms)})
     store.commit(2, {"ledger": expire_ledger(store.read("ledger"), dt.datetime(2025, 2, 10))})
     return store.read("ledger")
-
-
-def parse_audit_lines_run(spark: SparkSession, root: str) -> DataFrame:
-    """The log lines of a live whole-feed run, parsed back into columns."""
-    lms = Catalog(spark, root)
-    lines = audit_lines(_whole_feed_outcomes(lms), TERM_NOW)
-    return parse_audit_lines(lines, TERM_NOW)

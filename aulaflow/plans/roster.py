@@ -24,6 +24,7 @@ from aulaflow.sources.catalog import Catalog
 from aulaflow.sources.registrar import scan_registrar
 
 TERM_NOW = config.TERM_NOW
+_ID_BLOCK = 65536  # user ids that are numbered in one task
 
 
 def reconcile_roster(lms: Catalog, prefix: str = config.TERM_PREFIX,
@@ -81,23 +82,30 @@ def course_contexts(lms: Catalog) -> DataFrame:
             .agg(F.min("contextid").alias("contextid")))
 
 
-def with_fresh_ids(df: DataFrame, taken: DataFrame, group: str, order: list[str]) -> DataFrame:
-    """``df`` with an ``id`` column of dense ids above every id in ``taken``.
+def with_fresh_ids(df: DataFrame, taken: DataFrame, *more: str) -> DataFrame:
+    """``df`` (courseid, userid, ...) with an ``id`` column of dense ids above
+    every id in ``taken``, in the order of courseid, userid and ``more``.
 
-    Rows are numbered within ``group`` and offset by the running total of
-    the groups before; only the per-group counts (one row per group) pass
-    through a global window.
+    Rows are numbered within a course's block of user ids, so that a course
+    with very many new rows is spread over tasks.  Blocks are offset by those
+    before them in the course, and courses by one global window over one row
+    per course.
     """
     top = taken.agg(F.max("id")).first()[0] or 0  # one scalar
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off", F.sum("_n").over(Window.orderBy(group)
-                                 .rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select(group, F.coalesce("_off", F.lit(0)).alias("_off"))
-    rn = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    numbered = df.withColumn("_rn", rn).join(offsets, group)
-    return (numbered.withColumn("id", F.lit(top) + F.col("_off") + F.col("_rn"))
-            .drop("_off", "_rn"))
+    before = (Window.unboundedPreceding, -1)
+    rows = df.withColumn("_block", F.floor(F.col("userid") / _ID_BLOCK))
+    blocks = rows.groupBy("courseid", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    courses = blocks.groupBy("courseid").agg(F.sum("_n").alias("_n")).select(
+        "courseid", F.sum("_n").over(Window.orderBy("courseid").rowsBetween(*before))
+        .alias("_course"))
+    in_course = Window.partitionBy("courseid").orderBy("_block").rowsBetween(*before)
+    offsets = (blocks.withColumn("_in", F.sum("_n").over(in_course)).join(courses, "courseid")
+               .select("courseid", "_block", (F.coalesce("_course", F.lit(0))
+                                              + F.coalesce("_in", F.lit(0))).alias("_off")))
+    place = F.row_number().over(Window.partitionBy("courseid", "_block").orderBy("userid", *more))
+    return (rows.withColumn("_rn", place).join(offsets, ["courseid", "_block"])
+            .withColumn("id", F.lit(top) + F.col("_off") + F.col("_rn"))
+            .drop("_block", "_off", "_rn"))
 
 
 def enrol(lms: Catalog, new: DataFrame, now_epoch: int) -> dict[str, DataFrame]:
@@ -105,7 +113,7 @@ def enrol(lms: Catalog, new: DataFrame, now_epoch: int) -> dict[str, DataFrame]:
     ra = lms.role_assignment
     rows = (new.join(course_contexts(lms), "courseid", "left")
             .select("userid", "courseid", "roleid", "contextid", "component"))
-    rows = with_fresh_ids(rows, ra, "courseid", ["userid"])
+    rows = with_fresh_ids(rows, ra)
     added = rows.select("id", "roleid", "contextid",
                         F.lit(config.CONTEXT_COURSE).cast("bigint").alias("contextlevel"),
                         F.col("courseid").alias("instanceid"), "userid",

@@ -73,6 +73,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("idperiodoacademico", S), ("codigoprograma", S), ("codigoasignatura", S),
         ("numerogrupo", S), ("fechacreacion", T.TimestampNTZType()),
     ),
+    "ledger_line": _struct(("id", L), ("layout", S), ("line", S)),
+    "audit_line": _struct(("id", L), ("line", S)),
 }
 
 # State tables written by the registrar jobs.

@@ -7,7 +7,8 @@ processed).  Per batch, the new role assignments and each (user, course)'s
 last applied change are committed as one state version keyed by the batch
 id; the ledger, outcomes and outbox grow by one append-only part per batch
 that becomes visible with that version.  A retried batch is harmless and a
-restart resumes from the checkpoint without loss or repeats.  A change
+restart resumes from the checkpoint without loss or repeats.  Role
+assignments that a batch does not change keep their ids and times.  A change
 older than the last one applied to its (user, course) cannot undo it.
 """
 
@@ -20,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulaflow.functions.time import local_wallclock_epoch
-from aulaflow.plans.change_feed import OUTCOME_COLUMNS, SUCCESS, apply_changes, apply_final_roles, classify_changes, notification_outbox
+from aulaflow.plans.change_feed import (OUTCOME_COLUMNS, SUCCESS, apply_changes,
+                                        apply_final_roles, change_enrolments, classify_changes,
+                                        notification_outbox)
 from aulaflow.runtime import fresh_dir
 from aulaflow.sinks.state import StateStore
 from aulaflow.sources.catalog import Catalog
@@ -51,7 +54,16 @@ class ChangeFeedSink:
             return  # replay of a committed batch
         ledger = self._committed("ledger")
         outcomes = classify_changes(self.lms, batch, ledger, dry_run=False).persist()
-        final = merge_final_roles(store.read("final_roles"), apply_changes(outcomes, self.lms))
+        changed = apply_changes(outcomes, self.lms)
+        final = merge_final_roles(store.read("final_roles"), changed)
+        # Only pairs whose newest change came with this batch touch the stored roles.
+        newest = final.join(changed, ["userid", "courseid", "last_seq", "last_time"], "left_semi")
+        roles = store.read("role_assignment")
+        stored = self.lms if roles is None else self.lms.with_table("role_assignment", roles)
+        enrolments, earlier = change_enrolments(outcomes, self.lms), store.read("enrolment")
+        if earlier is not None:
+            enrolments = earlier.unionByName(
+                enrolments.join(earlier, ["userid", "courseid"], "left_anti"))
         run_at = outcomes.agg(F.max("fecha_oracle")).first()[0] or dt.datetime(1970, 1, 1)
         successes = (outcomes.filter(F.col("estado").isin(*SUCCESS))
                      .select("idgrupo", "username", "tipo",
@@ -66,8 +78,8 @@ class ChangeFeedSink:
                 os.path.join(store.path, name, f"batch={batch_id}"))
         store.commit(batch_id + 1, {
             "final_roles": final,
-            "role_assignment": apply_final_roles(self.lms, final,
-                                                 local_wallclock_epoch(run_at)),
+            "enrolment": enrolments,
+            "role_assignment": apply_final_roles(stored, newest, local_wallclock_epoch(run_at)),
         })
         outcomes.unpersist()
 

@@ -19,7 +19,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 TABLES = ("lms_user", "lms_course", "role_assignment", "user_info_data", "course_module",
           "activity_submission", "grade_grade", "event_log", "mail_message", "mail_recipient",
-          "registrar_roster", "registrar_change")
+          "registrar_roster", "registrar_change", "ledger_line", "audit_line")
 
 
 def sf_dir(sf: str) -> str:

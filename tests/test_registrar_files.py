@@ -32,24 +32,39 @@ def test_daily_ledger_layout_drops_short_lines(spark):
              "2025-02-02 11:30:00|1000000002|20002|NO_ENCONTRADO",
              "2025-02-02 12:00:00|1000000003", ""]
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
-    rows = read_ledger(spark, path, "daily").orderBy("username").collect()
+    rows = read_ledger(spark, path, "withdrawals").orderBy("username").collect()
     assert [(r.username, r.idgrupo, r.action) for r in rows] == [
         ("1000000001", "20001", "CANCELACION"), ("1000000002", "20002", "NO_ENCONTRADO")]
     assert str(rows[0].processed_at) == "2025-02-02 10:00:00"
 
 
-def test_audit_lines_round_trip(spark, root):
+def test_log_lines_round_trip(spark, root):
     out = _whole_feed_outcomes(Catalog(spark, root))
-    parsed = parse_audit_lines(audit_lines(out, TERM_NOW), TERM_NOW)
+    parsed = parse_audit_lines(audit_lines(out, TERM_NOW))
     done = out.filter(F.col("estado").isin(config.STATUS_OK, config.STATUS_REPORTED))
-    errors = out.filter(F.col("estado").startswith("Error"))
-    assert parsed.filter(F.col("tipo") == "Error").count() == errors.count()
-    assert parsed.filter(F.col("tipo") != "Error").count() == done.count()
-    want = done.select(F.col("username"), F.col("idgrupo"),
-                       F.col("fecha_oracle").alias("fecha_oracle"))
-    got = parsed.filter(F.col("tipo") != "Error").select("username", "idgrupo", "fecha_oracle")
+    refused = out.filter(F.col("estado").startswith("Error")
+                         | (F.col("estado") == config.STATUS_UNKNOWN_TYPE))
+    assert parsed.filter("tipo = 'Error'").count() == refused.count() > 0
+    cols = ["username", "idgrupo", "fecha_oracle"]
+    got = parsed.filter("tipo != 'Error'").select(*cols, F.col("asignatura").alias("curso"))
+    want = done.select(*cols, F.coalesce("curso", F.lit("")).alias("curso"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert parsed.filter(F.col("fecha_proceso").isNull()).count() == 0
+    assert parsed.filter("tipo != 'Error' AND fecha_proceso IS NULL").count() == 0
+
+
+def test_log_lines_with_commas_and_cut_lines(spark):
+    # Log lines made up for the test: a comma in the course, one line cut short, two left out.
+    lines = ["Adición procesada - Username: 12, Nombre: Ana, Email: , Curso: Arte, nivel 3, "
+             "Asignatura: Arte, nivel 3, IDGRUPO: 7, Fecha Oracle: 2025-02-25 06:55:10, "
+             "Fecha Proceso: 2025-02-25 09:42:48",
+             "Cambio de grupo reportado - Documento: 13, ID Grupo: 8, Fecha Oracle: 2025-02",
+             "[ERROR] Usuario no encontrado - Username: 14, IDGRUPO: 9", "[INFO] x - Username: 1", ""]
+    rows = parse_audit_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
+    a, b, c = rows.orderBy("username").collect()
+    assert (a.tipo, a.email, a.asignatura, a.idgrupo) == ("Adición", "", "Arte, nivel 3", "7")
+    assert str(a.fecha_proceso) == "2025-02-25 09:42:48"
+    assert (b.username, b.idgrupo, b.nombre, b.fecha_oracle, b.estado) == ("13", "8", None, None, "Reportado")
+    assert (c.tipo, c.idgrupo, c.estado) == ("Error", "9", "Usuario no encontrado - Username: 14, IDGRUPO: 9")
 
 
 OUTBOX = """

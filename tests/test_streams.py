@@ -9,8 +9,9 @@ import time
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aulaflow.plans.change_feed import OUTCOME_COLUMNS, classify_changes
+from aulaflow.plans.change_feed import OUTCOME_COLUMNS, change_enrolments_run, classify_changes
 from aulaflow.runtime import fresh_dir
+from aulaflow.sinks.state import StateStore
 from aulaflow.sources.catalog import Catalog
 from aulaflow.streaming.changes import stream_changes
 from aulaflow.streaming.weekly_access import stream_weekly_access, weekly_access_batch
@@ -20,6 +21,10 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def _state(spark, folder, table):
+    return StateStore(spark, os.path.join(folder, "state")).read(table)
+
+
 def test_weekly_access_stream_equals_batch_across_splits_and_restart(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     log = Catalog(spark, root).event_log
@@ -50,15 +55,28 @@ def test_change_stream_equals_one_batch_run(spark):
     ranked = lms.registrar_change.withColumn("_chunk", F.ntile(4).over(
         Window.orderBy("seq")))
     state = fresh_dir(spark, "test_changes_state")
+    before = {}
     for i in (1, 2, 3, 4):
         ranked.filter(F.col("_chunk") == i).drop("_chunk").coalesce(1) \
             .write.mode("append").parquet(src)
         time.sleep(0.05)
         got = stream_changes(spark, root, src, state, files_per_batch=1)
+        roles = _state(spark, state, "role_assignment")
+        held = roles.groupBy("userid", "contextlevel", "instanceid", "roleid").agg(
+            F.min("id").alias("id"), F.min("timemodified").alias("time")).collect()
+        now = {r[:4]: r[4:] for r in map(tuple, held)}
+        # What a batch does not change keeps its id and time.
+        assert all(now[k] == v for k, v in before.items() if k in now)
+        before = now
     assert _same(got, want)
-    # Replaying rows already processed: they read as already processed.
+    enrolled = _state(spark, state, "enrolment")
+    assert _same(enrolled.select("userid", "courseid"),
+                 change_enrolments_run(spark, root).select("userid", "courseid"))
+    # Replaying rows already processed: they read as already processed and change no state.
     ranked.filter(F.col("_chunk") == 1).drop("_chunk").coalesce(1) \
         .write.mode("append").parquet(src)
     got = stream_changes(spark, root, src, state, files_per_batch=1)
     replayed = got.groupBy("seq").count().filter("count > 1")
     assert replayed.count() > 0
+    assert _same(_state(spark, state, "role_assignment"), roles)
+    assert _same(_state(spark, state, "enrolment"), enrolled)
