@@ -13,8 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aulaflow.operators import activities, approx, mail, membership, views
-from aulaflow.plans import (access, activity_reports, change_feed, exports, mailbox, matrices,
+from aulaflow.operators import activities, approx, mail, membership, study_time, views
+from aulaflow.plans import (access, activity_reports, change_feed, exports, follow_up, mailbox, matrices,
                             roster, weekly, withdrawals)
 from aulaflow.sources import audit, event_log, ledger, registrar
 from aulaflow.streaming import changes, day_upsert, weekly_access
@@ -87,6 +87,10 @@ JOBS: dict[str, Job] = {
     "update_role": withdrawals.update_role_run,
     "parse_audit_lines": audit.parse_audit_lines_run,
     "read_ledger": ledger.read_ledger_run,
+    "study_time": study_time.study_time_run,
+    "enrolment_drift": follow_up.enrolment_drift_run,
+    "unknown_user_candidates": follow_up.unknown_user_candidates_run,
+    "grading_backlog": follow_up.grading_backlog_run,
     "export_csv": exports.export_csv_run,
 }
 
