@@ -14,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from aulaflow.operators import activities, approx, mail, membership, study_time, views
-from aulaflow.plans import (access, activity_reports, change_feed, exports, follow_up, mailbox, matrices,
-                            roster, weekly, withdrawals)
+from aulaflow.plans import (access, activity_reports, change_feed, exports, follow_up, mailbox,
+                            matrices, roster, scheduled_reports, weekly, withdrawals)
 from aulaflow.sources import audit, event_log, ledger, registrar
 from aulaflow.streaming import changes, day_upsert, weekly_access
 
@@ -91,6 +91,8 @@ JOBS: dict[str, Job] = {
     "enrolment_drift": follow_up.enrolment_drift_run,
     "unknown_user_candidates": follow_up.unknown_user_candidates_run,
     "grading_backlog": follow_up.grading_backlog_run,
+    "activity_matrix_run": scheduled_reports.activity_matrix_job_run,
+    "messaging_run": scheduled_reports.messaging_job_run,
     "export_csv": exports.export_csv_run,
 }
 

@@ -189,9 +189,7 @@ def course_families(lms: Catalog) -> DataFrame:
     """Courses grouped into families of one subject (shortname before
     '-G'); the family's lowest course id is its template."""
     c = lms.lms_course.select(F.col("id").alias("courseid"), "shortname")
-    fam = F.coalesce(F.nullif(F.regexp_extract("shortname", r"^(.*)-G[^-]*$", 1), F.lit("")),
-                     F.col("shortname"))
-    c = c.withColumn("family", fam)
+    c = c.withColumn("family", F.split("shortname", "-G")[0])
     return c.withColumn("template", F.min("courseid").over(Window.partitionBy("family")))
 
 

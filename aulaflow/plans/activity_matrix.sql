@@ -53,8 +53,7 @@ st AS (
 ),
 fam AS (
   SELECT id AS courseid,
-         MIN(id) OVER (PARTITION BY COALESCE(NULLIF(regexp_extract(shortname, '^(.*)-G[^-]*$', 1), ''),
-                                             shortname)) AS template
+         MIN(id) OVER (PARTITION BY split_part(shortname, '-G', 1)) AS template
   FROM lms_course
 ),
 num AS (

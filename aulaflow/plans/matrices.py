@@ -194,12 +194,15 @@ def feedback_matrix(lms: Catalog, groups: list[list[int]] | None = None,
 
 
 def write_matrix(long: DataFrame, keys: list[str], slot_cols: list[str], metrics: list[str],
-                 path: str, family: str = "template") -> list[str]:
+                 path: str, family: str = "template",
+                 lines: DataFrame | None = None) -> list[str]:
     """Pivot a long matrix to one wide table per family, written as parquet
     partitioned by ``family``, with columns ``<type>_<n>_<metric>``.
 
-    The column list comes from the distinct slots (a small set bounded by
-    the template sizes); every metric is written as text.  Returns the
+    Slots are numbered within their type, so there are no more columns than
+    the largest course has slots, however many families there are; those that
+    a family lacks are NULL in its table.  Every metric is written as text.
+    ``lines`` (keys and family) are written even without cells.  Returns the
     column names in order.
     """
     slot_key = F.concat_ws("_", *[F.col(c).cast("string") for c in slot_cols])
@@ -213,6 +216,8 @@ def write_matrix(long: DataFrame, keys: list[str], slot_cols: list[str], metrics
                          F.col("_c.value").alias("value"))
     names = sorted(r[0] for r in cells.select("column_name").distinct().collect())
     wide = cells.groupBy(*keys, family).pivot("column_name", names).agg(F.first("value"))
+    if lines is not None:
+        wide = lines.select(*keys, family).join(wide, [*keys, family], "left")
     wide.write.mode("errorifexists").partitionBy(family).parquet(path)
     return names
 
@@ -240,8 +245,12 @@ def export_activity_matrices(spark: SparkSession, root: str, out_dir: str,
     by_name.write.mode("errorifexists").partitionBy("template").parquet(f"{out_dir}/name")
     name_metrics = ["fecha_apertura", "fecha_cierre", "ultima_fecha_envio", "visitas",
                     "numero_envios", "nota_final", "retroalimentada"]
-    names["name"] = write_matrix(by_name, keys, ["slot_type", "slot_name"], name_metrics,
-                                 f"{out_dir}/name_wide")
+    named = by_name.select("template", "slot_type", "slot_name").distinct().withColumn(
+        "slot_number", F.row_number().over(
+            Window.partitionBy("template", "slot_type").orderBy("slot_name")))
+    named.write.mode("errorifexists").parquet(f"{out_dir}/name_slots")
+    names["name"] = write_matrix(by_name.join(named, ["template", "slot_type", "slot_name"]), keys,
+                                 ["slot_type", "slot_number"], name_metrics, f"{out_dir}/name_wide")
     feedback = feedback_matrix(lms, None, p)
     feedback.write.mode("errorifexists").partitionBy("template").parquet(f"{out_dir}/feedback")
     names["feedback"] = write_matrix(feedback, keys, ["slot_type", "slot_number"], list(METRICS),

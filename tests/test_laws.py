@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from aulaflow.operators.mail import mailbox, mailbox_counts
 from aulaflow.operators.views import active_days, daily_views
 from aulaflow.plans.access import access_audit, access_detail, access_summary
 from aulaflow.plans.change_feed import run_summary, _whole_feed_outcomes
+from aulaflow.operators.activities import families_of
 from aulaflow.plans.matrices import activity_matrix, activity_slots, write_matrix
 from aulaflow.runtime import fresh_dir
 from aulaflow.sources.catalog import Catalog
@@ -79,10 +81,12 @@ def test_matrix_has_one_row_per_member_and_slot(spark, root):
     assert dup.count() == 0
     per_member = m.groupBy("assignment_id", "id_curso").count()
     slots = activity_slots(lms).select("courseid", "cmid").distinct().groupBy("courseid").count()
-    # Each member has as many rows as the family template has slots.
-    fam = lms.lms_course.select(F.col("id").alias("id_curso"), "shortname").withColumn(
-        "family", F.regexp_extract("shortname", r"^(.*)-G[^-]*$", 1))
-    assert per_member.count() > 0 and slots.count() > 0 and fam.count() > 0
+    # Each member has as many rows as the family's template course has slots.
+    want = families_of(lms, None).join(slots.withColumnRenamed("courseid", "template"), "template")
+    wrong = per_member.join(want.select(F.col("courseid").alias("id_curso"),
+                                        F.col("count").alias("slots")), "id_curso").filter(
+        "count != slots")
+    assert per_member.count() > 0 and wrong.count() == 0
 
 
 def test_matrix_pivot_round_trip(spark, root):
@@ -115,6 +119,7 @@ def test_matrix_export_writes_every_family(spark, root):
         F.regexp_extract("shortname", r"^(.*)-G[^-]*$", 1).alias("f")).distinct().count()
     assert wide.select("template").distinct().count() == fams
     assert set(names["position"]) <= set(wide.columns)
+    assert all(re.fullmatch(r"[a-z]+_\d+_[a-z_]+", c) for c in names["name"])
     slots = spark.read.parquet(f"{out}/slots")
     assert slots.select("column_name").distinct().count() >= len(names["position"])
 
