@@ -57,30 +57,44 @@ OR PERFORMANCE OF THIS SOFTWARE."""),
 )
 
 
-def canonical(text: Column) -> Column:
-    """The form in which licence texts are compared."""
-    plain = F.lower(F.regexp_replace(
-        text, r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$", " "))
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    one = plain
-    for variant, word in SPELLINGS:
+def _spelt(text: Column, spellings: list[tuple[str, str]]) -> Column:
+    """One spelling for each word; most texts hold no variant and skip the rest."""
+    one = text
+    for variant, word in spellings:
         one = F.regexp_replace(one, rf"\b{variant}\b", word)
-    return F.when(plain.rlike(rf"\b(?:{'|'.join(v for v, _ in SPELLINGS)})\b"), one).otherwise(plain)
+    variants = "|".join(v for v, _ in spellings)
+    return F.when(text.rlike(rf"\b(?:{variants})\b"), one).otherwise(text)
+
+
+def canonical(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, the lines of ``text`` and the ``whole`` of it, in the form in which licence
+    texts are compared.  Each text is brought into it once, with its line breaks; only
+    variants of two words can then still lie across a break."""
+    plain = F.lower(F.regexp_replace(
+        "text", r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$", " "))
+    plain = texts.select(key, F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ").alias("plain"))
+    spelt = plain.select(key, _spelt(F.col("plain"), list(SPELLINGS)).alias("plain"))
+    lines = spelt.select(key, F.filter(
+        F.transform(F.split("plain", "\n"), lambda x: F.trim(x)), lambda x: x != "").alias("lines"))
+    joined = lines.select(key, "lines", F.array_join("lines", " ").alias("whole"))
+    pairs = [(v, w) for v, w in SPELLINGS if " " in v]
+    split = F.lit(False)
+    for variant, _ in pairs:
+        split |= F.contains("whole", F.lit(variant))
+    return joined.select(key, "lines", F.when(split, _spelt(F.col("whole"), pairs))
+                         .otherwise(F.col("whole")).alias("whole"))
 
 
 def license_statements(docs: DataFrame, known: DataFrame) -> DataFrame:
     """One row per document and licence: whether the whole text is the licence,
     and how many of its lines are.  ``known``: license_id, text."""
-    listed = known.select("license_id", canonical(F.col("text")).alias("plain")).where(
-        "plain != ''").groupBy(F.sha2("plain", 256).alias("digest")).agg(
-        F.min("license_id").alias("license_id"))
-    parts = docs.select("doc_id", F.explode(F.array_append(
-        F.transform(F.split("text", "\n"), lambda x: F.struct(x.alias("part"),
-                                                               F.lit(False).alias("whole"))),
-        F.struct(F.col("text").alias("part"), F.lit(True).alias("whole")))).alias("p")).select(
-        "doc_id", "p.whole", "p.part")
-    found = parts.withColumn("digest", F.sha2(canonical(F.col("part")), 256)).join(
-        listed, "digest")
+    listed = canonical(known, "license_id").where("whole != ''").groupBy(
+        F.sha2("whole", 256).alias("digest")).agg(F.min("license_id").alias("license_id"))
+    parts = canonical(docs, "doc_id").select("doc_id", F.explode(F.array_append(
+        F.transform("lines", lambda x: F.struct(F.sha2(x, 256).alias("digest"),
+                                                F.lit(False).alias("whole"))),
+        F.struct(F.sha2("whole", 256).alias("digest"), F.lit(True).alias("whole")))).alias("p"))
+    found = parts.select("doc_id", "p.whole", "p.digest").join(listed, "digest")
     return found.groupBy("doc_id", "license_id").agg(
         F.max("whole").alias("whole_text"),
         F.count_if(~F.col("whole")).alias("n_lines"))
