@@ -5,8 +5,12 @@ each into the open sequence with the least room that still holds it.  A segment
 tree over the possible amounts of room finds that sequence in logarithmic time.
 Documents longer than a sequence are cut into whole sequences and a rest.
 
-Blocks of ``block_rows`` pieces are dealt out evenly and packed side by side, so a
-block's last, partly filled sequences are the only cost of working in parallel.
+Blocks of at most about ``BLOCK_ROWS`` pieces and ``BLOCK_TOKENS`` tokens are dealt out
+evenly and packed side by side, so a block's last, partly filled sequences are the only
+cost of working in parallel.
+
+Every piece carries its token ids (``ids``: little-endian, 32 bits each).  A sequence is
+the ids of its pieces in order of ``offset``.
 
 Defined results: a null or empty text is its closing token alone; documents with
 equal ids or texts are packed one by one; an empty table gives an empty result;
@@ -16,11 +20,11 @@ other columns are not read.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +34,14 @@ from aulaflow.llm.common import read, store, text_bytes
 CAPACITY = 4096
 END_ID = 1
 BLOCK_ROWS = 100_000
+BLOCK_TOKENS = 2**24  # 64 MB of ids, which a task holds
 VOCABULARY = "word_bpe_49k.json"
 _CACHED_WORDS = 1_000_000  # about 150 MB
 _TEXTS = 256  # that are tokenised at once
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-                     ("length", pa.int64()), ("ids_crc32", pa.int64())])
-PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+                     ("length", pa.int64()), ("ids", pa.binary())])
+PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
 class WordIds(dict):
@@ -88,22 +93,21 @@ def _tokenizer(path: str) -> WordIds:
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """The documents' ids, closed by ``END_ID`` and cut to ``capacity``: one row
-    per piece with its place in the document, its length and the ids' CRC-32."""
+    per piece with its place in the document, its length and its ids."""
     end = np.array([END_ID], "<u4").tobytes()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _tokenizer(vocabulary)
         for batch in batches:
-            rows = []
             for at in range(0, batch.num_rows, _TEXTS):
+                rows = []
                 docs_at = batch.slice(at, _TEXTS)
                 encoded = words.texts(docs_at.column("text").to_pylist())
                 for doc_id, ids in zip(docs_at.column("doc_id").to_pylist(), encoded):
                     ids += end
                     for k, start in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[start:start + 4 * capacity]
-                        rows.append((doc_id, k, start // 4, len(part) // 4, zlib.crc32(part)))
-            if rows:
+                        rows.append((doc_id, k, start // 4, len(part) // 4, part))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECES)], schema=_PIECES)
 
@@ -165,23 +169,26 @@ def best_fit(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray,
 
 def _packer(capacity: int) -> Callable:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, schema=_PIECES).sort_by(
-            [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"),
-             ("ids_crc32", "ascending")])
-        sequences, offsets = best_fit(rows.column("length").to_numpy(), capacity)
-        first = TaskContext.get().partitionId() << 40  # numbers of different blocks differ
-        rows = rows.append_column("sequence_id", pa.array(sequences + first))
-        yield from rows.append_column("offset", pa.array(offsets)).to_batches(50_000)
+        rows = pa.Table.from_batches(batches, schema=_PIECES)
+        order = pc.sort_indices(rows, [
+            ("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"),
+            ("ids", "ascending")]).to_numpy()
+        places = np.empty((2, len(rows)), np.int64)  # the rows stay where they are
+        places[:, order] = best_fit(rows.column("length").to_numpy()[order], capacity)
+        places[0] += TaskContext.get().partitionId() << 40  # numbers of different blocks differ
+        rows = rows.append_column("sequence_id", pa.array(places[0]))
+        yield from rows.append_column("offset", pa.array(places[1])).to_batches()
     return pack
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY,
-                block_rows: int = BLOCK_ROWS) -> DataFrame:
+                block_rows: int = BLOCK_ROWS, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Give each piece a sequence and its offset there, gapless from 0.
 
     Counts ``pieces``, so hand over a stored table."""
-    blocks = -(-pieces.count() // block_rows)
-    return pieces.repartition(max(1, blocks)).mapInArrow(
+    rows, tokens = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    blocks = max(1, -(-rows // block_rows), -(-tokens // block_tokens))
+    return pieces.repartition(blocks).mapInArrow(
         _packer(capacity), PIECE_COLUMNS + ", sequence_id bigint, offset bigint")
 
 
@@ -193,5 +200,8 @@ def pack_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """``documents`` packed into sequences of 4096 tokens."""
-    return pack_texts(read(spark, sf_dir, "documents"))
+    """Layout of ``documents`` packed into sequences of 4096 tokens, with the CRC-32 of
+    each piece's ids in their stead."""
+    return pack_texts(read(spark, sf_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+        "sequence_id", "offset")

@@ -110,6 +110,22 @@ def test_packing_is_gapless_and_complete(docs, none):
     assert packing.pack_texts(none).count() == 0
 
 
+def test_packed_sequences_hold_the_token_ids(docs):
+    from tokenizers import Tokenizer
+    encode = Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)).encode
+    found, sequences = {}, {}
+    for r in packing.pack_texts(docs).orderBy("sequence_id", "offset").collect():
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == r.length
+        found.setdefault(r.doc_id, {})[r.piece] = ids
+        sequences.setdefault(r.sequence_id, []).extend(ids)
+    assert max(map(len, sequences.values())) == packing.CAPACITY
+    for r in docs.collect():
+        ids = [i for _, part in sorted(found[r.doc_id].items()) for i in part]
+        assert ids == encode(r.text or "", add_special_tokens=False).ids + [packing.END_ID]
+
+
 def test_best_fit_takes_the_tightest_sequence():
     rng = np.random.default_rng(1)
     lengths = np.sort(rng.integers(1, 101, 500))[::-1]
