@@ -6,6 +6,9 @@ one blank between words.  Its SHA-256 digest then meets the digests of known
 licence texts in an equality join.  Whole documents are looked up, and every line
 of theirs, since documents often carry a licence as one line among others.
 
+The known texts are the files ``license_texts/<SPDX identifier>/*.txt``, whole licences
+and their usual notices, and the one-line statements in ``KNOWN``.
+
 Defined results: null and empty texts, and texts that are copyright lines alone,
 match nothing; a document that carries several licences, or the same one several
 times, has one row per licence with the number of places; documents without a
@@ -14,6 +17,9 @@ licence have no row; repeated ids are counted together.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +36,7 @@ SPELLINGS = (
     ("sub license", "sublicense"), ("whilst", "while"), ("wilful", "willful"),
 )
 
-# Known licence texts: SPDX identifier, text.
+# Known one-line statements: SPDX identifier, text.
 KNOWN = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
@@ -44,18 +50,50 @@ KNOWN = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose
-with or without fee is hereby granted, provided that the above copyright notice and this
-permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
-SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
-THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
-DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
-CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
-OR PERFORMANCE OF THIS SOFTWARE."""),
+    ("ISC", "SPDX-License-Identifier: ISC"),
 )
 
+TEXTS = Path(__file__).with_name("license_texts")
+# Other titles than the first line of the licence's text.
+TITLES = {
+    "MIT": ("The MIT License", "The MIT License (MIT)"),
+    "BSD-2-Clause": ("The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License'),
+    "ISC": ("The ISC License",),
+}
+_END = "END OF TERMS AND CONDITIONS"
+
+# Lines that name a copyright's holder, not those of running text that a line break lets
+# begin with the same word or with an item (c).
+_HOLDER = (
+    r"(?im)^[^\p{L}\p{N}\n]*(?:(?!(?-i:copyright the\b))copyright(?![^\p{L}\p{N}\n]*(?:able|also|and|"
+    r"are|disclaimer|doctrine|ed|holder|if|including|interest|law|license|like|line|more|notice|on|or|"
+    r"owner|ownership|patent|permission|resulting|statement|then|those|treaty)s?\b)"
+    r"|\(c\)(?! *(?:you|under|(?-i:the))\b)|©|all rights reserved[^\p{L}\p{N}\n]*$)[^\n]*$")
+
+
+def _variants(license_id: str, text: str) -> set[str]:
+    """A licence as it is usually copied: with another title or none, without the advice
+    that follows its terms, with plain list marks, and with older web addresses."""
+    found = {text}
+    if license_id in TITLES:
+        body = text.split("\n", 1)[1]
+        found |= {body, *(f"{title}\n{body}" for title in TITLES[license_id])}
+        found |= {re.sub(r"(?m)^ *\d\. ", "", t) for t in found}
+    if _END in text:
+        terms = text.split(_END)[0]
+        found |= {terms, terms + _END}
+    return found | {t.replace("https://", "http://") for t in found}
+
+
+def known_licenses(spark: SparkSession) -> DataFrame:
+    """license_id and text of every known licence, notice and statement."""
+    rows = list(KNOWN)
+    for file in sorted(TEXTS.glob("*/*.txt")):
+        name = file.parent.name
+        rows += [(name, t) for t in sorted(_variants(name, file.read_text(encoding="utf-8")))]
+    return spark.createDataFrame(rows, "license_id string, text string")
+
 
 def _spelt(text: Column, spellings: list[tuple[str, str]]) -> Column:
     """One spelling for each word; most texts hold no variant and skip the rest."""
@@ -70,8 +108,7 @@ def canonical(texts: DataFrame, key: str) -> DataFrame:
     """``key``, the lines of ``text`` and the ``whole`` of it, in the form in which licence
     texts are compared.  Each text is brought into it once, with its line breaks; only
     variants of two words can then still lie across a break."""
-    plain = F.lower(F.regexp_replace(
-        "text", r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$", " "))
+    plain = F.lower(F.regexp_replace("text", _HOLDER, " "))
     plain = texts.select(key, F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ").alias("plain"))
     spelt = plain.select(key, _spelt(F.col("plain"), list(SPELLINGS)).alias("plain"))
     lines = spelt.select(key, F.filter(
@@ -102,5 +139,4 @@ def license_statements(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The known licences stated in ``documents``."""
-    known = spark.createDataFrame(list(KNOWN), "license_id string, text string")
-    return license_statements(read(spark, sf_dir, "documents"), known)
+    return license_statements(read(spark, sf_dir, "documents"), known_licenses(spark))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -196,6 +197,25 @@ def test_license_statements_in_any_spelling(spark):
     assert {(r.doc_id, r.license_id, r.whole_text) for r in rows} == {(1, "MIT", False), (5, "MIT", True)}
 
 
+def test_whole_licenses_are_found_however_their_lines_break(spark):
+    files = sorted(licenses.TEXTS.glob("*/*.txt"))
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "CC-BY-SA-4.0", "GPL-2.0-only",
+            "GPL-3.0-only", "ISC", "MIT", "MPL-2.0"} <= {f.parent.name for f in files}
+    notice = re.compile(r"(?i)copyright [(©\[<\d]")  # has lines of its own, unlike running text
+    rows, names = [], {}
+    for i, file in enumerate(files):
+        text = file.read_text(encoding="utf-8").replace(
+            "<year> <copyright holders>", "2021 Made-up Name")
+        parts = re.split(r"\n\s*\n", text)
+        for k, width in enumerate((0, 60, 72, 79)):
+            names[10 * i + k] = file.parent.name
+            rows.append((10 * i + k, text if not width else "\n\n".join(
+                p if notice.search(p) else textwrap.fill(p, width) for p in parts)))
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = licenses.license_statements(docs, licenses.known_licenses(spark)).where("whole_text")
+    assert {r.doc_id: r.license_id for r in found.collect()} == names
+
+
 def test_chat_examples_round_trip(spark):
     marks = r"</s>[INST] <\s> <s>[\/INST]"
     said = [(1, 0, "system", marks), (1, 1, "user", None), (1, 2, "assistant", marks),
