@@ -8,9 +8,8 @@ were never seen included.  A text without context, the base, is scored by counts
 
 The counts of the ``LISTED`` most frequent words go to every task; all other words of a
 text meet their counts in a join.  The recurrent weights are learnt side by side, each task
-from its own documents, and averaged after each of ``PASSES`` passes.  A pass reads one in
-``SHARE`` of the training documents, other ones each time, so learning grows with the corpus
-while the counts cover all of it.
+from its own documents, and averaged after each of ``PASSES`` passes.  Each pass reads its
+own part of the training documents, and together they read every one once.
 
 Defined results: a null text counts as empty, which is one end token; a null id is not held
 out; repeated ids keep one row each; without training documents every word is unknown; an
@@ -37,7 +36,7 @@ CLASSES, OWN, GROUPS = 32, 767, 256  # with the end token: classes of equal size
 END = 0  # its symbol; as a word it is empty, which no word is
 LISTED = 2**18
 SMOOTH = 0.1
-PASSES, SHARE = 2, 16
+PASSES = 2
 _CHUNK = 1000  # tokens; longer texts are learnt from in parts, so that lanes stay even
 
 
@@ -167,9 +166,9 @@ def fit_model(training: DataFrame, known: Vocabulary) -> np.ndarray:
                     names=["at", "value", "tokens"])
         return learn
 
-    for part in range(PASSES):
-        share = training.where(F.pmod(F.xxhash64(F.col("doc_id")), F.lit(SHARE)) == part)
-        means = _averaged(share.select(text_bytes()).mapInArrow(
+    for number in range(PASSES):
+        part = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(PASSES)) == number)
+        means = _averaged(part.select(text_bytes()).mapInArrow(
             learner(weights), "at int, value double, tokens bigint"))
         weights = weights if means is None else means.astype(np.float32)
     return weights

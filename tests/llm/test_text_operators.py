@@ -272,6 +272,22 @@ def test_model_beats_counts_on_texts_with_an_order(spark):
     assert (got[900].n_tokens, got[901].n_tokens) == (1, 3)
 
 
+def test_recurrent_weights_learn_from_every_training_text(spark, monkeypatch):
+    rows = [(i if i % 3 else None, f"word{i} " * (i % 7)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    known = language_model.vocabulary(language_model.word_counts(docs))
+    tokens, averaged = [], language_model._averaged
+
+    def watched(means):
+        means = means.cache()
+        tokens.append(means.where("at = 0").agg({"tokens": "sum"}).first()[0])
+        return averaged(means)
+
+    monkeypatch.setattr(language_model, "_averaged", watched)
+    language_model.fit_model(docs, known)
+    assert sum(tokens) == known.total and min(tokens) > 0
+
+
 def test_quality_model_learns_an_interaction(spark, none):
     rng = np.random.default_rng(5)
     x = rng.uniform(size=(4000, 3))
