@@ -6,10 +6,12 @@ import random
 import re
 import textwrap
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from aulaflow.llm import (chat, exact_dedup, gru, language_model, licenses, packing, pieces,
                           quality, simhash, url_rules, vectors)
+from aulaflow.llm.common import store
 from aulaflow.llm.cuckoo import CuckooIndex
 
 DOCS = "doc_id bigint, text string, lang string, digest string, row int"
@@ -96,6 +98,18 @@ def test_near_duplicate_classes_of_odd_texts(docs):
     assert rows[6].component_id == rows[7].component_id == 6
 
 
+def test_copies_are_dropped_by_row_not_by_id(spark):
+    a, b, c = ("the cat sat on the mat", "rain fell all night long", "seven ships left the port")
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, a), (3, c), (7, "a text of its own here"),
+            (None, None), (None, "")]
+    docs = store(corpus_pipeline.numbered(
+        spark.createDataFrame(rows, "doc_id bigint, text string")), "numbered")
+    expected = {(7, a), (None, b), (3, c), (7, "a text of its own here"), (None, "")}
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        kept = [(r.doc_id, r.text or "") for r in stage(spark, docs, "").collect()]
+        assert len(kept) == len(expected) and set(kept) == expected
+
+
 def test_packing_is_gapless_and_complete(docs, none):
     rows = packing.pack_texts(docs).collect()
     places = {}
