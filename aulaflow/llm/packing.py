@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from aulaflow.llm.common import read, store, text_bytes
 
@@ -169,10 +170,12 @@ def best_fit(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray,
 
 def _packer(capacity: int) -> Callable:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, schema=_PIECES)
-        order = pc.sort_indices(rows, [
-            ("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"),
-            ("ids", "ascending")]).to_numpy()
+        batches = list(batches)
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches)
+        order = pc.sort_indices(rows, [("length", "descending")] + [
+            (name, "ascending") for name in rows.column_names if name != "length"]).to_numpy()
         places = np.empty((2, len(rows)), np.int64)  # the rows stay where they are
         places[:, order] = best_fit(rows.column("length").to_numpy()[order], capacity)
         places[0] += TaskContext.get().partitionId() << 40  # numbers of different blocks differ
@@ -185,23 +188,33 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY,
                 block_rows: int = BLOCK_ROWS, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Give each piece a sequence and its offset there, gapless from 0.
 
-    Counts ``pieces``, so hand over a stored table."""
+    Needs the column ``length`` only and carries all others along.  Counts ``pieces``,
+    so hand over a stored table."""
     rows, tokens = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     blocks = max(1, -(-rows // block_rows), -(-tokens // block_tokens))
     return pieces.repartition(blocks).mapInArrow(
-        _packer(capacity), PIECE_COLUMNS + ", sequence_id bigint, offset bigint")
+        _packer(capacity), StructType([*pieces.schema, StructField("sequence_id", LongType()),
+                                       StructField("offset", LongType())]))
+
+
+def _vocabulary(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
 def pack_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Tokenise and pack; ``vocabulary``: file of the tokenizers library, by
     default ``VOCABULARY`` in the folder that TOKENIZER_DIR names."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack_pieces(store(token_pieces(docs, path), "token_pieces"))
+    return pack_pieces(store(token_pieces(docs, _vocabulary(vocabulary)), "token_pieces"))
+
+
+def packing_layout(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Where ``pack_texts`` would put each piece, with the CRC-32 of its ids
+    (``ids_crc32``) in their stead, so that no ids are stored or moved."""
+    pieces = token_pieces(docs, _vocabulary(vocabulary)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(store(pieces, "piece_lengths"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Layout of ``documents`` packed into sequences of 4096 tokens, with the CRC-32 of
-    each piece's ids in their stead."""
-    return pack_texts(read(spark, sf_dir, "documents")).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
-        "sequence_id", "offset")
+    """Layout of ``documents`` packed into sequences of 4096 tokens."""
+    return packing_layout(read(spark, sf_dir, "documents"))

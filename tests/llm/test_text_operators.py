@@ -5,6 +5,7 @@ import os
 import random
 import re
 import textwrap
+import zlib
 
 import corpus_pipeline
 import numpy as np
@@ -110,6 +111,15 @@ def test_copies_are_dropped_by_row_not_by_id(spark):
         assert len(kept) == len(expected) and set(kept) == expected
 
 
+def test_packing_layout_has_checksums_in_place_of_ids(docs, none):
+    rows = packing.packing_layout(docs).collect()
+    packed = packing.pack_texts(docs).collect()
+    assert sorted((r.doc_id, r.start, r.length, r.ids_crc32) for r in rows) == sorted(
+        (r.doc_id, r.start, r.length, zlib.crc32(r.ids)) for r in packed)
+    assert len({r.sequence_id for r in rows}) == len({r.sequence_id for r in packed})
+    assert packing.packing_layout(none).count() == 0
+
+
 def test_packing_is_gapless_and_complete(docs, none):
     rows = packing.pack_texts(docs).collect()
     places = {}
