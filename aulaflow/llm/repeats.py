@@ -36,9 +36,10 @@ from aulaflow.llm.common import read, text_bytes
 
 WINDOW = 50
 BLOCK_BYTES = 2**22  # text of a block
-SHARE_BYTES = 2**24  # text whose runs one task sorts
-_GRAM = 16  # bytes of an anchor: two digits
+SHARE_BYTES = 2**23  # text whose runs one task sorts
+_GRAM = 12  # bytes of an anchor: two digits, which overlap
 _DIGIT = 8
+_CODEC = pa.Codec("zstd", compression_level=5)
 _AT_ONCE = 2**19  # windows whose anchors are sought at once
 _HALF = np.uint64(32)
 _NO_ID = np.iinfo(np.int64).max
@@ -52,11 +53,11 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 def _packed(values: np.ndarray | bytes) -> bytes:
     raw = values if isinstance(values, bytes) else values.tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+    return len(raw).to_bytes(8, "little") + _CODEC.compress(raw, asbytes=True)
 
 
 def _unpacked(packed: bytes) -> bytes:
-    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return _CODEC.decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
 
 
 def _digits(text: bytes) -> np.ndarray:
@@ -78,7 +79,7 @@ def _anchors(text: bytes, windows: int, window: int) -> tuple[np.ndarray, np.nda
     changes = []
     for at in range(0, windows, _AT_ONCE):
         grams = min(_AT_ONCE, windows - at) + span - 1
-        least = _mixed(digits[at:at + grams], digits[at + _DIGIT:at + _DIGIT + grams])
+        least = _mixed(digits[at:at + grams], digits[at + _GRAM - _DIGIT:][:grams])
         least = least >> _HALF << _HALF | np.arange(at, at + grams, dtype=np.uint64)
         width = 1
         while width < span:  # the least of ever wider stretches, the first of equal ones
@@ -201,7 +202,8 @@ def _sorter(window: int) -> Callable:
 
         # Runs with an anchor of their own hold no window of another run.
         starts, digits = (ends - sizes)[first], _digits(text)
-        grams = _mixed(digits[starts + anchors[first]], digits[starts + anchors[first] + _DIGIT])
+        grams = starts + anchors[first]
+        grams = _mixed(digits[grams], digits[grams + _GRAM - _DIGIT])
         _, gram, runs_of = np.unique(grams, return_inverse=True, return_counts=True)
         crowded = np.flatnonzero(runs_of[gram] > 1)
         row, place = _many(sizes[first[crowded]] - window + 1)
@@ -281,8 +283,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = BL
     """One row per document: the bytes kept, and the stretches removed.
 
     Measures ``docs`` first, then reads it once."""
-    if window < 2 * _GRAM:
-        raise ValueError(f"the window must have {2 * _GRAM} bytes or more")
+    if window < _GRAM:
+        raise ValueError(f"the window must have {_GRAM} bytes or more")
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, shares = 1 + volume // block_bytes, 1 + volume // share_bytes
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes())
