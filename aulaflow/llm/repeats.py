@@ -8,8 +8,8 @@ document with a smaller id are removed.
 
 The first digit decides which task sorts a suffix.  It is the anchor: of all short grams
 in the window, the one with the least hash.  Neighbouring windows mostly share it, so
-they travel together as one run of text, and a run that is the only one with its anchor
-needs no further pass.
+they travel together as one run of text.  A run that no other resembles on either side of
+the anchor needs no further pass.
 
 Texts are dealt into blocks.  A block sends each distinct run once, whatever the number
 of its copies, and gets back which windows an earlier document holds.  So passages that
@@ -184,6 +184,24 @@ def _many(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
+def _company(digits: np.ndarray, starts: np.ndarray, sizes: np.ndarray, anchors: np.ndarray,
+             window: int) -> np.ndarray:
+    """Runs that may share a window with another run.
+
+    Of a window's bytes outside its anchor, half or more lie on one side of it, so two
+    runs with a common window agree on the anchor and that many bytes on that side."""
+    half = (window - _GRAM + 1) // 2
+    at, shared = starts + anchors, np.zeros(len(starts), bool)
+    for room, begin in ((anchors, -half), (sizes - anchors - _GRAM, _GRAM)):
+        rows = np.flatnonzero(room >= half)
+        side = at[rows] + begin
+        key = _mixed(_mixed(digits[at[rows]], digits[at[rows] + _GRAM - _DIGIT]),
+                     _mixed(digits[side], digits[side + half - _DIGIT]))
+        _, group, count = np.unique(key, return_inverse=True, return_counts=True)
+        shared[rows[count[group] > 1]] = True
+    return np.flatnonzero(shared)
+
+
 def _sorter(window: int) -> Callable:
     def sort(key: tuple, sent: pa.Table) -> pa.Table:
         def joined(name: str, kind: str) -> np.ndarray:
@@ -200,16 +218,14 @@ def _sorter(window: int) -> Callable:
         earliest = np.full(len(first), _NO_ID)
         np.minimum.at(earliest, run, ids)
 
-        # Runs with an anchor of their own hold no window of another run.
         starts, digits = (ends - sizes)[first], _digits(text)
-        grams = starts + anchors[first]
-        grams = _mixed(digits[grams], digits[grams + _GRAM - _DIGIT])
-        _, gram, runs_of = np.unique(grams, return_inverse=True, return_counts=True)
-        crowded = np.flatnonzero(runs_of[gram] > 1)
+        crowded = _company(digits, starts, sizes[first], anchors[first], window)
+        grams = (starts + anchors[first])[crowded]
+        _, gram = np.unique(_mixed(digits[grams], digits[grams + _GRAM - _DIGIT]), return_inverse=True)
         row, place = _many(sizes[first[crowded]] - window + 1)
-        row = crowded[row]
+        gram, row = gram[row], crowded[row]
         # Equal windows have their anchor at the same place.
-        labels = gram[row] * window + anchors[first[row]] - place
+        labels = gram * window + anchors[first[row]] - place
         left, group = equal_windows(text, starts[row] + place, labels, window)
         holder = np.full(group.max(initial=0) + 1, _NO_ID)
         np.minimum.at(holder, group, earliest[row[left]])
@@ -283,8 +299,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = BL
     """One row per document: the bytes kept, and the stretches removed.
 
     Measures ``docs`` first, then reads it once."""
-    if window < _GRAM:
-        raise ValueError(f"the window must have {_GRAM} bytes or more")
+    if window < _GRAM + 2 * _DIGIT:
+        raise ValueError(f"the window must have {_GRAM + 2 * _DIGIT} bytes or more")
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, shares = 1 + volume // block_bytes, 1 + volume // share_bytes
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes())
