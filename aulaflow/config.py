@@ -148,6 +148,10 @@ INDUCTION_COURSE = 101
 # Registrar term and level of the enrolment jobs.
 TERM_PREFIX = "2025-1"
 TERM_LEVEL = "PREGRADO"
+# Registrar period that the daily change job leaves out.
+EXCLUDED_PERIOD_ID = "21896"
+# Outcome of a change-job run without rows.
+STATUS_NO_ROWS = "No se encontraron registros en este rango."
 
 # Audiences of the weekly access report: name -> role ids (None = everyone).
 ACCESS_AUDIENCES = {

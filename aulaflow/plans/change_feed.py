@@ -291,7 +291,8 @@ def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
     outcomes = classify_changes(cur, feed, ledger, dry_run)
     if dry_run or state is None:
         return outcomes.select(*OUTCOME_COLUMNS)
-    outcomes = outcomes.persist()
+    outcomes = state.stage("outcomes", outcomes.withColumn(
+        "run_at", F.lit(now).cast("timestamp_ntz")))
     now_epoch = local_wallclock_epoch(now)
     final = apply_changes(outcomes, cur)
     successes = (outcomes.filter(F.col("estado").isin(*SUCCESS))
@@ -308,11 +309,9 @@ def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
         "final_roles": final,
         "ledger": new_ledger,
         "outbox": notification_outbox(cur, outcomes, test_mode),
-        "outcomes": outcomes.select(*OUTCOME_COLUMNS),
         "cursor": lms.spark.createDataFrame([(now,)], "cursor timestamp_ntz"),
     })
-    outcomes.unpersist()
-    return state.read("outcomes")
+    return state.read("outcomes").select(*OUTCOME_COLUMNS)
 
 
 # Default runs over a snapshot folder.

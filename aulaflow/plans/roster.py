@@ -123,30 +123,34 @@ def enrol(lms: Catalog, new: DataFrame, now_epoch: int) -> dict[str, DataFrame]:
     enrolments = new.select("userid", "courseid", F.lit("manual").alias("enrol"),
                             F.lit(0).alias("status"),
                             F.lit(now_epoch).cast("bigint").alias("timecreated"))
-    return {"role_assignment": ra.unionByName(added), "enrolment_added": enrolments}
+    return {"role_assignment": ra.unionByName(added), "enrolment": enrolments}
 
 
 def reconcile_roster_job(spark: SparkSession, root: str, state_dir: str,
                          prefix: str = config.TERM_PREFIX, level: str = config.TERM_LEVEL,
-                         dry_run: bool = False,
-                         run_at: dt.datetime = TERM_NOW) -> DataFrame:
+                         dry_run: bool = False, run_at: dt.datetime = TERM_NOW,
+                         paths: dict[str, str] | None = None) -> DataFrame:
     """Plan and (unless a dry run) commit the roster enrolment.
 
     A live run publishes the role assignments with the new students, the
     added enrolments and the outcome list; it also writes the outcome list
     as semicolon CSV and returns the outcomes read back from the state.
-    A dry run writes nothing and returns the planned outcomes.
+    A dry run writes nothing and returns the planned outcomes.  ``paths``: tables
+    that lie elsewhere, as for ``Catalog``.
     """
-    lms, store = Catalog(spark, root), StateStore(spark, state_dir)
+    lms, store = Catalog(spark, root, paths), StateStore(spark, state_dir)
     roles = store.read("role_assignment")
     if roles is not None:  # students whom earlier runs enrolled
         lms = lms.with_table("role_assignment", roles)
     outcomes = reconcile_roster(lms, prefix, level, dry_run)
     if dry_run:
         return outcomes.drop("userid")
+    outcomes = store.stage("roster_outcome", outcomes)
     new = write_enrolments(lms, outcomes)
     tables = enrol(lms, new, local_wallclock_epoch(run_at))
-    tables["roster_outcome"] = outcomes
+    earlier = store.read("enrolment")
+    if earlier is not None:
+        tables["enrolment"] = earlier.unionByName(tables["enrolment"], allowMissingColumns=True)
     tables["roster_summary"] = outcomes.groupBy("resultado").agg(F.count(F.lit(1)).alias("n"))
     store.commit((store.version() or 0) + 1, tables)
     published = store.read("roster_outcome")

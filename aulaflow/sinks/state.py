@@ -30,6 +30,7 @@ class StateStore:
         self.path = path
         self._version: int | None = None
         self._locations: dict[str, str] | None = None
+        self._staged: dict[str, str] = {}
 
     def _load(self) -> None:
         if self._locations is not None:
@@ -67,6 +68,25 @@ class StateStore:
             return default
         return self.spark.read.parquet(loc)
 
+    def _target(self, version: int, name: str) -> str:
+        return os.path.join(self.path, f"v{version:012d}", name)
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table of the next version ahead of its commit and read it
+        back, so that the version's other tables can be derived from it."""
+        path = self._target((self.version() or 0) + 1, name)
+        df.write.mode("overwrite").parquet(path)
+        self._staged[name] = path
+        return self.spark.read.parquet(path)
+
+    def history(self, name: str) -> DataFrame | None:
+        """The rows that each committed version wrote to table ``name``."""
+        if name not in self.locations():
+            return None
+        log = self.spark.read.parquet(os.path.join(self.path, COMMITS)).filter(F.col("table") == name)
+        # One short text per version.
+        return self.spark.read.parquet(*[r[0] for r in log.select("location").distinct().collect()])
+
     def commit(self, version: int, tables: dict[str, DataFrame]) -> None:
         """Write ``tables`` as ``version`` and publish it.
 
@@ -78,7 +98,7 @@ class StateStore:
         if current is not None and version <= current:
             return
         locs = self.locations()
-        targets = {name: os.path.join(self.path, f"v{version:012d}", name) for name in tables}
+        targets = {name: self._target(version, name) for name in tables}
         # The tables of a version are independent: write them as concurrent
         # Spark jobs so small tables do not leave the cluster idle.
         with ThreadPoolExecutor(max_workers=min(8, max(1, len(tables)))) as pool:
@@ -86,8 +106,8 @@ class StateStore:
                     for name, df in tables.items()]
             for f in done:
                 f.result()
-        locs.update(targets)
+        locs.update(self._staged | targets)
         record = self.spark.createDataFrame(sorted(locs.items()), "table string, location string")
         record.coalesce(1).write.mode("overwrite").parquet(
             os.path.join(self.path, COMMITS, f"version={int(version)}"))
-        self._version, self._locations = int(version), locs
+        self._version, self._locations, self._staged = int(version), locs, {}

@@ -12,11 +12,13 @@ from aulaflow.functions.text import strip, title_case
 from aulaflow.sources.catalog import Catalog
 
 
-def term_filter(prefix: str, level: str):
+def term_filter(prefix: str, level: str, excluded_id: str | None = None):
     """periodoacademico starts with the term prefix and contains the level,
-    ignoring case."""
+    ignoring case; with ``excluded_id``, also idperiodoacademico is known and
+    another one."""
     pa = F.col("periodoacademico")
-    return pa.startswith(prefix) & F.lower(pa).contains(level.lower())
+    term = pa.startswith(prefix) & F.lower(pa).contains(level.lower())
+    return term if excluded_id is None else term & (F.col("idperiodoacademico") != excluded_id)
 
 
 def scan_registrar(lms: Catalog, prefix: str = config.TERM_PREFIX,

@@ -26,6 +26,19 @@ def test_second_roster_run_enrols_nobody_again(spark, root):
     assert StateStore(spark, folder).read("role_assignment").count() == roles
 
 
+def test_enrolments_of_earlier_roster_runs_stay(spark, root):
+    folder = fresh_dir(spark, "test_roster_enrolments")
+    halves = [Catalog(spark, root).registrar_roster.where(f"crc32(numerodocumento) % 2 = {i}")
+              .write.parquet(f"{folder}/half{i}") for i in (0, 1)]
+    assert len(halves) == 2
+    stored, enrolled = [], 0
+    for i in (0, 1):
+        out = reconcile_roster_job(spark, root, folder, paths={"registrar_roster": f"{folder}/half{i}"})
+        enrolled += out.where(F.col("resultado") == config.ROSTER_ENROLLED).count()
+        stored.append(StateStore(spark, folder).read("enrolment").count())
+    assert 0 < stored[0] < stored[1] == enrolled
+
+
 def test_late_row_with_a_small_id_is_counted(spark, root):
     log = Catalog(spark, root).event_log
     view = log.where("target = 'course' AND action = 'viewed' AND courseid > 1").limit(1)
