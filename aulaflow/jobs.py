@@ -13,9 +13,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aulaflow.operators import activities, approx, mail, membership, study_time, views
-from aulaflow.plans import (access, activity_reports, change_feed, exports, follow_up, mailbox,
-                            matrices, roster, scheduled_reports, weekly, withdrawals)
+from aulaflow.operators import (activities, approx, day_bitmaps, mail, membership, study_time, threads,
+                                views)
+from aulaflow.plans import (access, activity_reports, alignment, backfill, calendar_report,
+                            change_feed, exports, follow_up, mailbox, matrices, roster,
+                            scheduled_reports, typing_slips, weekly, withdrawals)
 from aulaflow.sources import audit, event_log, ledger, registrar
 from aulaflow.streaming import changes, day_upsert, weekly_access
 
@@ -93,6 +95,12 @@ JOBS: dict[str, Job] = {
     "grading_backlog": follow_up.grading_backlog_run,
     "activity_matrix_run": scheduled_reports.activity_matrix_job_run,
     "messaging_run": scheduled_reports.messaging_job_run,
+    "change_job_backfill": backfill.change_job_backfill_run,
+    "access_bitmaps": day_bitmaps.access_bitmaps_run,
+    "calendar_weeks": calendar_report.calendar_weeks_run,
+    "aligned_activities": alignment.aligned_activities_run,
+    "message_threads": threads.message_threads_run,
+    "mistyped_documents": typing_slips.mistyped_documents_run,
     "export_csv": exports.export_csv_run,
 }
 
