@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aulaflow.operators import (activities, approx, day_bitmaps, mail, membership, study_time, threads,
                                 views)
 from aulaflow.plans import (access, activity_reports, alignment, backfill, calendar_report,
-                            change_feed, exports, follow_up, mailbox, matrices, roster,
-                            scheduled_reports, typing_slips, weekly, withdrawals)
+                            change_feed, exports, follow_up, mailbox, matrices, progress,
+                            role_history, roster, scheduled_reports, typing_slips, weekly,
+                            withdrawals)
 from aulaflow.sources import audit, event_log, ledger, registrar
 from aulaflow.streaming import changes, day_upsert, weekly_access
 
@@ -101,6 +102,8 @@ JOBS: dict[str, Job] = {
     "aligned_activities": alignment.aligned_activities_run,
     "message_threads": threads.message_threads_run,
     "mistyped_documents": typing_slips.mistyped_documents_run,
+    "role_history": role_history.role_history_run,
+    "course_progress": progress.course_progress_run,
     "export_csv": exports.export_csv_run,
 }
 
