@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import defaultdict
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aulaflow.functions.time import term_period
 from aulaflow.operators.approx import approx_daily_active_users, approx_view_quantiles
+from aulaflow.operators.audience import audience_drift_run
 from aulaflow.operators.views import view_events
 from aulaflow.sources.catalog import Catalog
 
@@ -43,3 +47,25 @@ def test_view_quantile_ranks(spark, root):
         tol = F.greatest(F.lit(1), F.ceil(0.01 * F.col("users")))
         bad = span.filter((target < F.col("lo") - tol) | (target > F.col("hi") + tol))
         assert span.count() == q.count() and bad.count() == 0
+
+
+def test_audience_drift_is_within_its_error(spark, root):
+    found = {(r.courseid, r.period_end): r for r in audience_drift_run(spark, root).collect()}
+    day = F.to_date(F.timestamp_add("SECOND", F.col("timecreated") - 5 * 3600,
+                                    F.lit("1970-01-01").cast("timestamp_ntz")))
+    came = defaultdict(set)
+    for r in Catalog(spark, root).event_log.filter(
+            "action = 'viewed' AND target IN ('course', 'course_module') AND courseid != 0").select(
+            "courseid", "userid", day.alias("day")).distinct().collect():
+        came[r.courseid, r.day + dt.timedelta(days=-r.day.weekday() % 7)].add(r.userid)
+    expected, week = {}, dt.timedelta(days=7)
+    for course, end in list(came):
+        for monday in (end, end + week):
+            if dt.date(2025, 2, 17) <= monday <= dt.date(2025, 6, 9):
+                a, b = came.get((course, monday - week), set()), came.get((course, monday), set())
+                expected[course, monday] = (len(a), len(b), len(a - b), len(b - a), len(a | b))
+    assert found.keys() == expected.keys()
+    for key, (*exact, size) in expected.items():
+        r = found[key]
+        for estimate, n in zip((r.antes, r.ahora, r.perdidos, r.nuevos), exact):
+            assert abs(estimate - n) <= 0.05 * size + 1

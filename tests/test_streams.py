@@ -14,6 +14,7 @@ from aulaflow.runtime import fresh_dir
 from aulaflow.sinks.state import StateStore
 from aulaflow.sources.catalog import Catalog
 from aulaflow.streaming.changes import stream_changes
+from aulaflow.streaming.first_access import stream_first_access
 from aulaflow.streaming.weekly_access import stream_weekly_access, weekly_access_batch
 
 
@@ -46,6 +47,34 @@ def test_weekly_access_stream_equals_batch_across_splits_and_restart(spark):
     assert _same(got, want)
 
 
+def test_first_access_does_not_depend_on_batches_or_restarts(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    lms = Catalog(spark, root)
+    # The log of the enrolled users only, with some views moved near the bounds of a week.
+    log = lms.event_log.filter("action = 'viewed' OR id % 7 = 0")
+    once = fresh_dir(spark, "test_first_once")
+    log.repartition(1).write.parquet(f"{once}/log")
+    want = stream_first_access(spark, root, os.path.join(root, "registrar_change*.parquet"),
+                               f"{once}/log", once)
+    assert want.filter("primer_ingreso IS NOT NULL").count() > 0
+    src, parts = fresh_dir(spark, "test_first"), {}
+    for name, df, key in (("log", log, "id"), ("changes", lms.registrar_change, "seq")):
+        parts[name] = df.withColumn("_chunk", F.ntile(4).over(Window.orderBy(key)))
+
+    def arrive(name: str, chunk: int) -> None:
+        parts[name].filter(F.col("_chunk") == chunk).drop("_chunk").coalesce(1).write.mode(
+            "append").parquet(f"{src}/{name}")
+        time.sleep(0.05)
+
+    # The log runs ahead of the feed, then the feed ahead of the log.
+    for steps in ((("log", 1), ("log", 2), ("changes", 1)), (("changes", 2), ("changes", 3), ("changes", 4)),
+                  (("log", 3), ("log", 4))):
+        for step in steps:
+            arrive(*step)
+        got = stream_first_access(spark, root, f"{src}/changes", f"{src}/log", src, files_per_batch=1)
+    assert _same(got, want)
+
+
 def test_change_stream_equals_one_batch_run(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     lms = Catalog(spark, root)
