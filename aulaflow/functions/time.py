@@ -50,10 +50,12 @@ class Period:
     def days(self) -> int:
         return (self.end - self.start).days + 1
 
-    def contains(self, epoch: Column | str) -> Column:
-        """Half-open epoch range test; stays pushable to the scan."""
+    def contains(self, epoch: Column | str, keep_null: bool = False) -> Column:
+        """Half-open epoch range test; stays pushable to the scan.  With
+        ``keep_null``, rows without a time pass as well."""
         c = _col(epoch)
-        return (c >= F.lit(self.lo)) & (c < F.lit(self.hi))
+        inside = (c >= F.lit(self.lo)) & (c < F.lit(self.hi))
+        return inside | c.isNull() if keep_null else inside
 
     def log_rows(self, log, epoch: str = "timecreated"):
         """``log`` narrowed to the period.  A loaded log (partitioned by
@@ -186,24 +188,26 @@ def unset_date(epoch: Column | str, fallback: Column) -> Column:
     return F.when(c > 0, c).otherwise(fallback)
 
 
-def weekly_period(as_of: str | dt.date, tz: str = config.TIME_ZONE) -> Period:
-    """Tuesday to the Monday strictly before ``as_of``.
+def weekly_period(as_of: str | dt.date, tz: str = config.TIME_ZONE, after: bool = False) -> Period:
+    """Tuesday to the Monday strictly before ``as_of``, or strictly ``after`` it.
 
     A Thursday 2025-05-15 gives 2025-05-06 .. 2025-05-12; a Monday gives the
     week that ended the Monday before.
     """
     d = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     back = d.weekday() or 7  # days back to the Monday strictly before
-    end = d - dt.timedelta(days=back)
+    end = d + dt.timedelta(days=7 - d.weekday() if after else -back)
     return Period(end - dt.timedelta(days=6), end, tz)
 
 
 def cumulative_period(start: str | dt.date, as_of: str | dt.date,
-                      tz: str = config.TIME_ZONE) -> Period:
-    """A fixed start up to the Monday strictly before ``as_of``."""
-    end = weekly_period(as_of, tz).end
-    s = dt.date.fromisoformat(start) if isinstance(start, str) else start
-    return period(s, end, tz)
+                      tz: str = config.TIME_ZONE, until: str = "before") -> Period:
+    """A fixed start up to the Monday strictly ``before`` or ``after``
+    ``as_of``, or up to ``as_of`` itself (``now``)."""
+    if until not in ("before", "after", "now"):
+        raise ValueError(f"unknown end of the period: {until}")
+    end = as_of if until == "now" else weekly_period(as_of, tz, until == "after").end
+    return period(start, end, tz)
 
 
 def academic_week(epoch: Column | str, term_start: dt.date, weeks: int = config.TERM_WEEKS,

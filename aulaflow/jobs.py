@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aulaflow.operators import (activities, approx, audience, day_bitmaps, mail, membership, study_time,
                                 threads, views)
 from aulaflow.plans import (access, activity_reports, alignment, backfill, calendar_report,
-                            change_feed, exports, follow_up, mailbox, matrices, progress,
+                            change_feed, coverage, exports, follow_up, forums, mailbox, matrices, progress,
                             role_history, roster, scheduled_reports, typing_slips, weekly,
                             withdrawals)
 from aulaflow.sources import audit, event_log, ledger, registrar
@@ -104,6 +104,8 @@ JOBS: dict[str, Job] = {
     "mistyped_documents": typing_slips.mistyped_documents_run,
     "role_history": role_history.role_history_run,
     "course_progress": progress.course_progress_run,
+    "change_coverage": coverage.change_coverage_run,
+    "forum_response": forums.forum_response_run,
     "audience_drift": audience.audience_drift_run,
     "stream_first_access": first_access.stream_first_access_run,
     "export_csv": exports.export_csv_run,

@@ -9,8 +9,9 @@ with one sub-folder per non-empty audience.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aulaflow import config
@@ -36,22 +37,19 @@ def weekly_access_run(spark: SparkSession, root: str, out_dir: str,
     p = weekly_period(as_of)
     lms = Catalog(spark, root)
     daily = materialize(daily_views(lms.event_log, p), f"{out_dir}/_daily_views")
-    written = []
+    rows = []
     for name, build in REPORTS:
         report = build(lms, p, courses=courses, daily=daily)
         routed = report.withColumn("audience", F.explode(audience_column("rol_id", audiences)))
-        ordered = sort_report(routed, ("audience", *ORDER[name]))
+        # Counted on their way into the files, so that the report is computed once.
+        seen = Observation(f"{name} {uuid.uuid4().hex}")
+        ordered = sort_report(routed, ("audience", *ORDER[name])).observe(
+            seen, *[F.count_if(F.col("audience") == a).alias(f"n{i}") for i, a in enumerate(audiences)])
         write_csv(ordered, bundle_path(out_dir, f"acceso_{name}", p.start, p.end),
                   partition_by=["audience"])
-        written.append(routed.groupBy("audience").agg(F.count(F.lit(1)).alias("n"))
-                       .withColumn("report", F.lit(name)))
-    counts = written[0].unionByName(written[1])
-    every = spark.createDataFrame([(r, a) for r, _ in REPORTS for a in audiences],
-                                  "report string, audience string")
-    return (every.join(counts, ["report", "audience"], "left")
-            .select("report", "audience", F.lit(p.start).alias("period_start"),
-                    F.lit(p.end).alias("period_end"),
-                    F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_written")))
+        rows += [(name, a, p.start, p.end, seen.get[f"n{i}"]) for i, a in enumerate(audiences)]
+    return spark.createDataFrame(rows, "report string, audience string, period_start date, "
+                                       "period_end date, rows_written bigint")
 
 
 def weekly_access_run_default(spark: SparkSession, root: str) -> DataFrame:

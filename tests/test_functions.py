@@ -194,3 +194,30 @@ def test_legacy_calendar_leaves_a_day_unlabelled(spark):
                      "NO PRESENTADO"]
     assert legacy == ["SEMANA 16", "NO PRESENTADO", "SEMANA EXTRA", "SEMANA EXTRA",
                       "NO PRESENTADO"]
+
+
+def test_periods_that_end_after_the_run_date_or_on_it():
+    from aulaflow.functions.time import cumulative_period, weekly_period
+    for day, monday in (("2025-05-15", "2025-05-19"), ("2025-05-12", "2025-05-19"), ("2025-05-18", "2025-05-19")):
+        p = weekly_period(day, after=True)
+        assert (str(p.end), p.days) == (monday, 7)
+        assert str(cumulative_period("2025-02-03", day, until="after").end) == monday
+        assert str(cumulative_period("2025-02-03", day, until="now").end) == day
+
+
+def test_period_keeps_rows_without_a_time_on_request(spark):
+    from aulaflow.functions.time import period
+    p = period("2025-05-06", "2025-05-12")
+    rows = spark.createDataFrame([(p.lo,), (p.hi,), (None,)], "t bigint")
+    assert rows.filter(p.contains("t")).count() == 1
+    assert rows.filter(p.contains("t", keep_null=True)).count() == 2
+
+
+def test_audiences_by_role_names(spark):
+    from aulaflow.sinks.files import audience_column
+    rows = spark.createDataFrame([(3, "Profesor"), (5, "Student"), (4, "Profesor sin edición"), (9, None)],
+                                 "id int, name string")
+    found = rows.select("id", audience_column("id", {
+        "a": ("profesor",), "b": ("%prof%", 9), "todos": None}, "name").alias("a")).collect()
+    assert {r.id: r.a for r in found} == {3: ["a", "b", "todos"], 5: ["todos"], 4: ["b", "todos"],
+                                          9: ["b", "todos"]}

@@ -116,3 +116,11 @@ def test_outbox_routing(spark):
     test = notification_outbox(lms, _whole_feed_outcomes(lms), test_mode=True)
     assert test.filter(F.col("email") != config.TEST_EMAIL).count() == 0
     assert test.filter(~F.col("subject").startswith("[PRUEBA]")).count() == 0
+
+
+def test_excluded_period_id_needs_a_known_other_one(spark):
+    from aulaflow.sources.registrar import term_filter
+    rows = spark.createDataFrame([("2025-1 PREGRADO", "1"), ("2025-1 Pregrado", "2"), ("2025-1 PREGRADO", None)],
+                                 "periodoacademico string, idperiodoacademico string")
+    assert rows.filter(term_filter("2025-1", "pregrado")).count() == 3
+    assert [r[1] for r in rows.filter(term_filter("2025-1", "pregrado", "1")).collect()] == ["2"]
