@@ -88,10 +88,15 @@ def windows(texts: list[np.ndarray], most_lanes: int, end: int,
 
 def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities, and the logarithm of each row's sum of exponentials."""
-    top = logits.max(axis=1, keepdims=True)
+    ones = np.ones(logits.shape[1], np.float32)
+    top = logits.max(initial=0)  # one for all rows is faster, and enough unless a row is far below
     p = np.exp(logits - top)
-    total = p.sum(axis=1, keepdims=True)
-    return p / total, (np.log(total) + top)[:, 0]
+    total = p @ ones
+    if not total.all():
+        top = logits.max(axis=1)
+        p = np.exp(logits - top[:, None])
+        total = p @ ones
+    return p / total[:, None], np.log(total) + top
 
 
 def _recur(w: Weights, inputs: np.ndarray, goes_on: np.ndarray, state: np.ndarray,
@@ -126,20 +131,25 @@ def _output(w: Weights, h: np.ndarray, target: np.ndarray, grad: Weights | None
         grad.classes += h.T @ p
         grad.class_bias += p.sum(0)
         back = p @ w.classes.T
+    # Targets in order of class: a matrix product per class, all else at once.
     order = np.argsort(group, kind="stable")
-    ends = np.cumsum(np.bincount(group, minlength=len(w.class_bias)))
-    for c, at in enumerate(np.split(order, ends[:-1])):
-        if not len(at):
-            continue
-        own, wanted = h[at], member[at]
-        logits = own @ w.members[c] + w.member_bias[c]
-        p, total = _softmax(logits)
-        scores[at] += logits[np.arange(len(at)), wanted] - total
-        if grad is not None:
-            p[np.arange(len(at)), wanted] -= 1
-            grad.members[c] += own.T @ p
-            grad.member_bias[c] += p.sum(0)
-            back[at] += p @ w.members[c].T
+    ends = np.cumsum(np.bincount(group, minlength=len(w.class_bias))).tolist()
+    classes = [(c, a, b) for c, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+    h, group, member = h[order], group[order], member[order]
+    logits = np.empty((len(h), w.n_members), np.float32)
+    for c, a, b in classes:
+        np.matmul(h[a:b], w.members[c], out=logits[a:b])
+    logits += w.member_bias[group]
+    p, total = _softmax(logits)
+    scores[order] += logits[rows, member] - total
+    if grad is not None:
+        p[rows, member] -= 1
+        own = np.empty_like(h)
+        for c, a, b in classes:
+            grad.members[c] += h[a:b].T @ p[a:b]
+            grad.member_bias[c] += p[a:b].sum(0)
+            np.matmul(p[a:b], w.members[c].T, out=own[a:b])
+        back[order] += own
     return scores, back
 
 
@@ -156,12 +166,43 @@ def log_likelihoods(w: Weights, texts: list[np.ndarray], end: int,
     return sums
 
 
-def train(w: Weights, texts: list[np.ndarray], end: int, most_lanes: int = 64) -> Weights:
-    """One pass of truncated backpropagation over the texts, with Adam steps."""
-    grad = Weights(len(w.inputs), len(w.class_bias), w.hidden)
-    mean, square, k = np.zeros_like(w.flat), np.zeros_like(w.flat), w.hidden
+class Adam:
+    """Steps by running averages of the gradient and its square."""
+
+    def __init__(self, w: Weights):
+        self.mean, self.square, self.n = np.zeros_like(w.flat), np.zeros_like(w.flat), 0
+
+    def step(self, w: Weights, grad: np.ndarray) -> None:
+        """Change the weights; ``grad`` is used up."""
+        self.n += 1
+        self.mean *= 0.9
+        self.mean += 0.1 * grad
+        grad *= grad
+        grad *= 0.01
+        self.square *= 0.99
+        self.square += grad
+        np.sqrt(self.square, out=grad)
+        grad += 1e-8
+        np.divide(self.mean, grad, out=grad)
+        grad *= RATE / (1 + self.n / 2000) * np.sqrt(1 - 0.99 ** self.n) / (1 - 0.9 ** self.n)
+        w.flat -= grad
+
+
+def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    to[at[first]] += np.add.reduceat(rows[order], first)
+
+
+def train(w: Weights, texts: list[np.ndarray], end: int, most_lanes: int = 256,
+          adam: Adam | None = None) -> Weights:
+    """One pass of truncated backpropagation over whole texts; ``adam`` carries the
+    averages on from earlier texts."""
+    adam = adam or Adam(w)
+    grad, k = Weights(len(w.inputs), len(w.class_bias), w.hidden), w.hidden
     state = np.zeros((most_lanes, k), np.float32)
-    for n, (inputs, target, goes_on, _) in enumerate(windows(texts, most_lanes, end), 1):
+    for inputs, target, goes_on, _ in windows(texts, most_lanes, end):
         grad.flat[:] = 0
         kept: list = []
         states = _recur(w, inputs, goes_on, state[:inputs.shape[1]], kept)
@@ -180,10 +221,7 @@ def train(w: Weights, texts: list[np.ndarray], end: int, most_lanes: int = 64) -
             dstate = np.concatenate((dreset, dupdate, dnew * reset), axis=1)
             grad.state += h.T @ dstate
             later = (dh * update + dstate @ w.state.T) * goes_on[t, :, None]
-        np.add.at(grad.inputs, inputs.ravel(), by_input.reshape(-1, 3 * k))
+        _add_rows(grad.inputs, inputs.ravel(), by_input.reshape(-1, 3 * k))
         grad.flat /= target.size
-        mean += 0.1 * (grad.flat - mean)
-        square += 0.01 * (grad.flat ** 2 - square)
-        step = RATE / (1 + n / 2000) * np.sqrt(1 - 0.99 ** n) / (1 - 0.9 ** n)
-        w.flat -= step * mean / (np.sqrt(square) + 1e-8)
+        adam.step(w, grad.flat)
     return w

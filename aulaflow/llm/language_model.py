@@ -22,6 +22,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,6 @@ END = 0  # its symbol; as a word it is empty, which no word is
 LISTED = 2**18
 SMOOTH = 0.1
 PASSES = 2
-_CHUNK = 1000  # tokens; longer texts are learnt from in parts, so that lanes stay even
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -111,11 +111,12 @@ class Vocabulary:
     def look_up(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Symbols of a text's tokens, indexes of the listed ones, and all others."""
         tokens, index = _tokens(text), self.index
-        at = np.array([index.get(t, -1) for t in tokens], np.int32)
+        at = np.fromiter(map(index.get, tokens, repeat(-1)), np.int32, len(tokens))
         other = np.flatnonzero(at < 0)
         rare = [tokens[i] for i in other.tolist()]
         symbols = self._symbols[at] if len(index) else np.zeros(len(at), np.int32)
-        symbols[other] = [OWN + 1 + _group(w) if w else END for w in rare]
+        groups = np.fromiter(map(zlib.crc32, [w[-3:] for w in rare]), np.int64, len(rare)) % GROUPS
+        symbols[other] = np.where(np.fromiter(map(len, rare), np.int64, len(rare)) > 0, OWN + 1 + groups, END)
         return symbols, at[at >= 0], rare
 
 
@@ -153,11 +154,11 @@ def fit_model(training: DataFrame, known: Vocabulary) -> np.ndarray:
     def learner(start: np.ndarray) -> Callable:
         def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, tokens = gru.Weights(OWN + 1 + GROUPS, CLASSES).load(start), 0
+            adam = gru.Adam(model)
             for batch in batches:
                 texts = [known.look_up(t.as_py())[0] for t in batch.column("text")]
-                parts = [t[i:i + _CHUNK] for t in texts for i in range(0, len(t), _CHUNK)]
-                tokens += sum(map(len, parts))
-                gru.train(model, parts, END)
+                tokens += sum(map(len, texts))
+                gru.train(model, texts, END, adam=adam)
             if tokens:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(start), dtype=np.int32)),
