@@ -18,7 +18,7 @@ licence have no row; repeated ids are counted together.
 from __future__ import annotations
 
 import re
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ KNOWN = (
     ("ISC", "SPDX-License-Identifier: ISC"),
 )
 
-TEXTS = Path(__file__).with_name("license_texts")
+TEXTS = files("aulaflow.llm") / "license_texts"  # also where the package is a zip file
 # Other titles than the first line of the licence's text.
 TITLES = {
     "MIT": ("The MIT License", "The MIT License (MIT)"),
@@ -89,9 +89,12 @@ def _variants(license_id: str, text: str) -> set[str]:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """license_id and text of every known licence, notice and statement."""
     rows = list(KNOWN)
-    for file in sorted(TEXTS.glob("*/*.txt")):
-        name = file.parent.name
-        rows += [(name, t) for t in sorted(_variants(name, file.read_text(encoding="utf-8")))]
+    texts = [(folder.name, file.name, file.read_text(encoding="utf-8")) for folder in TEXTS.iterdir()
+             if folder.is_dir() for file in folder.iterdir() if file.name.endswith(".txt")]
+    if not texts:
+        raise FileNotFoundError("the package lacks its licence texts")
+    for name, _, text in sorted(texts):
+        rows += [(name, t) for t in sorted(_variants(name, text))]
     return spark.createDataFrame(rows, "license_id string, text string")
 
 

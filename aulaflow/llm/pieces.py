@@ -161,10 +161,9 @@ class Pieces(dict):
         # After a line break the library adds no blank of its own.
         expected = self.library.encode(["\n" + p for p in new], num_threads=1)
         for part, ids, found in zip(new, expected, own):
-            del ids[:2]
-            if found != ids:
+            if found != ids[2:]:
                 self.differing.add(part)
-            self[part] = tuple(ids)
+            self[part] = tuple(found)
 
     def _merge(self, symbols: list[str]) -> Iterator[int]:
         scores, n = self._scores, len(symbols)
