@@ -13,6 +13,9 @@ function of (spark, snapshot folder) that applies it to its whole table:
 - ``url_rules``: host and path rules on URLs
 - ``chat``: one training example per assistant turn
 - ``packing``: best-fit packing of token sequences
+- ``repeats``: removal of passages that earlier documents hold, by a radix sort of windows
+- ``lexical``: ranked lexical search over prefix trees of documents
+- ``hard_negatives``: hard negatives along lists shared by clusters of anchors
 
 Nothing outside this package imports it.
 """
