@@ -115,3 +115,14 @@ def test_legacy_fold_keeps_the_legacy_outcomes(spark):
     assert roles(fixed) == [(1, 5), (2, 9)]
     ids = [r.id for r in legacy.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_edges_between_holders_of_given_roles(spark, root):
+    from aulaflow.operators.mail import message_edges
+    from aulaflow.sources.catalog import Catalog
+    lms, roles = Catalog(spark, root), (3, 5)
+    held = {(r.userid, r.instanceid) for r in lms.role_assignment.where(
+        "contextlevel = 50 AND roleid IN (3, 5)").collect()}
+    every, some = ({tuple(r) for r in message_edges(lms, None, x).select(
+        "messageid", "sender", "recipient", "courseid").collect()} for x in (None, roles))
+    assert some == {e for e in every if (e[1], e[3]) in held and (e[2], e[3]) in held} != every
