@@ -11,8 +11,8 @@ Vectors of different norms are compared as if each had a further component that
 all norms equal; the largest inner product is then the smallest distance.
 
 Defined results: vectors that are null or zero, hold a null or a value that is not
-finite, have a null id, or another length than the one with the smallest id take no
-part; equal scores go by id; a query with fewer candidates than asked for gets them
+finite, have a null id, or another length than most (of equally many, the greater one)
+take no part; equal scores go by id; a query with fewer candidates than asked for gets them
 all; an empty table gives an empty result.
 """
 
@@ -43,8 +43,9 @@ def usable_vectors(table: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull()
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0))
-    first = rows.agg(F.min_by(F.size("vector"), "vec_id")).first()[0]
-    return rows.where(F.size("vector") == F.lit(first))
+    usual = rows.groupBy(F.size("vector").alias("length")).count().orderBy(
+        F.desc("count"), F.desc("length")).first()
+    return rows.where(F.size("vector") == F.lit(usual["length"] if usual else 0))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

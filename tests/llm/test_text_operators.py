@@ -320,3 +320,11 @@ def test_quality_model_learns_an_interaction(spark, none):
     assert ((model.score(x[3000:]) > 0.5) == y[3000:]).mean() > 0.9
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     assert quality.quality_scores(none, labels).count() == 0
+
+
+def test_one_short_vector_does_not_set_the_length(spark):
+    rows = [(0, [1.0])] + [(i, [float(i), 1.0, 2.0]) for i in range(1, 30)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    assert vectors.usable_vectors(table).count() == 29
+    found = vectors.search_table(table, "vec_id = 3", 2).collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in found] == [(3, 1, 29, 92.0), (3, 2, 28, 89.0)]
