@@ -3,7 +3,8 @@
 Texts are sequences of symbols.  The probability of the next symbol is that of its class
 times that of the symbol within its class, so a step computes two short softmaxes instead
 of one over all symbols.  Many texts run side by side in lanes; the state is zero where a
-text begins and carried from window to window until it ends.
+text begins and carried from window to window until it ends.  States have one row per
+unit and one column per lane, so that numpy works along whole rows of lanes.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ class Weights:
         members = symbols // classes
         self.shapes = {
             "inputs": (symbols, 3 * hidden), "state": (hidden, 3 * hidden),
-            "classes": (hidden, classes), "class_bias": (classes,),
-            "members": (classes, hidden, members), "member_bias": (classes, members)}
+            "to_classes": (hidden + 1, classes),  # biases in the last row
+            "to_members": (classes, hidden + 1, members)}
         self.hidden, self.n_members = hidden, members
         self.load(np.zeros(sum(map(np.prod, self.shapes.values())), np.float32))
 
@@ -38,6 +39,8 @@ class Weights:
             size = int(np.prod(shape))
             setattr(self, name, self.flat[at:at + size].reshape(shape))
             at += size
+        self.classes, self.class_bias = self.to_classes[:-1], self.to_classes[-1]
+        self.members, self.member_bias = self.to_members[:, :-1], self.to_members[:, -1]
         return self
 
     def start(self, frequencies: np.ndarray, seed: int = 0) -> "Weights":
@@ -69,99 +72,118 @@ def windows(texts: list[np.ndarray], most_lanes: int, end: int,
     """Inputs, targets, whether the state goes on, and each target's text, as arrays of
     (steps, lanes); later windows have fewer lanes.  A text's first input is ``end``."""
     dealt = list(lanes(texts, most_lanes))
-    targets = [np.concatenate([texts[i] for i in lane]) for lane in dealt]
-    owners = [np.repeat(lane, [len(texts[i]) for i in lane]) for lane in dealt]
-    sizes = np.array([len(t) for t in targets])
-    at = 0
-    while len(sizes) and at < sizes[0]:
+    order = [i for lane in dealt for i in lane if len(texts[i])]
+    if not order:
+        return
+    lengths = np.array([len(texts[i]) for i in order])
+    symbols, owners = np.concatenate([texts[i] for i in order]), np.repeat(order, lengths)
+    begins = np.cumsum(lengths) - lengths
+    before, inside = np.roll(symbols, 1), np.ones(len(symbols), bool)
+    before[begins], inside[begins] = end, False
+    sizes = np.array([sum(len(texts[i]) for i in lane) for lane in dealt])
+    starts, at = np.cumsum(sizes) - sizes, 0
+    while at < sizes[0]:
         n = int((sizes > at).sum())
         steps = min(WINDOW, int(sizes[n - 1]) - at)
-        target = np.stack([t[at:at + steps] for t in targets[:n]], axis=1)
-        owner = np.stack([o[at:at + steps] for o in owners[:n]], axis=1)
-        before = [(t[at - 1], o[at - 1]) if at else (end, -1)
-                  for t, o in zip(targets[:n], owners[:n])]
-        inputs = np.vstack([[b[0] for b in before], target[:-1]])
-        goes_on = np.vstack([[b[1] for b in before], owner[:-1]]) == owner
-        yield np.where(goes_on, inputs, end), target, goes_on, owner
+        cells = starts[:n] + np.arange(at, at + steps)[:, None]
+        yield before[cells], symbols[cells], inside[cells], owners[cells]
         at += steps
 
 
-def _softmax(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities, and the logarithm of each row's sum of exponentials."""
+def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exponentials in proportion to the probabilities, each row's sum of them, and the
+    logarithm of the sum of the logits' own exponentials."""
     ones = np.ones(logits.shape[1], np.float32)
     top = logits.max(initial=0)  # one for all rows is faster, and enough unless a row is far below
-    p = np.exp(logits - top)
+    p = logits - top
+    np.exp(p, out=p)
     total = p @ ones
     if not total.all():
         top = logits.max(axis=1)
         p = np.exp(logits - top[:, None])
         total = p @ ones
-    return p / total[:, None], np.log(total) + top
+    return p, total, np.log(total) + top
 
 
 def _recur(w: Weights, inputs: np.ndarray, goes_on: np.ndarray, state: np.ndarray,
            kept: list | None = None) -> np.ndarray:
-    """States after each step of a window; ``kept`` collects what gradients need."""
+    """States after each step of a window, as (steps, units, lanes); ``kept`` collects
+    what gradients need."""
     h, k = state, w.hidden
-    states = np.empty((*inputs.shape, k), np.float32)
-    for t, symbols in enumerate(inputs):
-        h = h * goes_on[t, :, None]
-        x, s = w.inputs[symbols], h @ w.state
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, :2 * k] + s[:, :2 * k]))
-        reset, update, own = gates[:, :k], gates[:, k:], s[:, 2 * k:]
-        new = np.tanh(x[:, 2 * k:] + reset * own)
+    states = np.empty((len(inputs), k, inputs.shape[1]), np.float32)
+    given = np.ascontiguousarray(w.inputs[inputs].transpose(0, 2, 1))
+    from_state = np.ascontiguousarray(w.state.T)
+    for t, x in enumerate(given):
+        h = h * goes_on[t]
+        s = from_state @ h
+        gates, own = x[:2 * k], s[2 * k:]
+        gates += s[:2 * k]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        new = gates[:k] * own
+        new += x[2 * k:]
+        np.tanh(new, out=new)
         if kept is not None:
-            kept.append((h, reset, update, own, new))
-        h = states[t] = new + update * (h - new)
+            kept.append((h, gates[:k], gates[k:], own, new))
+        h = np.subtract(h, new, out=states[t])
+        h *= gates[k:]
+        h += new
     return states
 
 
-def _output(w: Weights, h: np.ndarray, target: np.ndarray, grad: Weights | None = None,
+def _output(w: Weights, states: np.ndarray, target: np.ndarray, grad: Weights | None = None,
             ) -> tuple[np.ndarray, np.ndarray | None]:
-    """Natural log-probability of each target; with ``grad`` also the loss's gradient by
-    the states, adding the weights' gradients to ``grad``."""
-    group, member = np.divmod(target, w.n_members)
-    rows = np.arange(len(target))
-    logits = h @ w.classes + w.class_bias
-    p, total = _softmax(logits)
-    scores = logits[rows, group] - total
-    back = None
-    if grad is not None:
-        p[rows, group] -= 1
-        grad.classes += h.T @ p
-        grad.class_bias += p.sum(0)
-        back = p @ w.classes.T
+    """Natural log-probability of each target, in the order of ``target.ravel()``; with
+    ``grad`` also the loss's gradient by the states, adding the weights' gradients to
+    ``grad``."""
+    steps, k, lanes = states.shape
     # Targets in order of class: a matrix product per class, all else at once.
-    order = np.argsort(group, kind="stable")
+    group, member = np.divmod(target.ravel(), w.n_members)
+    order = np.argsort(group.astype(np.int16), kind="stable")
     ends = np.cumsum(np.bincount(group, minlength=len(w.class_bias))).tolist()
     classes = [(c, a, b) for c, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
-    h, group, member = h[order], group[order], member[order]
-    logits = np.empty((len(h), w.n_members), np.float32)
+    h = np.ones((steps, lanes, k + 1), np.float32)  # the last column meets the biases
+    h[:, :, :k] = states.transpose(0, 2, 1)
+    h = h.reshape(-1, k + 1)[order]
+    group, member, rows = group[order], member[order], np.arange(target.size)
+
+    logits = h @ w.to_classes
+    inner = np.empty((len(h), w.n_members), np.float32)
+    for c, a, b in classes:
+        np.matmul(h[a:b], w.to_members[c], out=inner[a:b])
+    p, total, log_total = _exponentials(logits)
+    q, inner_total, log_inner_total = _exponentials(inner)
+    scores = np.empty(len(h), np.float32)
+    scores[order] = logits[rows, group] - log_total + inner[rows, member] - log_inner_total
+    if grad is None:
+        return scores, None
+
+    p *= (1 / total)[:, None]
+    q *= (1 / inner_total)[:, None]
+    p[rows, group] -= 1
+    q[rows, member] -= 1
+    grad.to_classes += h.T @ p
+    own = np.empty((len(h), k), np.float32)
     for c, a, b in classes:
-        np.matmul(h[a:b], w.members[c], out=logits[a:b])
-    logits += w.member_bias[group]
-    p, total = _softmax(logits)
-    scores[order] += logits[rows, member] - total
-    if grad is not None:
-        p[rows, member] -= 1
-        own = np.empty_like(h)
-        for c, a, b in classes:
-            grad.members[c] += h[a:b].T @ p[a:b]
-            grad.member_bias[c] += p[a:b].sum(0)
-            np.matmul(p[a:b], w.members[c].T, out=own[a:b])
-        back[order] += own
-    return scores, back
+        grad.to_members[c] += h[a:b].T @ q[a:b]
+        np.matmul(q[a:b], w.members[c].T, out=own[a:b])
+    own += p @ w.classes.T
+    back = np.empty_like(own)
+    back[order] = own
+    return scores, np.ascontiguousarray(back.reshape(steps, lanes, k).transpose(0, 2, 1))
 
 
 def log_likelihoods(w: Weights, texts: list[np.ndarray], end: int,
                     most_lanes: int = 512) -> np.ndarray:
     """Natural log-probability of each whole text (symbols, ``end`` last)."""
     sums = np.zeros(len(texts))
-    state = np.zeros((most_lanes, w.hidden), np.float32)
+    state = np.zeros((w.hidden, most_lanes), np.float32)
     for inputs, target, goes_on, owner in windows(texts, most_lanes, end):
-        states = _recur(w, inputs, goes_on, state[:inputs.shape[1]])
+        states = _recur(w, inputs, goes_on, state[:, :inputs.shape[1]])
         state = states[-1]
-        scores, _ = _output(w, states.reshape(-1, w.hidden), target.ravel())
+        scores, _ = _output(w, states, target)
         sums += np.bincount(owner.ravel(), scores, len(texts))
     return sums
 
@@ -191,7 +213,7 @@ class Adam:
 def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     order = np.argsort(at, kind="stable")
     at = at[order]
-    first = np.flatnonzero(np.diff(at, prepend=-1))
+    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
     to[at[first]] += np.add.reduceat(rows[order], first)
 
 
@@ -201,26 +223,32 @@ def train(w: Weights, texts: list[np.ndarray], end: int, most_lanes: int = 256,
     averages on from earlier texts."""
     adam = adam or Adam(w)
     grad, k = Weights(len(w.inputs), len(w.class_bias), w.hidden), w.hidden
-    state = np.zeros((most_lanes, k), np.float32)
+    state = np.zeros((k, most_lanes), np.float32)
     for inputs, target, goes_on, _ in windows(texts, most_lanes, end):
         grad.flat[:] = 0
         kept: list = []
-        states = _recur(w, inputs, goes_on, state[:inputs.shape[1]], kept)
+        states = _recur(w, inputs, goes_on, state[:, :inputs.shape[1]], kept)
         state = states[-1]
-        _, back = _output(w, states.reshape(-1, k), target.ravel(), grad)
-        back = back.reshape(states.shape)
-        by_input = np.empty((*inputs.shape, 3 * k), np.float32)
+        _, back = _output(w, states, target, grad)
+        # Gradients by what enters the gates and the new state, from the input's side ...
+        by_input = np.empty((len(inputs), 3 * k, inputs.shape[1]), np.float32)
+        by_state = np.empty_like(by_input[0])  # ... and from the last state's
         later = np.zeros_like(state)
         for t in range(len(inputs) - 1, -1, -1):
             h, reset, update, own, new = kept[t]
-            dh = back[t] + later
-            dnew = dh * (1 - update) * (1 - new * new)
-            dreset = dnew * own * reset * (1 - reset)
-            dupdate = dh * (h - new) * update * (1 - update)
-            by_input[t] = np.concatenate((dreset, dupdate, dnew), axis=1)
-            dstate = np.concatenate((dreset, dupdate, dnew * reset), axis=1)
-            grad.state += h.T @ dstate
-            later = (dh * update + dstate @ w.state.T) * goes_on[t, :, None]
+            dh, entry = back[t], by_input[t]
+            dh += later
+            passed = dh * update
+            dnew = np.multiply(dh - passed, 1 - new * new, out=entry[2 * k:])
+            np.multiply(dnew, reset, out=by_state[2 * k:])
+            np.multiply(by_state[2 * k:] * own, 1 - reset, out=entry[:k])
+            np.multiply(passed * (h - new), 1 - update, out=entry[k:2 * k])
+            by_state[:2 * k] = entry[:2 * k]
+            grad.state += h @ by_state.T
+            later = w.state @ by_state
+            later += passed
+            later *= goes_on[t]
+        by_input = by_input.transpose(0, 2, 1)
         _add_rows(grad.inputs, inputs.ravel(), by_input.reshape(-1, 3 * k))
         grad.flat /= target.size
         adam.step(w, grad.flat)

@@ -7,7 +7,8 @@ times the word's share of the group's counts.  So every text has a probability,
 were never seen included.  A text without context, the base, is scored by counts alone.
 
 The counts of the ``LISTED`` most frequent words go to every task; all other words of a
-text meet their counts in a join.  The recurrent weights are learnt side by side, each task
+text meet their counts in a join.  Each text is looked up once and stored as symbols, from
+which the model learns and scores.  The recurrent weights are learnt side by side, each task
 from its own documents, and averaged after each of ``PASSES`` passes.  Each pass reads its
 own part of the training documents, and together they read every one once.
 
@@ -38,6 +39,7 @@ END = 0  # its symbol; as a word it is empty, which no word is
 LISTED = 2**18
 SMOOTH = 0.1
 PASSES = 2
+SYMBOL = np.dtype("<u2")
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -147,8 +149,48 @@ def _averaged(rows: DataFrame) -> np.ndarray | None:
     return means.column("mean").to_numpy()[np.argsort(means.column("at").to_numpy())]
 
 
+def text_symbols(docs: DataFrame, known: Vocabulary) -> DataFrame:
+    """The texts as symbols of the recurrent model, two bytes each, with all that word
+    statistics add to their scores, and the words that are not listed (``others``)."""
+    def read_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
+        logs = np.log10(known.counts + SMOOTH)
+        group_total = np.log10(known.group_counts + SMOOTH * (known.group_sizes + 1))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            texts, rares, rows = [], [], []
+            for text in batch.column("text"):
+                symbols, listed, rare = known.look_up(text.as_py())
+                own = known._symbols[listed] <= OWN
+                groups = symbols[symbols > OWN] - OWN - 1
+                texts.append(symbols.astype(SYMBOL).tobytes())
+                rares.append([{"word": w, "times": k} for w, k in Counter(rare).items()])
+                rows.append((len(symbols), len(listed), logs[listed].sum(),
+                             logs[listed[~own]].sum() - group_total[groups].sum()))
+            n, listed, base, inner = map(np.array, zip(*rows))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(row, row + len(n))), batch.column("doc_id"),
+                 batch.column("held_out"), pa.array(n), pa.array(listed),
+                 pa.array(base - n * np.log10(known.base_total)), pa.array(inner),
+                 pa.array(texts, pa.binary()),
+                 pa.array(rares, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))],
+                names=["row", "doc_id", "held_out", "n_tokens", "n_listed", "base", "within",
+                       "symbols", "others"])
+            row += len(n)
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "held_out", text_bytes()).mapInArrow(
+        read_texts, "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_listed bigint, "
+                    "base double, within double, symbols binary, "
+                    "others array<struct<word: binary, times: bigint>>")
+
+
+def _sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(s.as_py(), SYMBOL) for s in batch.column("symbols")]
+
+
 def fit_model(training: DataFrame, known: Vocabulary) -> np.ndarray:
-    """Weights of the recurrent model, as one array."""
+    """Weights of the recurrent model, as one array; ``training`` holds ``text_symbols``."""
     weights = gru.Weights(OWN + 1 + GROUPS, CLASSES).start(known.frequencies()).flat
 
     def learner(start: np.ndarray) -> Callable:
@@ -156,7 +198,7 @@ def fit_model(training: DataFrame, known: Vocabulary) -> np.ndarray:
             model, tokens = gru.Weights(OWN + 1 + GROUPS, CLASSES).load(start), 0
             adam = gru.Adam(model)
             for batch in batches:
-                texts = [known.look_up(t.as_py())[0] for t in batch.column("text")]
+                texts = _sequences(batch)
                 tokens += sum(map(len, texts))
                 gru.train(model, texts, END, adam=adam)
             if tokens:
@@ -168,68 +210,45 @@ def fit_model(training: DataFrame, known: Vocabulary) -> np.ndarray:
         return learn
 
     for number in range(PASSES):
-        part = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(PASSES)) == number)
-        means = _averaged(part.select(text_bytes()).mapInArrow(
+        part = training.where(F.pmod(F.xxhash64("doc_id", "symbols"), F.lit(PASSES)) == number)
+        means = _averaged(part.select("symbols").mapInArrow(
             learner(weights), "at int, value double, tokens bigint"))
         weights = weights if means is None else means.astype(np.float32)
     return weights
 
 
-def _scorer(known: Vocabulary, weights: np.ndarray) -> Callable:
-    """Scores without the counts of the words that are not listed, and those words."""
+def _scorer(weights: np.ndarray) -> Callable:
+    """Adds the recurrent model's part of each text's score."""
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = gru.Weights(OWN + 1 + GROUPS, CLASSES).load(weights)
-        row = TaskContext.get().partitionId() << 40
-        logs = np.log10(known.counts + SMOOTH)
-        group_total = np.log10(known.group_counts + SMOOTH * (known.group_sizes + 1))
         for batch in batches:
-            texts, rares, rows = [], [], []
-            for text in batch.column("text"):
-                symbols, listed, rare = known.look_up(text.as_py())
-                own = known._symbols[listed] <= OWN
-                groups = symbols[symbols > OWN] - OWN - 1
-                texts.append(symbols)
-                rares.append(list(Counter(rare).items()))
-                rows.append((len(symbols), len(listed), logs[listed].sum(),
-                             logs[listed[~own]].sum() - group_total[groups].sum()))
-            if not rows:
-                continue
-            n, listed, base, inner = map(np.array, zip(*rows))
-            recurrent = gru.log_likelihoods(model, texts, END) / np.log(10)
+            recurrent = gru.log_likelihoods(model, _sequences(batch), END) / np.log(10)
+            names = ["row", "doc_id", "held_out", "n_tokens", "n_listed", "base"]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(n))), batch.column("doc_id"), pa.array(n),
-                 pa.array(listed), pa.array(base - n * np.log10(known.base_total)),
-                 pa.array(recurrent + inner),
-                 pa.array([[{"word": w, "times": k} for w, k in r] for r in rares],
-                          pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))],
-                names=["row", "doc_id", "n_tokens", "n_listed", "base", "score", "others"])
-            row += len(n)
+                [*map(batch.column, names), pa.array(batch.column("within").to_numpy() + recurrent)],
+                names=[*names, "score"])
     return score
 
 
 def text_likelihoods(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text of ``docs``, learning from those that are not ``held_out``:
     log10 probabilities by counts (``base_score``) and by the model (``score``)."""
-    held = F.coalesce(held_out, F.lit(False))
-    training = docs.where(~held)
-    counts = store(word_counts(training), "word_counts")
+    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    counts = store(word_counts(docs.where("not held_out")), "word_counts")
     known = vocabulary(counts)
-    weights = fit_model(training, known)
-    scored = store(docs.select("doc_id", held.alias("held_out"), text_bytes()).select(
-        F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "held_out").alias("doc_id"),
-        "text").mapInArrow(_scorer(known, weights), (
-            "row bigint, doc_id struct<doc_id: bigint, held_out: boolean>, n_tokens bigint, "
-            "n_listed bigint, base double, score double, "
-            "others array<struct<word: binary, times: bigint>>")), "text_scores")
-    others = scored.select("row", F.inline("others")).join(
-        counts.select("word", "n"), "word", "left")
+    texts = store(text_symbols(docs, known), "text_symbols")
+    weights = fit_model(texts.where("not held_out"), known)
+    scored = store(texts.drop("others").mapInArrow(_scorer(weights), (
+        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_listed bigint, "
+        "base double, score double")), "text_scores")
+    others = texts.select("row", F.inline("others")).join(counts.select("word", "n"), "word", "left")
     seen = F.coalesce("n", F.lit(0))
     sums = others.groupBy("row").agg(
         F.sum(F.col("times") * F.log10(seen + SMOOTH)).alias("logs"),
         F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"))
     logs = F.coalesce("logs", F.lit(0.0))
-    return scored.drop("others").join(sums, "row", "left").select(
-        "doc_id.doc_id", "doc_id.held_out", "n_tokens",
+    return scored.join(sums, "row", "left").select(
+        "doc_id", "held_out", "n_tokens",
         (F.col("n_listed") + F.coalesce("n_known", F.lit(0))).alias("n_known"),
         F.lit(known.total).cast("bigint").alias("train_tokens"),
         (F.col("base") + logs).alias("base_score"), (F.col("score") + logs).alias("score"))

@@ -308,7 +308,8 @@ def test_recurrent_weights_learn_from_every_training_text(spark, monkeypatch):
         return averaged(means)
 
     monkeypatch.setattr(language_model, "_averaged", watched)
-    language_model.fit_model(docs, known)
+    texts = language_model.text_symbols(docs.selectExpr("*", "false AS held_out"), known)
+    language_model.fit_model(texts, known)
     assert sum(tokens) == known.total and min(tokens) > 0
 
 
