@@ -20,19 +20,18 @@ empty table gives an empty result.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulaflow.llm import gru
-from aulaflow.llm.common import read, store, text_bytes
+from aulaflow.llm.common import read, store
 
 CLASSES, OWN, GROUPS = 32, 767, 256  # with the end token: classes of equal size
 END = 0  # its symbol; as a word it is empty, which no word is
@@ -42,28 +41,34 @@ PASSES = 2
 SYMBOL = np.dtype("<u2")
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    """Words in lower case (A-Z only), then the end."""
-    return [*text.lower().split(), b""]
+def _text() -> Column:
+    return F.coalesce("text", F.lit("")).alias("text")
 
 
-def _group(word: bytes) -> int:
-    return zlib.crc32(word[-3:]) % GROUPS
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """Each text's words in lower case (A-Z only), then the end, as binary values."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    ended = pc.binary_join_element_wise(texts, "", " ")  # what follows the last space is the end
+    lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), texts, ended))
+    return lists.cast(pa.list_(pa.binary()))
+
+
+def _groups(words: pa.Array) -> np.ndarray:
+    """The group of each word, by the CRC-32 of its last three bytes."""
+    endings = pc.binary_slice(words, -3).dictionary_encode()
+    groups = np.array([zlib.crc32(e) % GROUPS for e in endings.dictionary.to_pylist()], np.int32)
+    return groups[endings.indices.to_numpy()]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n, grp) over all texts of ``docs``; the end token is the empty word."""
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter = Counter()
-            for text in batch.column("text"):
-                seen.update(_tokens(text.as_py()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())],
-                names=["word", "n"])
+            seen = pc.value_counts(_tokens(batch.column("text")).flatten())
+            yield pa.RecordBatch.from_arrays(seen.flatten(), names=["word", "n"])
 
     ending = F.expr("substring(word, greatest(length(word) - 2, 1), 3)")
-    return docs.select(text_bytes()).mapInArrow(counts, "word binary, n bigint").groupBy(
+    return docs.select(_text()).mapInArrow(counts, "word binary, n bigint").groupBy(
         "word").agg(F.sum("n").alias("n")).withColumn(
         "grp", (F.crc32(ending) % GROUPS).cast("int"))
 
@@ -80,22 +85,11 @@ class Vocabulary:
     group_sizes: np.ndarray
 
     def __post_init__(self) -> None:
-        self._index: dict[bytes, int] | None = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_index": None}
-
-    @property
-    def index(self) -> dict[bytes, int]:
-        if self._index is None:
-            self._index = {w: i for i, w in enumerate(self.words.to_pylist())}
-            own = [w for w in self.words[:OWN + 1].to_pylist() if w][:OWN]
-            self._symbols = np.array([OWN + 1 + _group(w) for w in self._index], np.int32)
-            for symbol, word in enumerate(own, 1):
-                self._symbols[self._index[word]] = symbol
-            if b"" in self._index:
-                self._symbols[self._index[b""]] = END
-        return self._index
+        """Give each listed word its symbol."""
+        self.symbols = OWN + 1 + _groups(self.words)
+        filled = np.flatnonzero(pc.not_equal(self.words, b"").to_numpy(zero_copy_only=False))[:OWN]
+        self.symbols[filled] = np.arange(1, len(filled) + 1)
+        self.symbols[pc.equal(self.words, b"").to_numpy(zero_copy_only=False)] = END
 
     @property
     def base_total(self) -> float:
@@ -105,22 +99,10 @@ class Vocabulary:
     def frequencies(self) -> np.ndarray:
         """Training tokens of each symbol."""
         own = np.zeros(OWN + 1)
-        for word, i in list(self.index.items())[:OWN + 2]:
-            if self._symbols[i] <= OWN:
-                own[self._symbols[i]] = self.counts[i]
+        alone = self.symbols <= OWN
+        own[self.symbols[alone]] = self.counts[alone]
         return np.concatenate((own, self.group_counts)) + SMOOTH
 
-    def look_up(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Symbols of a text's tokens, indexes of the listed ones, and all others."""
-        tokens, index = _tokens(text), self.index
-        at = np.fromiter(map(index.get, tokens, repeat(-1)), np.int32, len(tokens))
-        other = np.flatnonzero(at < 0)
-        rare = [tokens[i] for i in other.tolist()]
-        symbols = self._symbols[at] if len(index) else np.zeros(len(at), np.int32)
-        groups = np.fromiter(map(zlib.crc32, [w[-3:] for w in rare]), np.int64, len(rare)) % GROUPS
-        symbols[other] = np.where(np.fromiter(map(len, rare), np.int64, len(rare)) > 0, OWN + 1 + groups, END)
-        return symbols, at[at >= 0], rare
-
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """``counts``: a stored table of ``word_counts``."""
@@ -136,8 +118,9 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     end = [i for i, w in enumerate(words[:OWN + 1].to_pylist()) if not w]
     total = int(sums.sum()) + (counts.where("word = X''").agg(F.sum("n")).first()[0] or 0)
     for i, word in enumerate([w for w in words[:OWN + 1].to_pylist() if w][:OWN]):
-        sums[_group(word)] -= n[i + bool(end and i >= end[0])]
-        sizes[_group(word)] -= 1
+        group = zlib.crc32(word[-3:]) % GROUPS
+        sums[group] -= n[i + bool(end and i >= end[0])]
+        sizes[group] -= 1
     return Vocabulary(words, n, total, distinct, sums, sizes)
 
 
@@ -157,29 +140,41 @@ def text_symbols(docs: DataFrame, known: Vocabulary) -> DataFrame:
         logs = np.log10(known.counts + SMOOTH)
         group_total = np.log10(known.group_counts + SMOOTH * (known.group_sizes + 1))
         for batch in batches:
-            if not batch.num_rows:
+            rows = batch.num_rows
+            if not rows:
                 continue
-            texts, rares, rows = [], [], []
-            for text in batch.column("text"):
-                symbols, listed, rare = known.look_up(text.as_py())
-                own = known._symbols[listed] <= OWN
-                groups = symbols[symbols > OWN] - OWN - 1
-                texts.append(symbols.astype(SYMBOL).tobytes())
-                rares.append([{"word": w, "times": k} for w, k in Counter(rare).items()])
-                rows.append((len(symbols), len(listed), logs[listed].sum(),
-                             logs[listed[~own]].sum() - group_total[groups].sum()))
-            n, listed, base, inner = map(np.array, zip(*rows))
+            lists = _tokens(batch.column("text"))
+            words, n = lists.flatten(), pc.list_value_length(lists).to_numpy()
+            text = np.repeat(np.arange(rows), n)
+            at = pc.index_in(words, value_set=known.words).fill_null(-1).to_numpy()
+            listed = at >= 0
+            rare, symbols = words.filter(pa.array(~listed)), np.empty(len(at), np.int32)
+            symbols[listed] = known.symbols[at[listed]]
+            symbols[~listed] = np.where(pc.equal(rare, b"").to_numpy(zero_copy_only=False), END,
+                                        OWN + 1 + _groups(rare))
+
+            grouped = symbols > OWN
+            within = np.zeros(len(at))
+            within[grouped & listed] = logs[at[grouped & listed]]
+            within[grouped] -= group_total[symbols[grouped] - OWN - 1]
+            # Equal rare words of a text count together; first met, first listed keeps texts in order.
+            others = pa.table({"text": text[~listed], "word": rare}).group_by(
+                ["text", "word"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+            met = np.bincount(others.column("text").to_numpy(), minlength=rows)
+            pairs = pa.StructArray.from_arrays(
+                [others.column(c).combine_chunks() for c in ("word", "count_all")], names=["word", "times"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(n))), batch.column("doc_id"),
-                 batch.column("held_out"), pa.array(n), pa.array(listed),
-                 pa.array(base - n * np.log10(known.base_total)), pa.array(inner),
-                 pa.array(texts, pa.binary()),
-                 pa.array(rares, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))],
+                [pa.array(np.arange(row, row + rows)), batch.column("doc_id"), batch.column("held_out"),
+                 pa.array(n, pa.int64()), pa.array(np.bincount(text[listed], minlength=rows)),
+                 pa.array(np.bincount(text[listed], logs[at[listed]], rows) - n * np.log10(known.base_total)),
+                 pa.array(np.bincount(text, within, rows)),
+                 pa.array([s.tobytes() for s in np.split(symbols.astype(SYMBOL), np.cumsum(n)[:-1])], pa.binary()),
+                 pa.ListArray.from_arrays(np.append(0, np.cumsum(met)).astype(np.int32), pairs)],
                 names=["row", "doc_id", "held_out", "n_tokens", "n_listed", "base", "within",
                        "symbols", "others"])
-            row += len(n)
+            row += rows
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "held_out", text_bytes()).mapInArrow(
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "held_out", _text()).mapInArrow(
         read_texts, "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_listed bigint, "
                     "base double, within double, symbols binary, "
                     "others array<struct<word: binary, times: bigint>>")
