@@ -17,6 +17,7 @@ import numpy as np
 HIDDEN = 16
 WINDOW = 16  # steps through which gradients flow back
 RATE = 0.01
+LOG2_E = np.float32(np.log2(np.e))
 
 
 class Weights:
@@ -90,19 +91,19 @@ def windows(texts: list[np.ndarray], most_lanes: int, end: int,
         at += steps
 
 
-def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Exponentials in proportion to the probabilities, each row's sum of them, and the
-    logarithm of the sum of the logits' own exponentials."""
+def _powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Powers of two in proportion to the probabilities, each row's sum of them, and the
+    binary logarithm of the sum of the logits' own powers."""
     ones = np.ones(logits.shape[1], np.float32)
     top = logits.max(initial=0)  # one for all rows is faster, and enough unless a row is far below
     p = logits - top
-    np.exp(p, out=p)
+    np.exp2(p, out=p)
     total = p @ ones
     if not total.all():
         top = logits.max(axis=1)
-        p = np.exp(logits - top[:, None])
+        p = np.exp2(logits - top[:, None])
         total = p @ ones
-    return p, total, np.log(total) + top
+    return p, total, np.log2(total) + top
 
 
 def _recur(w: Weights, inputs: np.ndarray, goes_on: np.ndarray, state: np.ndarray,
@@ -149,14 +150,15 @@ def _output(w: Weights, states: np.ndarray, target: np.ndarray, grad: Weights |
     h = h.reshape(-1, k + 1)[order]
     group, member, rows = group[order], member[order], np.arange(target.size)
 
-    logits = h @ w.to_classes
+    # Logits to base two, whose powers are faster.
+    logits, to_members = h @ (w.to_classes * LOG2_E), w.to_members * LOG2_E
     inner = np.empty((len(h), w.n_members), np.float32)
     for c, a, b in classes:
-        np.matmul(h[a:b], w.to_members[c], out=inner[a:b])
-    p, total, log_total = _exponentials(logits)
-    q, inner_total, log_inner_total = _exponentials(inner)
+        np.matmul(h[a:b], to_members[c], out=inner[a:b])
+    p, total, log_total = _powers(logits)
+    q, inner_total, log_inner_total = _powers(inner)
     scores = np.empty(len(h), np.float32)
-    scores[order] = logits[rows, group] - log_total + inner[rows, member] - log_inner_total
+    scores[order] = (logits[rows, group] - log_total + inner[rows, member] - log_inner_total) / LOG2_E
     if grad is None:
         return scores, None
 
@@ -210,13 +212,6 @@ class Adam:
         w.flat -= grad
 
 
-def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    order = np.argsort(at, kind="stable")
-    at = at[order]
-    first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    to[at[first]] += np.add.reduceat(rows[order], first)
-
-
 def train(w: Weights, texts: list[np.ndarray], end: int, most_lanes: int = 256,
           adam: Adam | None = None) -> Weights:
     """One pass of truncated backpropagation over whole texts; ``adam`` carries the
@@ -248,8 +243,9 @@ def train(w: Weights, texts: list[np.ndarray], end: int, most_lanes: int = 256,
             later = w.state @ by_state
             later += passed
             later *= goes_on[t]
-        by_input = by_input.transpose(0, 2, 1)
-        _add_rows(grad.inputs, inputs.ravel(), by_input.reshape(-1, 3 * k))
+        at = inputs.ravel().astype(np.intp)
+        for column in range(3 * k):
+            grad.inputs[:, column] = np.bincount(at, by_input[:, column].ravel(), len(w.inputs))
         grad.flat /= target.size
         adam.step(w, grad.flat)
     return w
