@@ -196,8 +196,8 @@ class Adam:
     def __init__(self, w: Weights):
         self.mean, self.square, self.n = np.zeros_like(w.flat), np.zeros_like(w.flat), 0
 
-    def step(self, w: Weights, grad: np.ndarray) -> None:
-        """Change the weights; ``grad`` is used up."""
+    def step(self, w: Weights, grad: np.ndarray, share: float = 1.0) -> None:
+        """Change the weights by ``share`` of a full step; ``grad`` is used up."""
         self.n += 1
         self.mean *= 0.9
         self.mean += 0.1 * grad
@@ -208,7 +208,7 @@ class Adam:
         np.sqrt(self.square, out=grad)
         grad += 1e-8
         np.divide(self.mean, grad, out=grad)
-        grad *= RATE / (1 + self.n / 2000) * np.sqrt(1 - 0.99 ** self.n) / (1 - 0.9 ** self.n)
+        grad *= share * RATE / (1 + self.n / 2000) * np.sqrt(1 - 0.99 ** self.n) / (1 - 0.9 ** self.n)
         w.flat -= grad
 
 
@@ -219,6 +219,7 @@ def train(w: Weights, texts: list[np.ndarray], end: int, most_lanes: int = 256,
     adam = adam or Adam(w)
     grad, k = Weights(len(w.inputs), len(w.class_bias), w.hidden), w.hidden
     state = np.zeros((k, most_lanes), np.float32)
+    lanes_in_use = min(most_lanes, len(texts))
     for inputs, target, goes_on, _ in windows(texts, most_lanes, end):
         grad.flat[:] = 0
         kept: list = []
@@ -247,5 +248,6 @@ def train(w: Weights, texts: list[np.ndarray], end: int, most_lanes: int = 256,
         for column in range(3 * k):
             grad.inputs[:, column] = np.bincount(at, by_input[:, column].ravel(), len(w.inputs))
         grad.flat /= target.size
-        adam.step(w, grad.flat)
+        # The last windows hold only the longest texts, which must not sway the weights.
+        adam.step(w, grad.flat, inputs.shape[1] / lanes_in_use)
     return w
