@@ -157,9 +157,9 @@ def text_symbols(docs: DataFrame, known: Vocabulary) -> DataFrame:
             within = np.zeros(len(at))
             within[grouped & listed] = logs[at[grouped & listed]]
             within[grouped] -= group_total[symbols[grouped] - OWN - 1]
-            # Equal rare words of a text count together; first met, first listed keeps texts in order.
+            # Equal rare words of a text count together.
             others = pa.table({"text": text[~listed], "word": rare}).group_by(
-                ["text", "word"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
+                ["text", "word"], use_threads=False).aggregate([([], "count_all")]).sort_by("text").combine_chunks()
             met = np.bincount(others.column("text").to_numpy(), minlength=rows)
             pairs = pa.StructArray.from_arrays(
                 [others.column(c).combine_chunks() for c in ("word", "count_all")], names=["word", "times"])

@@ -56,3 +56,17 @@ def test_base_scores_are_those_of_plain_counts(spark):
             math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in t))
         assert r.score < 0
     assert text_likelihoods(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_each_text_keeps_its_own_unseen_words(spark):
+    rng = np.random.default_rng(3)
+    unseen = [rng.integers(0, 800, int(n)) for n in rng.integers(1, 400, 200)]  # repeats included
+    rows = [(i, "seen " * (i % 7) + " ".join(f"new{w}" for w in words)) for i, words in enumerate(unseen)]
+    docs = spark.createDataFrame([*rows, (-1, "seen")], "doc_id bigint, text string").coalesce(1)
+    found = {r.doc_id: r for r in text_likelihoods(docs, F.col("doc_id") >= 0).collect()}
+    divisor = 2 + 0.1 * 3  # training tokens are "seen" and one end
+    for i, words in enumerate(unseen):
+        known = i % 7 + 1
+        assert (found[i].n_tokens, found[i].n_known) == (known + len(words), known)
+        assert found[i].base_score == pytest.approx(
+            known * math.log10(1.1 / divisor) + len(words) * math.log10(0.1 / divisor))
