@@ -35,7 +35,7 @@ BAND = (30, 90)  # per cent of the positive's similarity
 SCALE = 256
 ANCHORS_AT_ONCE = 8192
 CLUSTER_ANCHORS = 64
-_STEP = 256  # candidates that members meet at once
+_STEP, _LONGEST_STEP = 256, 4096  # candidates that members meet at once, at first and later
 _ROUNDS = 5
 _FOUND = pa.schema([("request", pa.int32()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -58,7 +58,7 @@ def labelled_vectors(table: DataFrame, scale: int = SCALE) -> DataFrame:
 class Requests:
     """What is sought, one row each: the best ``k`` rows of the anchor's label, or of any
     other, with a similarity from ``low`` to ``high``."""
-    anchor: np.ndarray  # row of ``vectors``
+    anchor: np.ndarray  # row of ``vectors``, in ascending order
     ids: np.ndarray  # of the anchors
     labels: np.ndarray
     vectors: np.ndarray
@@ -102,47 +102,82 @@ def cluster_anchors(vectors: np.ndarray, size: int = CLUSTER_ANCHORS) -> list[Cl
 
 
 class _Results:
-    """The best rows of each request so far."""
+    """The best rows of each request so far, best first."""
 
     def __init__(self, requests: Requests):
-        self.k = requests.k
-        self.rows = np.empty((3, 0), np.int64)  # request, similarity, id
-        self.least = requests.low.copy()  # similarity that a new row must reach
-
-    def add(self, requests: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        rows = np.concatenate((self.rows, np.stack((requests, scores, ids))), axis=1)
-        rows = rows[:, np.lexsort((rows[2], -rows[1], rows[0]))]
-        rank = np.arange(rows.shape[1]) - np.searchsorted(rows[0], rows[0])
-        self.rows = rows[:, rank < self.k]
-        full = rows[:, rank == self.k - 1]
-        self.least[full[0]] = np.maximum(self.least[full[0]], full[1])
+        self.low = requests.low
+        self.scores = np.full((len(requests.low), requests.k), -np.inf)
+        self.ids = np.zeros(self.scores.shape, np.int64)
 
+    def least(self, requests: np.ndarray) -> np.ndarray:
+        """The similarity that a new row of each request must reach."""
+        return np.maximum(self.low[requests], self.scores[requests, -1])
 
-def walk(cluster: Cluster, requests: Requests, results: _Results, ids: np.ndarray,
-         labels: np.ndarray, vectors: np.ndarray) -> int:
+    def add(self, requests: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Merge new rows with those of their requests; all others stay untouched."""
+        last, k = self.scores[requests, -1], self.scores.shape[1]
+        better = (scores > last) | ((scores == last) & (ids < self.ids[requests, -1]))
+        met = np.unique(requests[better])
+        request, score, row_id = (np.concatenate((old, new[better])) for old, new in (
+            (np.repeat(met, k), requests), (self.scores[met].ravel(), scores), (self.ids[met].ravel(), ids)))
+        order = np.lexsort((row_id, -score, request))
+        request = request[order]
+        rank = np.arange(len(request)) - np.searchsorted(request, request)
+        kept = rank < k
+        self.scores[request[kept], rank[kept]] = score[order][kept]
+        self.ids[request[kept], rank[kept]] = row_id[order][kept]
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Request, id and similarity of each row."""
+        request, place = np.nonzero(self.scores > -np.inf)
+        return request, self.ids[request, place], self.scores[request, place].astype(np.int64)
+
+
+class Candidates:
+    """A batch of rows, with what every cluster needs of them."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, reach: float):
+        """``reach``: the greatest length of an anchor."""
+        self.ids, self.labels = ids, labels
+        self.unit, self.lengths = _units(vectors)
+        # Whole numbers below 2^24 are exact in single precision, and so are sums up to there.
+        single = reach * self.lengths.max(initial=0) < 2**24 - 1
+        self.vectors = vectors.astype(np.float32 if single else np.float64)
+
+
+def walk(cluster: Cluster, requests: Requests, results: _Results, rows: Candidates) -> int:
     """Lead the cluster's members along the candidates; returns how far the last one went."""
-    unit, lengths = _units(vectors)
-    away = np.maximum(_angles(unit, cluster.centre) - cluster.widest, 0)
-    bounds = lengths * np.cos(away)
-    order = np.argsort(-bounds, kind="stable")
-    bounds = bounds[order] + lengths.max(initial=0) * 1e-6  # beyond rounding
+    away = np.maximum(_angles(rows.unit, cluster.centre) - cluster.widest, 0)
+    bounds = rows.lengths * np.cos(away)
+    order = np.argsort(-bounds)
+    bounds = bounds[order] + rows.lengths.max(initial=0) * 1e-6  # beyond rounding
     active = np.flatnonzero(np.isin(requests.anchor, cluster.members))
-    reach = np.linalg.norm(requests.vectors, axis=1)[requests.anchor]
-    for at in range(0, len(order), _STEP):
-        active = active[reach[active] * bounds[at] + 1 >= results.least[active]]
+    reach = np.linalg.norm(requests.vectors[requests.anchor[active]], axis=1)
+    at, step = 0, _STEP
+    while at < len(order):
+        going = reach * bounds[at] + 1 >= results.least(active)
+        active, reach = active[going], reach[going]
         if not len(active):
             return at
-        here = order[at:at + _STEP]
-        anchors, row = np.unique(requests.anchor[active], return_inverse=True)
-        scores = requests.vectors[anchors] @ vectors[here].T
-        same = requests.labels[anchors, None] == labels[here]
-        allowed = (same == requests.same_label) & (requests.ids[anchors, None] != ids[here])
-        scores = scores[row]
-        good = allowed[row] & (scores >= results.least[active, None]) & (
-            scores <= requests.high[active, None])
-        request, place = np.nonzero(good)
-        if len(request):
-            results.add(active[request], scores[request, place].astype(np.int64), ids[here[place]])
+        here = order[at:at + step]
+        # An anchor's requests share its similarities; each row met goes to those that it suits.
+        anchors, first, count = np.unique(requests.anchor[active], return_index=True, return_counts=True)
+        scores = requests.vectors[anchors].astype(rows.vectors.dtype) @ rows.vectors[here].T
+        low = np.minimum.reduceat(results.least(active), first).astype(scores.dtype)
+        high = np.maximum.reduceat(requests.high[active], first).astype(scores.dtype)
+        good = (scores >= low[:, None]) & (scores <= high[:, None])
+        good &= (requests.labels[anchors, None] == rows.labels[here]) == requests.same_label
+        anchor, place = np.nonzero(good)
+        other = requests.ids[anchors[anchor]] != rows.ids[here[place]]
+        anchor, place = anchor[other], place[other]
+        score, ids = scores[anchor, place].astype(float), rows.ids[here[place]]
+        for i in range(count.max()):
+            has = np.flatnonzero(i < count[anchor])
+            request = active[first[anchor[has]] + i]
+            fits = (score[has] >= results.low[request]) & (score[has] <= requests.high[request])
+            if fits.any():
+                results.add(request[fits], score[has][fits], ids[has][fits])
+        at, step = at + step, min(2 * step, _LONGEST_STEP)
     return len(order)
 
 
@@ -150,12 +185,13 @@ def _search(vectors: DataFrame, requests: Requests, clusters: list[Cluster]) ->
     """The best rows of every request: request, vec_id, score, rank from 1."""
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = _Results(requests)
+        reach = np.linalg.norm(requests.vectors, axis=1).max(initial=0)
         for batch in batches:
             x = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
+            rows = Candidates(batch.column("vec_id").to_numpy(), batch.column("label").to_numpy(), x, reach)
             for cluster in clusters:
-                walk(cluster, requests, results, batch.column("vec_id").to_numpy(),
-                     batch.column("label").to_numpy(), x)
-        request, score, ids = results.rows
+                walk(cluster, requests, results, rows)
+        request, ids, score = results.rows()
         yield pa.RecordBatch.from_arrays([pa.array(request.astype(np.int32)), pa.array(ids),
                                           pa.array(score)], schema=_FOUND)
 

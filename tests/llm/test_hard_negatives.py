@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from aulaflow.llm.hard_negatives import hard_negatives
+from aulaflow.llm.hard_negatives import Requests, _Results, hard_negatives
 
 SCHEMA = "vec_id bigint, label int, embedding array<float>, score string"
 
@@ -47,3 +47,15 @@ def test_negatives_are_those_of_a_full_comparison(spark):
 
 def test_empty_table(spark):
     assert hard_negatives(spark.createDataFrame([], SCHEMA), "true").count() == 0
+
+
+def test_new_rows_are_sorted_with_those_of_their_own_request_only(monkeypatch):
+    n, sorted_rows, lexsort = 2000, [], np.lexsort
+    vectors = np.ones((n, 2))
+    results = _Results(Requests(np.arange(n), np.arange(n), np.zeros(n, np.int64), vectors,
+                                np.zeros(n), np.full(n, np.inf), True, 3))
+    for i in range(3):
+        results.add(np.arange(n), np.full(n, 5), np.full(n, 10 + i))
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorted_rows.append(len(keys[0])) or lexsort(keys))
+    results.add(np.array([7]), np.array([5]), np.array([4]))
+    assert sum(sorted_rows) <= 4
