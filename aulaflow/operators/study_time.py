@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulaflow.functions.time import epoch_to_local_date
+from aulaflow.runtime import task_count
 from aulaflow.sources.catalog import Catalog
 
 LONGEST_GAP = 1800  # seconds
@@ -18,12 +19,14 @@ def study_time(log: DataFrame, longest_gap: int = LONGEST_GAP) -> DataFrame:
     away than ``longest_gap``; an event after such a pause opens a session.
     Events are ordered within a user's day, so that a user with a large share
     of the log is spread over tasks; the days' first and last times, one row
-    a day, carry gaps across midnight.
+    a day, carry gaps across midnight.  The number of tasks follows the log's
+    number of rows, which is counted first.
     """
     day = ["userid", "day"]
     events = (log.select("id", "userid", "courseid", "timecreated",
                          epoch_to_local_date("timecreated").alias("day"))
-              .repartition(*day).dropDuplicates([*day, "id"]))
+              .repartition(task_count(log.sparkSession, log.count()), *day)
+              .dropDuplicates([*day, "id"]))
     days = Window.partitionBy("userid").orderBy("day")
     edges = log.groupBy("userid", epoch_to_local_date("timecreated").alias("day")).agg(
         F.min("timecreated").alias("first"), F.max("timecreated").alias("last")).select(
