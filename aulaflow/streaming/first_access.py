@@ -58,7 +58,7 @@ class FirstAccessSink:
             return  # replay of a committed batch
         batch = batch.persist()
         changes = batch.filter("seq IS NOT NULL")
-        log = batch.filter("id IS NOT NULL").withColumn("local", epoch_to_local("timecreated"))
+        log = batch.filter("id IS NOT NULL").select(*_LOG, epoch_to_local("timecreated").alias("local"))
         marks = store.read("marks")
         change_mark, log_mark = marks.first() if marks is not None else (None, None)
 

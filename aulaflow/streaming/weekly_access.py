@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from aulaflow import config
 from aulaflow.functions.time import epoch_to_local_date, local_midnight_epoch
 from aulaflow.operators.views import ACCESS_TARGETS
-from aulaflow.runtime import fresh_dir
+from aulaflow.runtime import fresh_dir, task_count
 from aulaflow.sinks.state import StateStore
 from aulaflow.sources.schemas import SCHEMAS
 
@@ -36,12 +36,12 @@ MIN_ID_RANGE = 1 << 12
 VIEW_KEY = ["userid", "courseid", "week_start"]
 
 
-def id_range_size(spark: SparkSession, lo: int | None, hi: int | None) -> int:
-    """Ids per range: the id span [lo, hi] cut into a few ranges per core,
-    never fewer ids than ``MIN_ID_RANGE``."""
+def id_range_size(spark: SparkSession, lo: int | None, hi: int | None, rows: int) -> int:
+    """Ids per range: the id span [lo, hi] of ``rows`` rows cut into a few ranges
+    per task, never fewer ids than ``MIN_ID_RANGE``."""
     if lo is None:
         return MIN_ID_RANGE
-    parts = 4 * spark.sparkContext.defaultParallelism
+    parts = 4 * task_count(spark, rows)
     return max(MIN_ID_RANGE, -(-(hi - lo + 1) // parts))
 
 
@@ -53,9 +53,10 @@ def running_max(rows: DataFrame, carried: int | None, id_range: int | None = Non
     testing it against this maximum is the same as testing it against the
     rows of smaller id, and the frame is a plain running maximum.
     """
+    spark = rows.sparkSession
+    lo, hi, n = rows.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
     if id_range is None:
-        lo, hi = rows.agg(F.min("id"), F.max("id")).first()
-        id_range = id_range_size(rows.sparkSession, lo, hi)
+        id_range = id_range_size(spark, lo, hi, n)
     r = rows.withColumn("_range", F.floor(F.col("id") / id_range))
     per_range = r.groupBy("_range").agg(F.max("timecreated").alias("_rmax"))
     before = per_range.select(
@@ -67,7 +68,8 @@ def running_max(rows: DataFrame, carried: int | None, id_range: int | None = Non
     # Copies of a row sit next to it in id order: flag all but the first,
     # in the same window pass.
     repeat = F.coalesce(F.lag("id").over(in_range) == F.col("id"), F.lit(False))
-    r = (r.withColumn("_inside", inside).withColumn("repeat", repeat)
+    r = (r.repartition(task_count(spark, n), "_range")
+         .withColumn("_inside", inside).withColumn("repeat", repeat)
          .join(before, "_range"))
     top = F.greatest(F.col("_inside"), F.col("_before"),
                      F.lit(carried).cast("bigint") if carried is not None else F.lit(None)
@@ -121,13 +123,12 @@ class WeeklyAccessSink:
         mark = store.read("mark")
         carried = mark.first()["max_time"] if mark is not None else None
         open_rows = store.read("open_views")
-        lo, hi, top = batch.agg(F.min("id"), F.max("id"), F.max("timecreated")).first()
-        size = id_range_size(spark, lo, hi)
+        top = batch.agg(F.max("timecreated")).first()[0]
         # Copies within a batch are dropped by ``counted_views``.  A copy in
         # a later batch shares its original's id, day and week, so the
         # distinct counts of ``weekly_totals`` absorb it; one arriving after
         # its week was finalized is always past the lateness bound.
-        fresh = counted_views(batch, carried, self.tz, size)
+        fresh = counted_views(batch, carried, self.tz)
         rows = fresh if open_rows is None else open_rows.unionByName(fresh)
         cached = rows.persist()
         known = [x for x in (carried, top) if x is not None]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from aulaflow import runtime
 from aulaflow.operators.study_time import study_time
+from aulaflow.streaming.weekly_access import id_range_size
 
 
 def test_study_time_deals_a_longer_log_to_more_tasks(spark, monkeypatch):
@@ -12,3 +13,8 @@ def test_study_time_deals_a_longer_log_to_more_tasks(spark, monkeypatch):
                                        "1740000000 + id * 60 AS timecreated")
     plan = study_time(log)._jdf.queryExecution().executedPlan().toString()
     assert ", 100), REPARTITION_BY_NUM" in plan
+
+
+def test_ranges_of_the_running_maximum_do_not_grow_with_the_log(spark):
+    for rows in (10**7, 10**9, 10**11):
+        assert id_range_size(spark, 1, rows, rows) <= runtime.ROWS_PER_TASK
