@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aulaflow import config
 from aulaflow.plans.change_feed import process_changes
-from aulaflow.runtime import fresh_dir
+from aulaflow.runtime import fresh_dir, no_broadcasts
 from aulaflow.sinks.state import StateStore
 from aulaflow.sources.catalog import Catalog
 from aulaflow.sources.registrar import term_filter
@@ -47,7 +47,8 @@ def change_job_backfill(lms: Catalog, state: StateStore, prefix: str = config.TE
     for day in [d for d in days if d > done][:runs]:
         now = dt.datetime.combine(day, _MIDNIGHT)
         if day in busy:
-            process_changes(eligible, state, now, now - _DAY)
+            with no_broadcasts(lms.spark):
+                process_changes(eligible, state, now, now - _DAY)
         else:
             state.commit((state.version() or 0) + 1, {
                 "cursor": lms.spark.createDataFrame([(now,)], "cursor timestamp_ntz")})

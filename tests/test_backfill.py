@@ -6,7 +6,9 @@ import datetime as dt
 from collections import Counter
 
 from aulaflow import config
+from aulaflow.plans import backfill
 from aulaflow.plans.backfill import change_job_backfill
+from aulaflow.plans.change_feed import classify_changes
 from aulaflow.runtime import fresh_dir
 from aulaflow.sinks.state import StateStore
 from aulaflow.sources.catalog import Catalog
@@ -72,3 +74,17 @@ def test_feed_without_eligible_changes(spark, root):
     lms = Catalog(spark, root)
     found = change_job_backfill(lms, StateStore(spark, fresh_dir(spark, "test_backfill")), prefix="1999")
     assert found.collect() == []
+
+
+def test_runs_send_no_table_through_the_driver(spark, root, monkeypatch):
+    plans, name = [], "spark.sql.autoBroadcastJoinThreshold"
+
+    def run(lms, state, now, cursor):
+        outcomes = classify_changes(lms, lms.registrar_change, None, dry_run=False)
+        plans.append(outcomes._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(backfill, "process_changes", run)
+    before = spark.conf.get(name)
+    change_job_backfill(Catalog(spark, root), StateStore(spark, fresh_dir(spark, "test_backfill")), runs=1)
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+    assert spark.conf.get(name) == before
