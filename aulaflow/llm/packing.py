@@ -20,6 +20,7 @@ other columns are not read.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -38,7 +39,12 @@ BLOCK_ROWS = 100_000
 BLOCK_TOKENS = 2**24  # 64 MB of ids, which a task holds
 VOCABULARY = "word_bpe_49k.json"
 _CACHED_WORDS = 1_000_000  # about 150 MB
-_TEXTS = 256  # that are tokenised at once
+_TEXTS = 1024  # that are tokenised at once
+# Behind a word; a special token's name ends in none of them, an elision may begin with "'".
+_MARKS = b"!\"#$%&()*+,-./:;<=?@[\\]^_`{}~"
+# Texts whose capitals stay: they may name a special token, or a capital and the mark
+# on it may have no common character where the small letter has one.
+_CASED = "<\\||[A-Z][\u0300-\u036f]"
 
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                      ("length", pa.int64()), ("ids", pa.binary())])
@@ -48,8 +54,9 @@ PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids bina
 class WordIds(dict):
     """Token ids (little-endian, 32 bits each) of white-space separated words.
 
-    For vocabularies that drop white space and never join tokens across it, a
-    text's ids are those of its words in a row.  Holds a bounded number of words."""
+    For vocabularies that drop white space and never join tokens across it: a text's
+    ids are those of its words in a row.  They also lower letters, take a run of plain
+    letters as a whole, and part it from marks behind it.  Holds a bounded number of words."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
@@ -57,22 +64,48 @@ class WordIds(dict):
         super().__init__()
         tokenizer = Tokenizer.from_file(path)
         self._encode = tokenizer.encode_batch_fast
+        self._merge = tokenizer.model.tokenize
         # A special token keeps words apart that are encoded in one go.
         self._separator, token = next(
             (i, t) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
         self._between = token.content
 
     def texts(self, texts: list[bytes]) -> list[bytes]:
-        # A special token's name is sensitive to case; all else the vocabulary lowers too.
-        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        column = pa.array(texts, pa.large_string())
+        words = pc.ascii_split_whitespace(
+            pc.if_else(pc.match_substring_regex(column, _CASED), column, pc.ascii_lower(column)))
+        places = words.values.dictionary_encode()  # each distinct word is looked up once
+        distinct = places.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        new = list(set().union(*words).difference(self))
-        self._learn([w for w in new if b"<|" not in w], 200)
-        self._learn([w for w in new if b"<|" in w], 1)
-        return [b"".join([self[w] for w in text]) for text in words]
-
-    def _learn(self, words: list[bytes], at_once: int) -> None:
+        self._learn([w for w in distinct if w not in self])
+        ids = pa.array([self[w] for w in distinct], pa.large_binary()).take(places.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids),
+                              pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _learn(self, words: list[bytes]) -> None:
+        """A word with marks behind it is put together from both; plain letters need
+        the vocabulary's merges only, without its far slower rules for other text."""
+        marked, parts = [], set()
+        for word in words:
+            front = word.rstrip(_MARKS)
+            if front != word and front[-1:].isalnum():
+                marked.append((word, front, word[len(front):]))
+                parts.update(marked[-1][1:])
+            else:
+                parts.add(word)
+        others = []
+        for part in parts.difference(self):
+            if part.isalpha() and part.islower():  # a to z only
+                ids = [token.id for token in self._merge(part.decode())]
+                self[part] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(part)
+        self._learn_joined([w for w in others if b"<|" not in w], 200)
+        self._learn_joined([w for w in others if b"<|" in w], 1)
+        self.update((word, self[front] + self[marks]) for word, front, marks in marked)
+
+    def _learn_joined(self, words: list[bytes], at_once: int) -> None:
         groups = [words[i:i + at_once] for i in range(0, len(words), at_once)]
         joined = [self._between.join([w.decode() for w in group]) for group in groups]
         for group, found in zip(groups, self._encode(joined, add_special_tokens=False)):

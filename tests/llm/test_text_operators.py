@@ -178,6 +178,30 @@ def test_word_ids_equal_those_of_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == encode(text, add_special_tokens=False).ids
 
 
+def test_capitals_under_marks_equal_the_library():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    encode = Tokenizer.from_file(path).encode
+    random.seed(4)
+    signs = ["J", "j", "H", "E", "\u030c", "\u0331", "\u0301", "7", ",", "!", "'", "'s", "—", "<", ">",
+             "|", "<|endoftext|>", " ", " "]  # made-up words; "J\u030c" has no character of its own
+    texts = ["".join(random.choices(signs, k=9)) for _ in range(3000)]
+    ids = packing.WordIds(path).texts([t.encode() for t in texts])
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [
+        encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_plain_words_need_the_merges_only_and_only_once():
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    encode, merge, encoded, merged = words._encode, words._merge, [], []
+    words._encode = lambda texts, **options: encoded.extend(texts) or encode(texts, **options)
+    words._merge = lambda word: merged.append(word) or merge(word)
+    for text in ("Rain, rain! And rain.", "RAIN? and, rain;"):
+        words.texts([text.encode()] * 3)
+    assert sorted(merged) == ["and", "rain"]
+    assert not re.search("rain|and", "".join(encoded))
+
+
 def test_pieces_equal_the_library(docs, none):
     from sentencepiece import SentencePieceProcessor
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.VOCABULARY)
