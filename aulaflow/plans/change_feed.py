@@ -140,11 +140,32 @@ def replace_role(lms: Catalog, final: DataFrame) -> DataFrame:
     return keep.select(*cols).unionByName(add)
 
 
-def apply_final_roles(lms: Catalog, final: DataFrame, now_epoch: int) -> DataFrame:
+def roles_in_question(roles: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What a run asks of the role assignments, gathered in one pass over them.
+
+    The roles of each (user, course) in ``outcomes`` and of every teacher keep
+    their user.  All others are one row per course and role without a user, with
+    the least context id and the greatest id, which new assignments need.
+    """
+    pairs = (outcomes.filter(F.col("userid").isNotNull() & F.col("courseid").isNotNull())
+             .select("userid", F.col("courseid").alias("instanceid")).distinct()
+             .withColumn("_named", F.lit(True)))
+    in_course = F.col("contextlevel") == config.CONTEXT_COURSE
+    keeps_user = F.col("_named") | (F.col("roleid") == config.ROLE_TEACHER)
+    return (roles.join(pairs, ["userid", "instanceid"], "left")
+            .groupBy("contextlevel", F.when(in_course, F.col("instanceid")).alias("instanceid"),
+                     "roleid", F.when(in_course & keeps_user, F.col("userid")).alias("userid"))
+            .agg(F.min("contextid").alias("contextid"), F.max("id").alias("id")))
+
+
+def apply_final_roles(lms: Catalog, final: DataFrame, now_epoch: int,
+                      known: DataFrame | None = None) -> DataFrame:
     """Role assignments with each pair's final role: withdrawals as in
     ``replace_role``; additions remove a withdrawn role and add a student
-    role unless the pair holds one."""
+    role unless the pair holds one.  ``known``: the ``roles_in_question``,
+    if the caller has them; they spare further passes over all roles."""
     ra = lms.role_assignment
+    known = ra if known is None else known
     course_rows = F.col("contextlevel") == config.CONTEXT_COURSE
     pairs = final.select("userid", F.col("courseid").alias("instanceid"), "final_roleid")
     x = ra.join(pairs, ["userid", "instanceid"], "left")
@@ -154,12 +175,13 @@ def apply_final_roles(lms: Catalog, final: DataFrame, now_epoch: int) -> DataFra
                           | ((F.col("final_roleid") == config.ROLE_STUDENT)
                              & (F.col("roleid") == config.ROLE_WITHDRAWN)))
     kept = x.filter(~F.coalesce(drop, F.lit(False))).select(*ra.columns)
-    held = (ra.filter(course_rows).select("userid", F.col("instanceid").alias("courseid"),
-                                          F.col("roleid").alias("final_roleid")).distinct())
+    held = (known.filter(course_rows)
+            .select("userid", F.col("instanceid").alias("courseid"),
+                    F.col("roleid").alias("final_roleid")).distinct())
     add = (final.select("userid", "courseid", "final_roleid")
            .join(held, ["userid", "courseid", "final_roleid"], "left_anti")
-           .join(course_contexts(lms), "courseid", "left"))
-    add = with_fresh_ids(add, ra).select(
+           .join(course_contexts(lms.with_table("role_assignment", known)), "courseid", "left"))
+    add = with_fresh_ids(add, known).select(
         "id", F.col("final_roleid").alias("roleid"), "contextid",
         F.lit(config.CONTEXT_COURSE).cast("bigint").alias("contextlevel"),
         F.col("courseid").alias("instanceid"), "userid",
@@ -294,21 +316,22 @@ def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
     outcomes = state.stage("outcomes", outcomes.withColumn(
         "run_at", F.lit(now).cast("timestamp_ntz")))
     now_epoch = local_wallclock_epoch(now)
-    final = apply_changes(outcomes, cur)
+    known = state.stage("roles_in_question", roles_in_question(cur.role_assignment, outcomes))
+    brief = cur.with_table("role_assignment", known)
+    final = state.stage("final_roles", apply_changes(outcomes, brief))
     successes = (outcomes.filter(F.col("estado").isin(*SUCCESS))
                  .select("idgrupo", "username", "tipo", F.col("fecha_oracle").alias("event_time"),
                          F.lit(now).cast("timestamp_ntz").alias("processed_at")))
     old = ledger if ledger is not None else lms.spark.createDataFrame([], LEDGER_SCHEMA)
     new_ledger = expire_ledger(old.unionByName(successes), now)
-    enrolments, earlier = change_enrolments(outcomes, cur), state.read("enrolment")
+    enrolments, earlier = change_enrolments(outcomes, brief), state.read("enrolment")
     version = (state.version() or 0) + 1
     state.commit(version, {
         "enrolment": enrolments if earlier is None else earlier.unionByName(enrolments),
         "role_assignment": (apply_changes_legacy(cur, outcomes, now_epoch) if legacy
-                            else apply_final_roles(cur, final, now_epoch)),
-        "final_roles": final,
+                            else apply_final_roles(cur, final, now_epoch, known)),
         "ledger": new_ledger,
-        "outbox": notification_outbox(cur, outcomes, test_mode),
+        "outbox": notification_outbox(brief, outcomes, test_mode),
         "cursor": lms.spark.createDataFrame([(now,)], "cursor timestamp_ntz"),
     })
     return state.read("outcomes").select(*OUTCOME_COLUMNS)

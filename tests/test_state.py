@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from aulaflow import config
-from aulaflow.plans.change_feed import TERM_CURSOR, TERM_NOW, process_changes
+from aulaflow.plans.change_feed import (TERM_CURSOR, TERM_NOW, apply_changes, apply_final_roles,
+                                        change_enrolments, classify_changes, notification_outbox,
+                                        process_changes, roles_in_question)
 from aulaflow.plans.roster import reconcile_roster_job, write_enrolments
 from aulaflow.plans.withdrawals import process_withdrawals_job
-from aulaflow.runtime import fresh_dir
+from aulaflow.runtime import fresh_dir, materialize
 from aulaflow.sinks.state import StateStore
 from aulaflow.sources.catalog import Catalog
 from aulaflow.streaming.day_upsert import upsert_access_day
@@ -114,3 +117,31 @@ def test_legacy_change_run_commits_the_legacy_fold(spark, root):
     roles = store.read("role_assignment")
     assert roles.count() >= lms.role_assignment.count() - out.count()
     assert roles.select("id").distinct().count() == roles.count()
+
+
+def test_one_pass_over_the_roles_answers_all_that_a_run_asks(spark, root):
+    lms = Catalog(spark, root)
+    ra = lms.role_assignment
+    # Made up for the test: roles without user, course, context, level or role, and copies.
+    odd = [ra.filter("id % 7 = 0")] + [
+        ra.filter(f"id % 11 = {i}").withColumn(name, F.lit(None).cast("bigint"))
+        for i, name in enumerate(("userid", "instanceid", "contextid", "contextlevel", "roleid"))]
+    for rows in odd:
+        ra = ra.unionByName(rows)
+    lms = lms.with_table("role_assignment", materialize(ra, fresh_dir(spark, "test_roles")))
+    outcomes = materialize(classify_changes(lms, lms.registrar_change, None, dry_run=False),
+                           fresh_dir(spark, "test_outcomes"))
+    known = materialize(roles_in_question(lms.role_assignment, outcomes), fresh_dir(spark, "test_known"))
+    assert known.count() < lms.role_assignment.count()
+    brief = lms.with_table("role_assignment", known)
+    final = materialize(apply_changes(outcomes, lms), fresh_dir(spark, "test_final"))
+    roles = apply_final_roles(lms, final, 0, known)
+    pairs = [(apply_changes(outcomes, brief), final),
+             (change_enrolments(outcomes, brief), change_enrolments(outcomes, lms)),
+             (notification_outbox(brief, outcomes), notification_outbox(lms, outcomes)),
+             (roles, apply_final_roles(lms, final, 0))]
+    for found, expected in pairs:
+        assert expected.count() > 0
+        assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+    plan = roles._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("modifierid") and len(re.findall(r"Relation \[[^]]*modifierid", plan)) == 1
