change_job_backfill: open state tables without a Spark job each

Symptom: Every run started Spark jobs only to learn the columns of tables that the same job had just written, and Python workers to write one or two rows.
Evidence: Five runs over sf0.1 took 269 jobs, 14.4 CPU seconds in tasks and 4.8 more to load code for them.
Fix: The state store remembers the columns of the tables that it wrote itself. The commit record and the cursor are written from literals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5210 -> 3267 s, shuffle 4.63 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 4.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 137 MB; at 6 GB of input CPU 11756 -> 7779 s, shuffle 29.26 -> 26.29 GB, spill 0.00 -> 0.00 GB, read 35.08 -> 27.60 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 145 MB; with hot keys, at 1 GB of input CPU 4562 -> 3431 s, shuffle 4.56 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 4.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 137 MB.

@@ -332,7 +332,8 @@ def process_changes(lms: Catalog, state: StateStore | None, now: dt.datetime,
                             else apply_final_roles(cur, final, now_epoch, known)),
         "ledger": new_ledger,
         "outbox": notification_outbox(brief, outcomes, test_mode),
-        "cursor": lms.spark.createDataFrame([(now,)], "cursor timestamp_ntz"),
+        "cursor": lms.spark.range(0, 1, numPartitions=1).select(
+            F.lit(now.isoformat()).cast("timestamp_ntz").alias("cursor")),
     })
     return state.read("outcomes").select(*OUTCOME_COLUMNS)
 

@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
@@ -31,6 +32,9 @@ class StateStore:
         self._version: int | None = None
         self._locations: dict[str, str] | None = None
         self._staged: dict[str, str] = {}
+        # Of the current tables that this store wrote itself: Spark need not
+        # read files to learn them.
+        self._schemas: dict[str, StructType] = {}
 
     def _load(self) -> None:
         if self._locations is not None:
@@ -66,7 +70,12 @@ class StateStore:
         loc = self.locations().get(name)
         if loc is None:
             return default
-        return self.spark.read.parquet(loc)
+        return self._open(loc)
+
+    def _open(self, location: str) -> DataFrame:
+        schema = self._schemas.get(location)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(location)
 
     def _target(self, version: int, name: str) -> str:
         return os.path.join(self.path, f"v{version:012d}", name)
@@ -76,8 +85,8 @@ class StateStore:
         back, so that the version's other tables can be derived from it."""
         path = self._target((self.version() or 0) + 1, name)
         df.write.mode("overwrite").parquet(path)
-        self._staged[name] = path
-        return self.spark.read.parquet(path)
+        self._staged[name], self._schemas[path] = path, df.schema
+        return self._open(path)
 
     def history(self, name: str) -> DataFrame | None:
         """The rows that each committed version wrote to table ``name``."""
@@ -107,7 +116,12 @@ class StateStore:
             for f in done:
                 f.result()
         locs.update(self._staged | targets)
-        record = self.spark.createDataFrame(sorted(locs.items()), "table string, location string")
-        record.coalesce(1).write.mode("overwrite").parquet(
+        # Literals, as ``createDataFrame`` would start Python workers for a few rows.
+        places = F.create_map(*[F.lit(x) for item in sorted(locs.items()) for x in item])
+        record = self.spark.range(0, 1, numPartitions=1).select(
+            F.explode(places).alias("table", "location"))
+        record.write.mode("overwrite").parquet(
             os.path.join(self.path, COMMITS, f"version={int(version)}"))
+        written = self._schemas | {targets[name]: df.schema for name, df in tables.items()}
+        self._schemas = {x: written[x] for x in locs.values() if x in written}
         self._version, self._locations, self._staged = int(version), locs, {}

@@ -145,3 +145,16 @@ def test_one_pass_over_the_roles_answers_all_that_a_run_asks(spark, root):
         assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
     plan = roles._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("modifierid") and len(re.findall(r"Relation \[[^]]*modifierid", plan)) == 1
+
+
+def test_store_opens_its_own_tables_without_a_job(spark):
+    store = StateStore(spark, fresh_dir(spark, "test_store_jobs"))
+    store.stage("a", spark.range(2))
+    store.commit(1, {"b": spark.range(3)})
+    spark.sparkContext.setJobGroup("open", "tables of the store")
+    a, b = store.read("a"), store.read("b")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("open")
+    assert (a.count(), b.count()) == (2, 3)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("open")
+    again = StateStore(spark, store.path)
+    assert (again.read("a").count(), again.read("b").count()) == (2, 3)
