stream_first_access: sort narrower log rows in smaller tasks

Symptom: A batch spills to disk while the whole log is sorted for the rule on late rows.
Evidence: With 700 MB executors, 4.8 million log rows spilled 115 MB, all in the running maximum's sort, where a task held up to 130 MB. Each row carried two texts there, and the same task gathered distinct views.
Fix: A batch keeps only the columns in use and a flag for views instead of the texts. Views are no longer made distinct, since only the earliest counts. The running maximum gives a task a quarter of the rows, for stream_weekly_access as well.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 682 -> 612 s, shuffle 1.67 -> 1.25 GB, spill 1.52 -> 0.28 GB, read 36.24 -> 24.90 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 940 -> 470 MB; at 6 GB of input CPU 2991 -> 2477 s, shuffle 9.55 -> 7.33 GB, spill 22.45 -> 11.66 GB, read 201.58 -> 138.90 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 714 -> 573 s, shuffle 1.67 -> 1.25 GB, spill 2.12 -> 0.43 GB, read 36.24 -> 24.90 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 940 -> 470 MB.

@@ -32,6 +32,7 @@ WAIT = dt.timedelta(days=7)  # for the first view, both ends included
 _US = 10**6
 _FOUND = "seq bigint, userid bigint, courseid bigint, agregado timestamp_ntz, primer_ingreso timestamp_ntz"
 _LOG = ("id", "action", "target", "userid", "courseid", "timecreated")
+_CHANGE = ("seq", "idgrupo", "numerodocumento", "valortipo", "fechacreacion", "nombres", "apellidos")
 
 
 def _micros(time: Column) -> Column:
@@ -56,9 +57,12 @@ class FirstAccessSink:
         store, spark = self.store, self.lms.spark
         if (store.version() or 0) >= batch_id + 1:
             return  # replay of a committed batch
-        batch = batch.persist()
-        changes = batch.filter("seq IS NOT NULL")
-        log = batch.filter("id IS NOT NULL").select(*_LOG, epoch_to_local("timecreated").alias("local"))
+        # All rows of the log are kept and sorted, so they carry a flag instead of texts.
+        is_view = (F.col("action") == "viewed") & F.col("target").isin(*ACCESS_TARGETS)
+        batch = batch.select(*_CHANGE, "id", "userid", "courseid", is_view.alias("is_view"),
+                             epoch_to_local("timecreated").alias("local")).persist()
+        changes = batch.filter("seq IS NOT NULL").select(*_CHANGE)
+        log = batch.filter("id IS NOT NULL").select("id", "userid", "courseid", "is_view", "local")
         marks = store.read("marks")
         change_mark, log_mark = marks.first() if marks is not None else (None, None)
 
@@ -72,8 +76,7 @@ class FirstAccessSink:
             F.lit(None).cast("timestamp_ntz").alias("primer_ingreso")))
         # Numbers and times of the log order all its rows; only views go on.
         views = (on_time(log, "id", F.col("local"), log_mark)
-                 .filter((F.col("action") == "viewed") & F.col("target").isin(*ACCESS_TARGETS))
-                 .select("userid", "courseid", "local").distinct())
+                 .filter("is_view").select("userid", "courseid", "local"))
         waiting = self._with(store.read("waiting"), added)
         recent = store.stage("batch_views", self._with(store.read("views"), views))
 

@@ -68,7 +68,9 @@ def running_max(rows: DataFrame, carried: int | None, id_range: int | None = Non
     # Copies of a row sit next to it in id order: flag all but the first,
     # in the same window pass.
     repeat = F.coalesce(F.lag("id").over(in_range) == F.col("id"), F.lit(False))
-    r = (r.repartition(task_count(spark, n), "_range")
+    # Tasks sort their ranges and hold one of them once more for the window, so
+    # they get a quarter of the usual rows: about a range each in a large batch.
+    r = (r.repartition(task_count(spark, 4 * n), "_range")
          .withColumn("_inside", inside).withColumn("repeat", repeat)
          .join(before, "_range"))
     top = F.greatest(F.col("_inside"), F.col("_before"),

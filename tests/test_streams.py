@@ -75,6 +75,24 @@ def test_first_access_does_not_depend_on_batches_or_restarts(spark):
     assert _same(got, want)
 
 
+def test_first_access_ignores_copies_and_rows_that_are_no_views(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = fresh_dir(spark, "test_first_odd")
+    log = Catalog(spark, root).event_log.withColumn("id", 2 * F.col("id"))
+    # Made up for the test: copies, and a row before each view without action, target or user.
+    odd = log.filter("id % 3 = 0")
+    for i, name in enumerate(("action", "target", "userid", "courseid")):
+        kind = log.schema[name].dataType
+        odd = odd.unionByName(log.filter(f"id % 5 = {i}").withColumns({
+            "id": F.col("id") - 1, "timecreated": F.col("timecreated") - 1, name: F.lit(None).cast(kind)}))
+    log.unionByName(odd).write.parquet(f"{folder}/log")
+    changes = os.path.join(root, "registrar_change*.parquet")
+    want = stream_first_access(spark, root, changes, os.path.join(root, "event_log*.parquet"), f"{folder}/a")
+    got = stream_first_access(spark, root, changes, f"{folder}/log", f"{folder}/b")
+    assert want.filter("primer_ingreso IS NOT NULL").count() > 0
+    assert _same(got, want)
+
+
 def test_change_stream_equals_one_batch_run(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     lms = Catalog(spark, root)
