op1_permutation_index: add up whole inverted files, a third of the Python time

Symptom: Most of the CPU time of a vector search goes into Python.
Evidence: Over 51,282 vectors Python took 1132 CPU seconds a GB, nearly all for adding up each query's postings row by row through lists of row numbers.
Fix: Each pivot's inverted file has an entry for every row of the block, zero if the row does not list the pivot. A query's files are compared and summed as whole arrays, and only scores that reach the last rank are sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 231 -> 235 s, shuffle 0.16 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 104 -> 103 MB; at 6 GB of input CPU 8134 -> 3227 s, shuffle 14.22 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 70 -> 50 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 0.6 GB of input CPU 255 -> 165 s, shuffle 0.13 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -101,6 +101,14 @@ def _orders(table: pa.Table) -> np.ndarray:
     return np.frombuffer(joined, np.uint8).reshape(table.num_rows, -1)
 
 
+def _inverted_files(orders: np.ndarray, n_pivots: int) -> np.ndarray:
+    """One file per pivot: how near it is to each row, from the length of the rows'
+    orders for their first pivot down to 1, and 0 for rows that don't list it."""
+    files = np.zeros((n_pivots, len(orders)), np.uint16)
+    files[orders.T, np.arange(len(orders))] = np.arange(orders.shape[1], 0, -1)[:, None]
+    return files
+
+
 def _without_spare_copies(x: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Rows in order of id, without those that ``k`` equal vectors precede, which no
     search can return."""
@@ -118,23 +126,21 @@ def _searcher(k: int, n_pivots: int, rerank: float) -> Callable[[pa.Table, pa.Ta
         x, ids = _matrix(block.column("vector")), block.column("vec_id").to_numpy()
         rows = _without_spare_copies(x, ids, k + 1)  # one more: the query's own row
         x, ids, orders = x[rows], ids[rows], _orders(block)[rows]
-        ordered = orders.shape[1]
-        # Inverted files: for each pivot the rows that list it, and where.
-        by_pivot = np.argsort(orders, axis=None, kind="stable")
-        ends = np.cumsum(np.bincount(orders.ravel(), minlength=n_pivots))[:-1]
-        listed = np.split(by_pivot // ordered, ends)
-        places = np.split((by_pivot % ordered).astype(np.int32), ends)
+        files = _inverted_files(orders, n_pivots)
+        # A query's own nearness to its pivots, as wide as the files: much faster to compare.
+        own = np.repeat(np.arange(orders.shape[1], 0, -1, dtype=np.uint16)[:, None], len(ids), axis=1)
         n_candidates = min(len(ids), max(8 * k, int(rerank * len(ids))))
 
         found = []
         for query, vector, order in zip(asked.column("vec_id").to_numpy(),
                                         _matrix(asked.column("vector")), _orders(asked)):
-            common = np.zeros(len(ids), np.int32)
-            for place, pivot in enumerate(order.tolist()):
-                common[listed[pivot]] += ordered - np.maximum(places[pivot], place)
+            common = np.minimum(files[order], own).sum(axis=0, dtype=np.uint16).astype(np.int32)
             near = np.argpartition(-common, n_candidates - 1)[:n_candidates]
             near = near[ids[near] != query]
             scores = x[near] @ vector
+            if len(near) > k:  # sort only those that reach the k-th score
+                top = ~(-scores > np.partition(-scores, k - 1)[k - 1])
+                near, scores = near[top], scores[top]
             best = np.lexsort((ids[near], -scores))[:k]
             found.append((np.full(len(best), query), ids[near][best], scores[best]))
         return pa.table([np.concatenate(c) for c in zip(*found)], schema=_FOUND)

@@ -299,6 +299,29 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert vectors.search_table(table.limit(0), "true").count() == 0
 
 
+def test_inverted_files_give_the_footrule_of_two_orders():
+    rng = np.random.default_rng(6)
+    orders = np.argsort(rng.random((40, 12)), axis=1)[:, :7].astype(np.uint8)
+    files = vectors._inverted_files(orders, 12)
+    for asked in orders[:5].tolist():
+        sums = sum(np.minimum(files[pivot], 7 - place) for place, pivot in enumerate(asked))
+        assert sums.tolist() == [sum(7 - max(place, row.index(pivot)) for place, pivot in enumerate(asked)
+                                     if pivot in row) for row in orders.tolist()]
+
+
+def test_neighbours_with_equal_scores_go_by_id(spark):
+    # Few values, so that many rows reach the same score as the last neighbour; one id is missing.
+    rows = [(i if i != 7 else None, [float(i % 3), float(i % 5), 1.0]) for i in range(90)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    x = {i: np.array(v) for i, v in rows if i is not None}
+    for k in (4, 200):
+        found = vectors.search_table(table, "vec_id % 30 = 1", k).collect()
+        for q in (1, 31, 61):
+            best = sorted((-float(v @ x[q]), i) for i, v in x.items() if i != q)[:k]
+            got = sorted((r.rank, -r.score, r.vec_id) for r in found if r.query_id == q)
+            assert got == [(n, *b) for n, b in enumerate(best, 1)]
+
+
 def test_recurrent_gradient_points_uphill():
     rng = np.random.default_rng(4)
     texts = [np.append(np.tile([1, 2, 3, 4], 30), 0) for _ in range(8)]
