op1_permutation_index: send each index block to a quarter as many query parts

Symptom: The index is shuffled once for every 1024 queries, and each copy is indexed anew.
Evidence: With 51,282 vectors and 2,565 queries the shuffle wrote 79 MB, three copies of all vectors.
Fix: A part holds up to 4096 queries. That adds a few MB at most to a task, by size of the rows; summing whole inverted files had saved about as much.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 231 -> 235 s, shuffle 0.16 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 104 -> 103 MB; at 6 GB of input CPU 8134 -> 3227 s, shuffle 14.22 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 70 -> 50 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 0.6 GB of input CPU 255 -> 165 s, shuffle 0.13 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -31,7 +31,8 @@ NEIGHBOURS = 20
 PIVOTS = 128  # at most 256: a posting names its pivot in one byte
 ORDERED = 64  # pivots in a vector's order
 RERANK = 0.15  # share of a block whose inner products are computed
-BLOCK_ROWS, QUERY_ROWS = 8192, 1024
+# Each block of the index is sent once to each part of the queries.
+BLOCK_ROWS, QUERY_ROWS = 8192, 4096
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 

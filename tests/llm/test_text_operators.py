@@ -309,6 +309,14 @@ def test_inverted_files_give_the_footrule_of_two_orders():
                                      if pivot in row) for row in orders.tolist()]
 
 
+def test_index_is_not_copied_for_a_few_thousand_queries(spark):
+    index = spark.range(6000).selectExpr("id AS vec_id", "array(1D, id) AS vector", "X'0001' AS pivots")
+    found = vectors.nearest(index, index.where("vec_id % 2 = 0"), 1, 2)
+    plan = found._jdf.queryExecution().analyzed().toString()
+    # Both sides are dealt over one block and one part.
+    assert len(re.findall(r"Generate explode\(sequence\(0, 0, ", plan)) == 2, plan
+
+
 def test_neighbours_with_equal_scores_go_by_id(spark):
     # Few values, so that many rows reach the same score as the last neighbour; one id is missing.
     rows = [(i if i != 7 else None, [float(i % 3), float(i % 5), 1.0]) for i in range(90)]
